@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopledger.operators import audits, constraints, insights, monitor, rules
 from shopledger.plans.models import Models
 
 
@@ -54,4 +55,280 @@ def tax_filing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _models(spark, source_dir).fct_tax_filing_summary
 
 
+def staging_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return audits.staging_row_counts({f: m.raw(f) for f in ("shop_orders", "tax_transactions",
+                                                           "fulfillment_costs", "refunds")})
+
+
+# data tests ------------------------------------------------------------------------------
+def null_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    return constraints.null_required_fields(_models(spark, source_dir).as_dict())
+
+
+def duplicate_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return constraints.duplicate_ids(_models(spark, source_dir).stg_orders, "order_id")
+
+
+def duplicate_tax_transaction_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return constraints.duplicate_ids(_models(spark, source_dir).stg_tax_transactions, "tax_transaction_id")
+
+
+def duplicate_fulfillment_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return constraints.duplicate_ids(_models(spark, source_dir).stg_fulfillment_costs, "fulfillment_id")
+
+
+def duplicate_refund_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return constraints.duplicate_ids(_models(spark, source_dir).stg_refunds, "refund_id")
+
+
+def duplicate_order_revenue_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return constraints.duplicate_order_revenue_rows(_models(spark, source_dir).int_order_revenue)
+
+
+def invalid_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return constraints.invalid_order_status(_models(spark, source_dir).stg_orders)
+
+
+def invalid_tax_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return constraints.invalid_tax_type(_models(spark, source_dir).stg_tax_transactions)
+
+
+def negative_gross_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return constraints.negative_gross_orders(_models(spark, source_dir).stg_orders)
+
+
+def negative_tax_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return constraints.negative_tax_amounts(_models(spark, source_dir).stg_tax_transactions)
+
+
+def orphan_tax_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return constraints.orphan_tax_transactions(m.stg_tax_transactions, m.stg_orders)
+
+
+def orphan_fulfillment_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return constraints.orphan_fulfillment_costs(m.stg_fulfillment_costs, m.stg_orders)
+
+
+def orphan_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return constraints.orphan_refunds(m.stg_refunds, m.stg_orders)
+
+
+def daily_mart_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return constraints.daily_mart_key_duplicates(_models(spark, source_dir).fct_revenue_daily)
+
+
+def lineitem_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    lineitem = spark.read.parquet(f"{source_dir}/lineitem.parquet").select("l_orderkey", "l_linenumber")
+    return constraints.check_unique_combination(lineitem, ["l_orderkey", "l_linenumber"])
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return constraints.revenue_reconciliation(_models(spark, source_dir).int_order_revenue)
+
+
+# audits ----------------------------------------------------------------------------------
+def fulfillment_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.fulfillment_total_mismatch(_models(spark, source_dir).stg_fulfillment_costs)
+
+
+def tax_amount_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.tax_amount_mismatch(_models(spark, source_dir).stg_tax_transactions)
+
+
+def over_refunded_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return audits.over_refunded_orders(m.stg_orders, m.stg_refunds)
+
+
+def currency_country_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return audits.currency_country_mismatch(m.stg_orders, m.raw("country_tax_rates"))
+
+
+def channel_fee_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return audits.channel_fee_audit(m.stg_orders, m.raw("channel_fee_rates"))
+
+
+def vat_rate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return audits.vat_rate_audit(m.stg_tax_transactions, m.raw("country_tax_rates"))
+
+
+def completed_orders_without_fulfillment(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return audits.completed_orders_without_fulfillment(m.stg_orders, m.stg_fulfillment_costs)
+
+
+def fulfilled_cancelled_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return audits.fulfilled_cancelled_orders(m.stg_orders, m.stg_fulfillment_costs)
+
+
+def missing_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.missing_order_dates(_models(spark, source_dir).stg_orders)
+
+
+def late_arrivals_by_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return audits.late_arrivals_by_feed({f: m.raw(f) for f in ("shop_orders", "tax_transactions",
+                                                              "fulfillment_costs", "refunds")})
+
+
+def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.order_status_mix(_models(spark, source_dir).stg_orders)
+
+
+# analytics -------------------------------------------------------------------------------
+def channel_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.channel_revenue_trend(_models(spark, source_dir).fct_revenue_daily)
+
+
+def monthly_tax_liability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.monthly_tax_liability(_models(spark, source_dir).fct_tax_filing_summary)
+
+
+def channel_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.channel_profitability(_models(spark, source_dir).fct_revenue_daily)
+
+
+def channel_currency_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.channel_currency_profitability(_models(spark, source_dir).int_order_revenue)
+
+
+def refund_reason_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.refund_reason_summary(_models(spark, source_dir).stg_refunds)
+
+
+def refund_rate_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.refund_rate_by_channel(_models(spark, source_dir).stg_orders)
+
+
+def fulfillment_cost_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.fulfillment_cost_monthly(_models(spark, source_dir).stg_fulfillment_costs)
+
+
+def top_loss_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.top_loss_orders(_models(spark, source_dir).int_order_revenue)
+
+
+def country_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.country_monthly_revenue(_models(spark, source_dir).int_order_revenue)
+
+
+def revenue_rolling_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.revenue_rolling_7d(_models(spark, source_dir).fct_revenue_daily)
+
+
+def month_over_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.month_over_month_revenue(_models(spark, source_dir).int_order_revenue)
+
+
+def month_to_date_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.month_to_date_revenue(_models(spark, source_dir).fct_revenue_daily)
+
+
+def channel_share_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.channel_share_daily(_models(spark, source_dir).fct_revenue_daily)
+
+
+def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.revenue_rollup(_models(spark, source_dir).int_order_revenue)
+
+
+def duty_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.duty_exposure(_models(spark, source_dir).stg_tax_transactions)
+
+
+def vat_liability_quarterly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.vat_liability_quarterly(_models(spark, source_dir).fct_tax_filing_summary)
+
+
+def margin_percentiles_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.margin_percentiles_by_channel(_models(spark, source_dir).int_order_revenue)
+
+
+def approx_daily_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.approx_daily_distinct_orders(_models(spark, source_dir).stg_orders)
+
+
+def refund_lag_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return insights.refund_lag_distribution(m.stg_refunds, m.stg_orders)
+
+
+# monitor checks ----------------------------------------------------------------------------
+def monitor_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitor.monitor_completeness(_models(spark, source_dir).fct_revenue_daily)
+
+
+def volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitor.volume_anomalies(_models(spark, source_dir).fct_revenue_daily)
+
+
+def monitor_anomaly_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitor.monitor_anomaly_rate(monitor.volume_anomalies(_models(spark, source_dir).fct_revenue_daily))
+
+
+def monitor_null_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitor.monitor_null_rate(_models(spark, source_dir).stg_orders)
+
+
+def monitor_revenue_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return monitor.monitor_revenue_totals(m.fct_revenue_daily, m.int_order_revenue)
+
+
+def order_tax_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return monitor.order_tax_coverage(m.stg_orders, m.stg_tax_transactions)
+
+
+def monitor_tax_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return monitor.monitor_tax_coverage(monitor.order_tax_coverage(m.stg_orders, m.stg_tax_transactions))
+
+
+def quality_check_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    checks = monitor.monitor_checks(m.fct_revenue_daily, m.int_order_revenue, m.stg_orders,
+                                    m.stg_tax_transactions)
+    return monitor.check_results_frame(spark, monitor.evaluate_checks(checks))
+
+
+# business rules ----------------------------------------------------------------------------
+def assign_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return rules.assign_currency(m.stg_orders, m.raw("country_tax_rates"))
+
+
+def price_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return rules.price_orders(m.stg_orders, m.raw("order_terms"), m.raw("channel_fee_rates"))
+
+
+def assess_vat(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return rules.assess_vat(m.stg_orders, m.raw("country_tax_rates"))
+
+
+def assess_duty(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return rules.assess_duty(m.stg_orders, m.raw("order_terms"))
+
+
+def cost_fulfillment(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return rules.cost_fulfillment(m.stg_orders, m.raw("order_terms"))
+
+
+def derive_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return rules.derive_refunds(m.stg_orders, m.raw("order_terms"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
