@@ -9,8 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from shopledger.operators import audits, constraints, insights, monitor, rules
+from shopledger.operators.marts import DAILY_COLUMNS
+from shopledger.plans import build, incremental
 from shopledger.plans.models import Models
+from shopledger.session import work_folder
+from shopledger.sources.feeds import read_csv
+from shopledger.sources.schemas import FEED_ID
+from shopledger.sources.tables import read_snapshot, write_snapshot
+from shopledger.streaming import marts as streaming
 
 
 def _models(spark: SparkSession, source_dir: str) -> Models:
@@ -331,4 +340,157 @@ def derive_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     return rules.derive_refunds(m.stg_orders, m.raw("order_terms"))
 
 
+# builds and runs -----------------------------------------------------------------------
+def build_marts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Full model build into ``warehouse``; returns the stored daily revenue mart."""
+    return build.build_marts(spark, source_dir, warehouse or work_folder(spark, "warehouse"))
+
+
+def run_data_tests(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build the models, then run the 31 declared data tests and store their violations."""
+    warehouse = warehouse or work_folder(spark, "warehouse")
+    build.build_marts(spark, source_dir, warehouse)
+    return build.run_data_tests(spark, warehouse)
+
+
+def run_quality_monitor(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build the models, then run the five monitor checks and write the JSON report."""
+    warehouse = warehouse or work_folder(spark, "warehouse")
+    build.build_marts(spark, source_dir, warehouse)
+    return build.run_quality_monitor(spark, warehouse)
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build, data tests, monitor and report, in order; returns the report row."""
+    return build.nightly_refresh(spark, source_dir, warehouse or work_folder(spark, "warehouse"))
+
+
+def resume_after_stop(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                      stop_after: int = 3) -> DataFrame:
+    """Start a build, stop it after ``stop_after`` outputs, then restart the same run.
+
+    The restart keeps the outputs the stopped run completed and writes the rest; readers
+    only ever see complete snapshots. Returns the daily revenue mart after the restart.
+    """
+    warehouse = warehouse or work_folder(spark, "warehouse")
+    run = build.start_run(spark, warehouse)
+    try:
+        build.build_marts(spark, source_dir, warehouse, run_id=run.run_id, stop_after=stop_after)
+    except build.BuildInterrupted:
+        pass
+    return build.build_marts(spark, source_dir, warehouse, run_id=run.run_id)
+
+
+def derive_feeds_from_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Derive the tax, fulfillment and refund feeds from orders and write them as CSV.
+
+    Returns the tax feed read back from its CSV folder, typed like the derived rows.
+    """
+    out = output_dir or work_folder(spark, "derived_feeds")
+    m = _models(spark, source_dir)
+    terms, rates = m.raw("order_terms"), m.raw("country_tax_rates")
+    feeds = {
+        "tax_transactions": rules.derive_tax_feed(m.stg_orders, terms, rates),
+        "fulfillment_costs": rules.cost_fulfillment(m.stg_orders, terms),
+        "refunds": rules.derive_refunds(m.stg_orders, terms),
+    }
+    csv = {"header": "true", "dateFormat": "yyyy-MM-dd"}
+    for name, df in feeds.items():
+        write_snapshot(df, f"{out}/{name}.csv", fmt="csv", options=csv)
+    tax = feeds["tax_transactions"]
+    back = read_csv(spark, f"{out}/tax_transactions.csv")
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in tax.schema.fields])
+
+
+def incremental_revenue_daily(spark: SparkSession, source_dir: str, mart_root: str | None = None,
+                              cutoffs=None) -> DataFrame:
+    """Run the incremental daily-mart refresh at increasing arrival cutoffs.
+
+    Default cutoffs split the feeds' arrival span in four, the last at the latest arrival.
+    Returns the mart after the last run.
+    """
+    m = _models(spark, source_dir)
+    raw = {f: m.raw(f) for f in FEED_ID}
+    mart_root = mart_root or work_folder(spark, "incremental") + "/fct_revenue_daily"
+    result = None
+    for cutoff in (cutoffs if cutoffs is not None else incremental.arrival_cutoffs(raw)):
+        result = incremental.incremental_refresh(spark, raw, mart_root, cutoff)
+    if result is None:
+        return incremental.revenue_daily_from_raw(raw).limit(0)
+    return result.select(*DAILY_COLUMNS)
+
+
+def merge_order_updates(spark: SparkSession, source_dir: str, state_root: str | None = None,
+                        batches: int = 2) -> DataFrame:
+    """Upsert the order feed, split by arrival time, into the current-state order table."""
+    m = _models(spark, source_dir)
+    raw = m.raw("shop_orders")
+    state_root = state_root or work_folder(spark, "order_state") + "/current_orders"
+    versions = incremental.typed_order_versions(raw)
+    bounds = incremental.arrival_cutoffs({"shop_orders": raw}, batches)
+    current, lower = None, None
+    for upper in bounds:
+        batch = versions.where(F.col("received_at") <= F.lit(upper))
+        if lower is not None:
+            batch = batch.where(F.col("received_at") > F.lit(lower))
+        write_snapshot(incremental.upsert_orders(current, batch), state_root)
+        current, lower = read_snapshot(spark, state_root), upper
+    return current if current is not None else incremental.latest_versions(versions)
+
+
+def late_row_restatements(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    m = _models(spark, source_dir)
+    return incremental.late_row_restatements({f: m.raw(f) for f in FEED_ID}, cutoff)
+
+
+def rebuild_tax_filing_months(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                              previous_build: str = "2025-01-01 00:00:00", months=None) -> DataFrame:
+    """Build the tax filing mart as of ``previous_build``, then rebuild only changed months.
+
+    ``months`` defaults to every month with a staged tax line received after the previous
+    build. Returns the whole stored mart afterwards.
+    """
+    m = _models(spark, source_dir)
+    raw = {f: m.raw(f) for f in ("shop_orders", "tax_transactions")}
+    root = (warehouse or work_folder(spark, "warehouse")) + "/fct_tax_filing_summary"
+    write_snapshot(incremental.tax_filing_from_raw(raw, previous_build, F.current_timestamp()),
+                   root, partition_by="tax_month")
+    if months is None:
+        month_df = incremental.months_received_after(raw["tax_transactions"], previous_build)
+    else:
+        month_df = spark.createDataFrame([(d,) for d in months], "tax_month date")
+    return incremental.rebuild_months(spark, raw, root, month_df)
+
+
+# streams -------------------------------------------------------------------------------
+def streaming_revenue_daily(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    out = out_root or work_folder(spark, "stream_daily")
+    streaming.streaming_revenue_daily(spark, source_dir, out, max_files_per_trigger=1)
+    return read_snapshot(spark, f"{out}/fct_revenue_daily")
+
+
+def streaming_volume_anomalies(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    out = out_root or work_folder(spark, "stream_daily")
+    streaming.streaming_revenue_daily(spark, source_dir, out, max_files_per_trigger=1)
+    return read_snapshot(spark, f"{out}/volume_anomalies")
+
+
+def streaming_tax_filing(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    out = out_root or work_folder(spark, "stream_tax")
+    streaming.streaming_tax_filing(spark, source_dir, out, max_files_per_trigger=1)
+    return read_snapshot(spark, f"{out}/fct_tax_filing_summary")
+
+
+def streaming_order_updates(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    out = out_root or work_folder(spark, "stream_orders")
+    streaming.streaming_order_updates(spark, source_dir, out, max_files_per_trigger=1)
+    return read_snapshot(spark, f"{out}/current_orders")
+
+
+def hourly_feed_arrivals(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    out = out_root or work_folder(spark, "stream_arrivals")
+    streaming.streaming_hourly_feed_arrivals(spark, source_dir, out, max_files_per_trigger=1)
+    return read_snapshot(spark, f"{out}/hourly_feed_arrivals")
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -40,26 +40,30 @@ def get_session(app_name: str = "shopledger", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when it is unset (a local session, as in tests) is a fresh local folder
-    created and registered, so that ``checkpoint()`` works there too.
+    Only a local session with no such setting (as in tests) gets a fresh local folder,
+    registered as its checkpoint folder; elsewhere a missing setting is an error, since a
+    machine-local folder is not visible to other executors.
     """
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) \
+        or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="shopledger-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder shared by all executors.")
+    local = tempfile.mkdtemp(prefix="shopledger-")
+    sc.setCheckpointDir(local)
+    return local
 
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """Folder for intermediate tables: beside the checkpoint folder."""
-    root = checkpoint_dir(spark)
-    return os.path.join(root.replace("file:", ""), "tables") if root.startswith("file:") or root.startswith("/") else root.rstrip("/") + "/tables"
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one job's stored tables, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/shopledger/{name}-{uuid.uuid4().hex[:12]}"

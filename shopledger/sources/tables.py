@@ -89,3 +89,26 @@ def write_text_atomically(spark: SparkSession, root: str, text: str, name: str)
     out.close()
     fs.create(jvm.org.apache.hadoop.fs.Path(jdir, SUCCESS), False).close()
     return path + "/" + name
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file (a run record, a marker) through the Hadoop file system."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that must not exist yet."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
