@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 # Settings the jobs rely on. AQE re-plans joins and coalesces partitions at run time, and
 # its skew-join rule splits a partition that one hot key (such as a marketplace
 # settlement order holding a large share of all tax lines) would otherwise pin to one task.
+# The split is made even where it costs one more shuffle: the revenue joins feed an
+# aggregation that otherwise reuses their partitioning, which would veto the split.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",

@@ -36,9 +36,31 @@ def bind_schema(df: DataFrame, schema: StructType, name: str = "feed") -> DataFr
     return df.select(*cols)
 
 
+_FILE_SCHEMAS: dict = {}
+
+
+def _file_key(spark: SparkSession, path: str):
+    from shopledger.sources.tables import _fs
+    fs, jpath = _fs(spark, path)
+    status = fs.getFileStatus(jpath)
+    return (status.getPath().toString(), status.getModificationTime(), status.getLen())
+
+
+def file_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema stored in a Parquet file or folder, remembered while it is unchanged.
+
+    Spark infers a Parquet schema with a small job that reads a footer; keying the result
+    on path, modification time and size lets repeated reads of an unchanged feed skip it.
+    """
+    key = _file_key(spark, path)
+    if key not in _FILE_SCHEMAS:
+        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _FILE_SCHEMAS[key]
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None,
                  name: str = "feed") -> DataFrame:
-    df = spark.read.parquet(path)
+    df = spark.read.schema(file_schema(spark, path)).parquet(path)
     return bind_schema(df, schema, name) if schema is not None else df
 
 
@@ -73,8 +95,32 @@ class FeedSource:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         schema = FEEDS.get(name)
         if self.fmt == "csv":
-            return read_csv(spark, self.path(name), schema, name)
-        return read_parquet(spark, self.path(name), schema, name)
+            return spread_scan(read_csv(spark, self.path(name), schema, name))
+        return spread_scan(read_parquet(spark, self.path(name), schema, name))
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A feed landed as a few small files is read by a few tasks, and everything before the
+    first shuffle (typing, filters, broadcast joins) would run on those cores only. Such a
+    scan is round-robin repartitioned to the default parallelism. A large feed (at least
+    one split per core, by size) is left untouched, so no extra shuffle is added at scale.
+    Set ``spark.shopledger.spreadSmallScans`` to ``false`` to turn this off.
+    """
+    spark = df.sparkSession
+    if str(spark.conf.get("spark.shopledger.spreadSmallScans", "true")).lower() != "true":
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
+    total = 0
+    from shopledger.sources.tables import _fs
+    for f in df.inputFiles():
+        fs, jpath = _fs(spark, f)
+        total += fs.getFileStatus(jpath).getLen()
+    if total < split_bytes * cores and len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_feed(spark: SparkSession, source, name: str) -> DataFrame:
