@@ -1,0 +1,52 @@
+"""Joins that split hot keys across tasks.
+
+When one key holds a large share of a table (a marketplace settlement order can carry a
+tenth or more of all tax lines), a shuffle join sends all of its rows to one task. Here
+the rows of hot keys are spread over ``salts`` sub-partitions by a hash of the whole row,
+and the other side's rows for those keys are copied once per sub-partition. Cold keys
+keep salt 0 and are not copied.
+
+Hot keys are found with a partial-aggregated count on the join key. Only keys with at
+least ``min_rows`` rows qualify, so there are at most ``rows / min_rows`` of them: that
+bound is what makes broadcasting the hot-key list safe. The salt is a deterministic hash
+of row content, so a recomputed task (after a lost executor) makes the same split.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEY_MIN_ROWS = 1_000_000
+SALTS = 64
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Keys with at least ``min_rows`` rows (at most ``rows / min_rows`` keys)."""
+    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= min_rows).select(F.col(key).alias("_hot_key")))
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                salts: int = SALTS, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """``big.join(small, key, how)`` with hot keys of ``big`` split over ``salts`` tasks.
+
+    ``how`` is one of inner, left, left_semi, left_anti: the join types in which each
+    ``big`` row meets every ``small`` row of its key exactly once, which copying the small
+    side per salt preserves.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how}")
+    hot = F.broadcast(hot_keys(big, key, min_rows).withColumn("_is_hot", F.lit(True)))
+    big_cols = big.columns
+    tagged = big.join(hot, big[key] == hot["_hot_key"], "left").drop("_hot_key")
+    row_hash = F.xxhash64(*[F.col(c) for c in big_cols])
+    tagged = tagged.withColumn(
+        "_salt", F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    ).drop("_is_hot")
+    side = small.join(hot, small[key] == hot["_hot_key"], "left").drop("_hot_key")
+    side = side.withColumn(
+        "_salt", F.explode(F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                           .otherwise(F.array(F.lit(0))))
+    ).drop("_is_hot")
+    return tagged.join(side, [key, "_salt"], how).drop("_salt")

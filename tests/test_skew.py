@@ -1,0 +1,37 @@
+"""Hot-key joins give the same rows as plain joins and spread the hot key over tasks."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from compare import normalize, spark_rows
+from shopledger.operators.skew import hot_keys, salted_join
+
+
+@pytest.fixture(scope="module")
+def tables(spark):
+    # A third of the big side sits on one key; NULL keys and unmatched keys are included.
+    big = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).when(F.col("id") % 97 == 0, F.lit(None))
+         .otherwise(F.concat(F.lit("K"), (F.col("id") % 50).cast("string"))).alias("k"),
+        F.col("id").alias("v"))
+    small = spark.createDataFrame(
+        [("HOT", 1), ("HOT", 2), ("K1", 3), ("K2", 4), ("K2", 4), (None, 5), ("ZZ", 6)], "k string, w int")
+    return big, small
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_same_rows_as_plain_join(tables, how):
+    big, small = tables
+    plain = big.join(small, "k", how)
+    salted = salted_join(big, small, "k", how, salts=8, min_rows=100)
+    assert normalize(spark_rows(salted, plain.columns)) == normalize(spark_rows(plain, plain.columns))
+
+
+def test_hot_key_is_found_and_spread(tables):
+    big, small = tables
+    assert [r["_hot_key"] for r in hot_keys(big, "k", 100).collect()] == ["HOT"]
+    joined = salted_join(big, small, "k", "inner", salts=8, min_rows=100).where(F.col("k") == "HOT")
+    tasks = joined.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert joined.count() == 2000 and tasks > 1
