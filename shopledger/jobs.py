@@ -18,7 +18,7 @@ from shopledger.plans.models import Models
 from shopledger.session import work_folder
 from shopledger.sources.feeds import read_csv
 from shopledger.sources.schemas import FEED_ID
-from shopledger.sources.tables import read_snapshot, write_snapshot
+from shopledger.sources.tables import read_snapshot, write_csv, write_snapshot
 from shopledger.streaming import marts as streaming
 
 
@@ -265,6 +265,14 @@ def approx_daily_distinct_orders(spark: SparkSession, source_dir: str) -> DataFr
     return insights.approx_daily_distinct_orders(_models(spark, source_dir).stg_orders)
 
 
+def tax_reversal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.tax_reversal_summary(_models(spark, source_dir).stg_tax_transactions)
+
+
+def concentrated_order_tax_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.concentrated_order_tax_share(_models(spark, source_dir).stg_tax_transactions)
+
+
 def refund_lag_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     return insights.refund_lag_distribution(m.stg_refunds, m.stg_orders)
@@ -394,9 +402,8 @@ def derive_feeds_from_orders(spark: SparkSession, source_dir: str, output_dir: s
         "fulfillment_costs": rules.cost_fulfillment(m.stg_orders, terms),
         "refunds": rules.derive_refunds(m.stg_orders, terms),
     }
-    csv = {"header": "true", "dateFormat": "yyyy-MM-dd"}
     for name, df in feeds.items():
-        write_snapshot(df, f"{out}/{name}.csv", fmt="csv", options=csv)
+        write_csv(df, f"{out}/{name}.csv")
     tax = feeds["tax_transactions"]
     back = read_csv(spark, f"{out}/tax_transactions.csv")
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in tax.schema.fields])

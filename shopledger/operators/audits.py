@@ -69,7 +69,7 @@ def over_refunded_orders(stg_orders: DataFrame, stg_refunds: DataFrame) -> DataF
                     money(F.col("total_refunded") - F.col("order_value")).alias("excess")))
 
 
-# reference-table conformance --------------------------------------------------------------
+# rate-table conformance --------------------------------------------------------------------
 def currency_country_mismatch(stg_orders: DataFrame, country_rates: DataFrame) -> DataFrame:
     """Orders whose currency is not their country's, or whose country is unknown."""
     rates = small_dimension(country_rates.select(

@@ -259,3 +259,41 @@ def refund_lag_distribution(stg_refunds: DataFrame, stg_orders: DataFrame,
         F.min(F.when(F.col("cum") >= median_pos, F.col("lag"))).cast("int").alias("median_lag_days"),
         F.max("lag").cast("int").alias("max_lag_days"),
         F.sum(F.when(F.col("lag") > late_after_days, F.col("k")).otherwise(0)).cast("long").alias("late_refunds"))
+
+
+def tax_reversal_summary(stg_tax: DataFrame) -> DataFrame:
+    """Negative tax lines (reversals) per month, country and tax type, beside the
+    positive tax of the same group, so filed tax can be reconciled after refunds."""
+    neg = F.col("tax_amount") < 0
+    grouped = stg_tax.groupBy(month_start("transaction_date").alias("tax_month"),
+                              "destination_country", "tax_type")
+    out = grouped.agg(
+        F.count_if(neg).alias("reversal_lines"),
+        F.count_distinct(F.when(neg, F.col("order_id"))).alias("reversed_orders"),
+        sum_money(F.when(neg, F.col("taxable_amount"))).alias("reversed_taxable_amount"),
+        sum_money(F.when(neg, F.col("tax_amount"))).alias("reversed_tax_amount"),
+        sum_money(F.when(F.col("tax_amount") > 0, F.col("tax_amount"))).alias("positive_tax_amount"))
+    out = out.where(F.col("reversal_lines") > 0)
+    return out.withColumn("reversed_share_pct", pct(F.abs(F.col("reversed_tax_amount")), "positive_tax_amount"))
+
+
+def concentrated_order_tax_share(stg_tax: DataFrame, min_lines: int = 100) -> DataFrame:
+    """Per tax month: the share of tax lines and tax amount booked to orders carrying at
+    least ``min_lines`` lines in the whole feed (such as marketplace settlement orders).
+
+    Lines are counted per order with partial aggregation, and only the per-month totals
+    of the two groups are shuffled, so a dominant order never lands in one task whole.
+    """
+    lines = stg_tax.where(F.col("order_id").isNotNull())
+    per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
+    heavy = per_order.where(F.col("_lines") >= min_lines).select("order_id", F.lit(True).alias("_heavy"))
+    tagged = lines.join(heavy, "order_id", "left")
+    is_heavy = F.coalesce(F.col("_heavy"), F.lit(False))
+    out = tagged.groupBy(month_start("transaction_date").alias("tax_month")).agg(
+        F.count(F.lit(1)).alias("tax_lines"),
+        F.count_if(is_heavy).alias("concentrated_lines"),
+        F.count_distinct(F.when(is_heavy, F.col("order_id"))).alias("concentrated_orders"),
+        sum_money("tax_amount").alias("tax_amount"),
+        sum_money(F.when(is_heavy, F.col("tax_amount"))).alias("concentrated_tax_amount"))
+    return (out.withColumn("line_share_pct", count_rows_pct("concentrated_lines", "tax_lines"))
+               .withColumn("tax_share_pct", pct("concentrated_tax_amount", "tax_amount")))

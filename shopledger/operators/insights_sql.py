@@ -142,3 +142,34 @@ FROM (SELECT r.refund_reason, date_diff('day', o.order_date, r.refund_date) AS l
       WHERE r.refund_date IS NOT NULL AND o.order_date IS NOT NULL)
 GROUP BY refund_reason""")
 
+
+TAX_REVERSAL_SUMMARY_SQL = with_models(f"""
+SELECT *, {pct_sql('abs(reversed_tax_amount)', 'positive_tax_amount')} AS reversed_share_pct
+FROM (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS tax_month, destination_country, tax_type,
+             CAST(count(*) FILTER (WHERE tax_amount < 0) AS BIGINT) AS reversal_lines,
+             CAST(count(DISTINCT CASE WHEN tax_amount < 0 THEN order_id END) AS BIGINT) AS reversed_orders,
+             CAST(SUM(CASE WHEN tax_amount < 0 THEN taxable_amount END) AS {M}) AS reversed_taxable_amount,
+             CAST(SUM(CASE WHEN tax_amount < 0 THEN tax_amount END) AS {M}) AS reversed_tax_amount,
+             CAST(SUM(CASE WHEN tax_amount > 0 THEN tax_amount END) AS {M}) AS positive_tax_amount
+      FROM stg_tax_transactions GROUP BY 1, 2, 3)
+WHERE reversal_lines > 0""")
+
+
+def concentrated_order_tax_share_sql(min_lines: int = 100) -> str:
+    return with_models(f"""
+SELECT *, {count_pct_sql('concentrated_lines', 'tax_lines')} AS line_share_pct,
+       {pct_sql('concentrated_tax_amount', 'tax_amount')} AS tax_share_pct
+FROM (SELECT CAST(date_trunc('month', t.transaction_date) AS DATE) AS tax_month,
+             CAST(count(*) AS BIGINT) AS tax_lines,
+             CAST(count(*) FILTER (WHERE h.order_id IS NOT NULL) AS BIGINT) AS concentrated_lines,
+             CAST(count(DISTINCT h.order_id) AS BIGINT) AS concentrated_orders,
+             CAST(SUM(t.tax_amount) AS {M}) AS tax_amount,
+             CAST(SUM(CASE WHEN h.order_id IS NOT NULL THEN t.tax_amount END) AS {M}) AS concentrated_tax_amount
+      FROM stg_tax_transactions t
+      LEFT JOIN (SELECT order_id FROM stg_tax_transactions WHERE order_id IS NOT NULL
+                 GROUP BY order_id HAVING count(*) >= {min_lines}) h ON t.order_id = h.order_id
+      WHERE t.order_id IS NOT NULL
+      GROUP BY 1)""")
+
+
+CONCENTRATED_ORDER_TAX_SHARE_SQL = concentrated_order_tax_share_sql()

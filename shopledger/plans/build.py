@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -160,24 +161,30 @@ def built_models(spark: SparkSession, warehouse: str) -> dict:
 
 # data tests --------------------------------------------------------------------------------------
 def run_data_tests(spark: SparkSession, warehouse: str, tests=constraints.DEFAULT_TESTS,
-                   run_id: str | None = None) -> DataFrame:
+                   run_id: str | None = None, parallel: int = 8) -> DataFrame:
     """Run every data test over the built models, storing each test's violating rows.
 
-    Tests only warn: a violation never stops the run. Returns one row per test with the
-    count of rows it returned, read back from its stored audit table.
+    Tests only warn: a violation never stops the run. The tests are independent jobs and
+    are submitted from a few threads at once. Returns one row per test with the count of
+    rows it returned, read back from its stored audit table.
     """
     models = built_models(spark, warehouse)
     run = start_run(spark, warehouse, run_id) if run_id else None
-    parts = []
-    for t in tests:
+
+    def store(t) -> str:
         root = table_root(warehouse, f"audit/{t.name}")
-        path = _done_in_run(spark, root, run) if run else None
-        if path is None:
+        if not (run and _done_in_run(spark, root, run)):
             violations = t.run(models)
             if run:
                 _write_output(spark, violations, root, run)
             else:
                 write_snapshot(violations, root)
+        return root
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        roots = list(pool.map(store, tests))
+    parts = []
+    for t, root in zip(tests, roots):
         stored = read_snapshot(spark, root)
         parts.append(stored.agg(F.count(F.lit(1)).alias("violation_count")).select(
             F.lit(t.model).alias("model"), F.lit(t.test).alias("test"),

@@ -112,3 +112,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def write_mart(df: DataFrame, root: str, partition_by=None) -> str:
+    """Replace a mart table in full (as a new complete snapshot)."""
+    return write_snapshot(df, root, partition_by=partition_by)
+
+
+def read_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Read a built table, or raise :class:`TableNotBuiltError` naming the missing build."""
+    return read_snapshot(spark, root)
+
+
+CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd"}
+
+
+def write_csv(df: DataFrame, root: str) -> str:
+    """Export a feed as a CSV folder with a header and ISO dates (a new snapshot)."""
+    return write_snapshot(df, root, fmt="csv", options=CSV_OPTIONS)

@@ -71,6 +71,9 @@ CASES = {
     "duty_exposure": (jobs.duty_exposure, insights_sql.DUTY_EXPOSURE_SQL),
     "vat_liability_quarterly": (jobs.vat_liability_quarterly, insights_sql.VAT_LIABILITY_QUARTERLY_SQL),
     "refund_lag_distribution": (jobs.refund_lag_distribution, insights_sql.REFUND_LAG_DISTRIBUTION_SQL),
+    "tax_reversal_summary": (jobs.tax_reversal_summary, insights_sql.TAX_REVERSAL_SUMMARY_SQL),
+    "concentrated_order_tax_share": (jobs.concentrated_order_tax_share,
+                                     insights_sql.CONCENTRATED_ORDER_TAX_SHARE_SQL),
     "volume_anomalies": (jobs.volume_anomalies, monitor_sql.VOLUME_ANOMALIES_SQL),
     "order_tax_coverage": (jobs.order_tax_coverage, monitor_sql.ORDER_TAX_COVERAGE_SQL),
     "assign_currency": (jobs.assign_currency, rules_sql.ASSIGN_CURRENCY_SQL),
