@@ -14,3 +14,30 @@ def month_start(c) -> Column:
 def quarter_start(c) -> Column:
     """First day of the calendar quarter, as a date."""
     return F.trunc(F.col(c) if isinstance(c, str) else c, "quarter")
+
+
+def utc_hour(ts) -> Column:
+    """The timestamp truncated to its hour in UTC, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.floor(F.unix_seconds(c) / 3600) * 3600)
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+
+def utc_instant(value) -> Column:
+    """A timestamp literal for an instant given as text or datetime, read as UTC when no
+    zone is given (not in the session time zone)."""
+    import datetime as _dt
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, _dt.datetime):
+        aware = value if value.tzinfo else value.replace(tzinfo=_dt.timezone.utc)
+        micros = int(round(aware.timestamp() * 1_000_000))
+        return F.timestamp_micros(F.lit(micros))
+    text = str(value).strip()
+    has_zone = text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0
+    return F.lit(text if has_zone else text + "Z").cast("timestamp")

@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopledger.functions.dates import utc_instant
 from shopledger.operators import marts, revenue, staging
 from shopledger.sources.schemas import FEED_ID
 from shopledger.sources.tables import (
@@ -28,12 +29,12 @@ _STAGED = {"shop_orders": "stg_orders", "tax_transactions": "stg_tax_transaction
 
 
 def _until(df: DataFrame, cutoff) -> DataFrame:
-    return df if cutoff is None else df.where(F.col("received_at") <= F.lit(cutoff).cast("timestamp"))
+    return df if cutoff is None else df.where(F.col("received_at") <= utc_instant(cutoff))
 
 
 def _between(df: DataFrame, after, until) -> DataFrame:
     out = _until(df, until)
-    return out if after is None else out.where(F.col("received_at") > F.lit(after).cast("timestamp"))
+    return out if after is None else out.where(F.col("received_at") > utc_instant(after))
 
 
 def stage_feeds(raw: dict, loaded_at=None) -> dict:
@@ -103,7 +104,13 @@ def _state_cutoff(spark: SparkSession, state_root: str):
     if path is None:
         return None
     doc = json.loads(read_text(spark, path + "/cutoff.json"))
-    return datetime.fromisoformat(doc["cutoff"]) if doc.get("cutoff") else None
+    return _as_utc(doc["cutoff"]) if doc.get("cutoff") else None
+
+
+def _as_utc(value) -> datetime:
+    """A datetime in UTC from text or a datetime; text without a zone is read as UTC."""
+    v = value if isinstance(value, datetime) else datetime.fromisoformat(str(value).replace("Z", "+00:00"))
+    return v.replace(tzinfo=timezone.utc) if v.tzinfo is None else v.astimezone(timezone.utc)
 
 
 def incremental_refresh(spark: SparkSession, raw: dict, mart_root: str, cutoff) -> DataFrame:
@@ -114,7 +121,7 @@ def incremental_refresh(spark: SparkSession, raw: dict, mart_root: str, cutoff)
     """
     state_root = mart_root.rstrip("/") + "_cutoffs"
     previous = _state_cutoff(spark, state_root)
-    cutoff = cutoff if isinstance(cutoff, datetime) else datetime.fromisoformat(str(cutoff))
+    cutoff = _as_utc(cutoff)
     if previous is not None and cutoff <= previous:
         return read_snapshot(spark, mart_root)
     seen = {f: _until(df, cutoff) for f, df in raw.items()}
@@ -133,16 +140,20 @@ def incremental_refresh(spark: SparkSession, raw: dict, mart_root: str, cutoff)
 
 
 def arrival_cutoffs(raw: dict, steps: int = 4) -> list[datetime]:
-    """Evenly spaced cutoffs over the arrival span; the last is the latest arrival."""
+    """Evenly spaced cutoffs (UTC) over the arrival span; the last is the latest arrival."""
     span = None
     for df in raw.values():
-        part = df.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"))
+        part = df.agg(F.min(F.unix_micros("received_at")).alias("lo"),
+                      F.max(F.unix_micros("received_at")).alias("hi"))
         span = part if span is None else span.unionByName(part)
     row = span.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
     if row["lo"] is None:
         return []
     lo, hi = row["lo"], row["hi"]
-    return [lo + (hi - lo) * (i / steps) for i in range(1, steps)] + [hi]
+    micros = [lo + (hi - lo) * i // steps for i in range(1, steps)] + [hi]
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    from datetime import timedelta
+    return [epoch + timedelta(microseconds=m) for m in micros]
 
 
 # current-state orders --------------------------------------------------------------------------------
@@ -221,7 +232,7 @@ def late_row_restatements(raw: dict, cutoff="2025-01-01 00:00:00") -> DataFrame:
 
 def months_received_after(raw_tax: DataFrame, after) -> DataFrame:
     """Months of staged tax lines that arrived after ``after``."""
-    lines = staging.stage_tax_transactions(raw_tax.where(F.col("received_at") > F.lit(after).cast("timestamp")))
+    lines = staging.stage_tax_transactions(raw_tax.where(F.col("received_at") > utc_instant(after)))
     return lines.select(F.trunc("transaction_date", "month").alias("tax_month")).distinct()
 
 
