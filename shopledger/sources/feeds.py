@@ -112,15 +112,16 @@ def spread_scan(df: DataFrame) -> DataFrame:
     if str(spark.conf.get("spark.shopledger.spreadSmallScans", "true")).lower() != "true":
         return df
     cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) >= cores:
+        return df
     split_bytes = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
-    total = 0
     from shopledger.sources.tables import _fs
-    for f in df.inputFiles():
+    total = 0
+    for f in files:
         fs, jpath = _fs(spark, f)
         total += fs.getFileStatus(jpath).getLen()
-    if total < split_bytes * cores and len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if total < split_bytes * cores else df
 
 
 def read_feed(spark: SparkSession, source, name: str) -> DataFrame:
