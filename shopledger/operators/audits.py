@@ -14,16 +14,27 @@ from shopledger.functions.dates import month_start
 from shopledger.functions.money import money, rate, round_money, sum_money
 from shopledger.sources.schemas import FEED_DATE, FEED_ID
 
-# Largest dimension table that is broadcast to every task; bigger ones are shuffled.
+# Largest lookup table broadcast to every task; bigger ones are left to a shuffle join.
 BROADCAST_MAX_ROWS = 100_000
+BROADCAST_MAX_BYTES = 8 * 1024 * 1024
 
 
-def small_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a lookup table when it has at most ``max_rows`` rows, else leave it be.
+def small_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast a lookup table only when it is provably small, else leave it be.
 
-    The count is an action over the (small) lookup table only; beyond the bound the join
-    falls back to a shuffle join chosen by Spark.
+    A table read straight from files is sized from file metadata (no Spark job); anything
+    else is counted up to ``max_rows + 1`` rows. Beyond either bound the join falls back
+    to a shuffle join chosen by Spark.
     """
+    from shopledger.sources.tables import _fs
+    files = df.inputFiles()
+    if files and len(files) <= 64:
+        total = 0
+        for f in files:
+            fs, jpath = _fs(df.sparkSession, f)
+            total += fs.getFileStatus(jpath).getLen()
+        return F.broadcast(df) if total <= max_bytes else df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -184,3 +184,27 @@ def test_revenue_daily_has_no_python_and_one_exchange_per_input(spark, sf001):
     plan = jobs.revenue_daily(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_stream_restart_after_new_files_counts_each_row_once(spark, odd):
+    con = duck(odd)
+    staged_parts = scratch()
+    _split_feeds(spark, odd, staged_parts)
+    live = scratch()
+    out = scratch()
+
+    def expose(parts):
+        for feed in ("shop_orders", "tax_transactions", "fulfillment_costs", "refunds"):
+            for i in parts:
+                src = f"{staged_parts}/{feed}.parquet/part={i}"
+                read = spark.read.parquet(src)
+                read.coalesce(1).write.parquet(f"{live}/{feed}.parquet/part={i}")
+
+    expose([0])
+    streaming.streaming_revenue_daily(spark, FeedSource(live), out, max_files_per_trigger=1)
+    first = read_snapshot(spark, f"{out}/fct_revenue_daily").count()
+    expose([1, 2])
+    streaming.streaming_revenue_daily(spark, FeedSource(live), out, max_files_per_trigger=1)
+    final = read_snapshot(spark, f"{out}/fct_revenue_daily")
+    assert first > 0
+    assert_same(final, con, staging_sql.REVENUE_DAILY_SQL, None, "restart stream")
