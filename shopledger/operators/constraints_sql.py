@@ -74,3 +74,55 @@ FROM (
            CAST(abs(net_revenue - CAST(gross_revenue - channel_fee - total_tax_amount - fulfillment_cost AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS revenue_difference
     FROM int_order_revenue WHERE order_status = 'completed'
 ) WHERE revenue_difference > 0.02""")
+
+
+def _count_violations(model: str, test: str, column: str) -> str:
+    if test == "not_null":
+        return f"SELECT count(*) FROM {model} WHERE {column} IS NULL"
+    if test == "unique":
+        return (f"SELECT count(*) FROM (SELECT {column} FROM {model} WHERE {column} IS NOT NULL "
+                f"GROUP BY {column} HAVING count(*) > 1)")
+    if test == "accepted_values":
+        allowed = "'completed', 'refunded', 'cancelled'" if column == "order_status" else "'VAT', 'DUTY'"
+        return (f"SELECT count(DISTINCT {column}) FROM {model} "
+                f"WHERE {column} IS NOT NULL AND {column} NOT IN ({allowed})")
+    if test == "accepted_range":
+        return f"SELECT count(*) FROM {model} WHERE {column} < 0"
+    if test == "relationships":
+        return (f"SELECT count(*) FROM {model} c WHERE c.{column} IS NOT NULL AND NOT EXISTS "
+                f"(SELECT 1 FROM stg_orders o WHERE o.order_id = c.{column})")
+    if test == "unique_combination":
+        return (f"SELECT count(*) FROM (SELECT 1 FROM {model} GROUP BY {column} HAVING count(*) > 1)")
+    if test == "revenue_reconciliation":
+        return ("SELECT count(*) FROM int_order_revenue WHERE order_status = 'completed' AND "
+                "abs(net_revenue - (gross_revenue - channel_fee - total_tax_amount - fulfillment_cost)) > 0.02")
+    raise ValueError(test)
+
+
+# The declared data tests: model, test and column, in the order they run.
+DECLARED_TESTS = [
+    ("stg_orders", "not_null", "order_id"), ("stg_orders", "not_null", "order_date"),
+    ("stg_orders", "not_null", "gross_sale_amount"), ("stg_orders", "unique", "order_id"),
+    ("stg_orders", "accepted_range", "gross_sale_amount"), ("stg_orders", "accepted_values", "order_status"),
+    ("stg_tax_transactions", "not_null", "tax_transaction_id"), ("stg_tax_transactions", "not_null", "order_id"),
+    ("stg_tax_transactions", "not_null", "tax_amount"), ("stg_tax_transactions", "unique", "tax_transaction_id"),
+    ("stg_tax_transactions", "relationships", "order_id"), ("stg_tax_transactions", "accepted_range", "tax_amount"),
+    ("stg_tax_transactions", "accepted_values", "tax_type"),
+    ("stg_fulfillment_costs", "not_null", "fulfillment_id"), ("stg_fulfillment_costs", "not_null", "order_id"),
+    ("stg_fulfillment_costs", "unique", "fulfillment_id"), ("stg_fulfillment_costs", "relationships", "order_id"),
+    ("stg_refunds", "not_null", "refund_id"), ("stg_refunds", "not_null", "order_id"),
+    ("stg_refunds", "unique", "refund_id"),
+    ("int_order_revenue", "not_null", "order_id"), ("int_order_revenue", "not_null", "net_revenue"),
+    ("int_order_revenue", "unique", "order_id"), ("int_order_revenue", "revenue_reconciliation", "net_revenue"),
+    ("fct_revenue_daily", "not_null", "total_orders"), ("fct_revenue_daily", "not_null", "total_net_revenue"),
+    ("fct_revenue_daily", "accepted_range", "total_orders"),
+    ("fct_revenue_daily", "unique_combination", "order_date,channel,destination_country"),
+    ("fct_tax_filing_summary", "not_null", "tax_month"),
+    ("fct_tax_filing_summary", "not_null", "total_tax_collected"),
+    ("fct_tax_filing_summary", "accepted_range", "total_tax_collected"),
+]
+
+DATA_TEST_RESULTS_SQL = with_models("\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{t}' AS test, '{c}' AS column_name, CAST(({_count_violations(m, t, c)}) AS BIGINT) AS violation_count, "
+    f"CASE WHEN ({_count_violations(m, t, c)}) = 0 THEN 'pass' ELSE 'warn' END AS status"
+    for m, t, c in DECLARED_TESTS))

@@ -173,3 +173,8 @@ ENRICHED_ORDERS_SQL = with_models("SELECT * FROM enriched_orders")
 ORDER_REVENUE_SQL = with_models("SELECT * FROM int_order_revenue")
 REVENUE_DAILY_SQL = with_models("SELECT * FROM fct_revenue_daily")
 TAX_FILING_WITHOUT_CLOCK_SQL = with_models("SELECT * FROM fct_tax_filing_summary")
+
+STAGED_ORDERS_WITHOUT_CLOCK_SQL = with_models("SELECT * EXCLUDE (received_at) FROM stg_orders")
+STAGED_TAX_WITHOUT_CLOCK_SQL = with_models("SELECT * FROM stg_tax_transactions")
+STAGED_FULFILLMENT_WITHOUT_CLOCK_SQL = with_models("SELECT * FROM stg_fulfillment_costs")
+STAGED_REFUNDS_WITHOUT_CLOCK_SQL = with_models("SELECT * FROM stg_refunds")

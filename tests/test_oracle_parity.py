@@ -125,3 +125,28 @@ def test_tax_filing_matches_sql_except_clock(spark, data_dir, connections):
     cols = [c for c in df.columns if c != "report_generated_at"]
     assert_same(df, connections["sf0.01"], staging_sql.TAX_FILING_WITHOUT_CLOCK_SQL, cols, "tax_filing")
     assert df.select("report_generated_at").distinct().count() == 1
+
+
+CLOCKED = {
+    "stage_orders": (jobs.stage_orders, staging_sql.STAGED_ORDERS_WITHOUT_CLOCK_SQL),
+    "stage_tax_transactions": (jobs.stage_tax_transactions, staging_sql.STAGED_TAX_WITHOUT_CLOCK_SQL),
+    "stage_fulfillment_costs": (jobs.stage_fulfillment_costs, staging_sql.STAGED_FULFILLMENT_WITHOUT_CLOCK_SQL),
+    "stage_refunds": (jobs.stage_refunds, staging_sql.STAGED_REFUNDS_WITHOUT_CLOCK_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CLOCKED))
+def test_staging_matches_sql_except_load_time(spark, data_dir, connections, name):
+    job, sql = CLOCKED[name]
+    df = job(spark, os.path.join(data_dir, "odd"))
+    assert df.columns[-1] == "loaded_at"
+    assert_same(df, connections["odd"], sql, df.columns[:-1], name)
+    assert df.select("loaded_at").distinct().count() == 1
+
+
+def test_data_test_counts_match_sql(spark, data_dir, connections):
+    from shopledger.operators import constraints
+    from shopledger.plans.models import Models
+    models = Models(spark, os.path.join(data_dir, "odd")).as_dict()
+    assert_same(constraints.run_constraints(models), connections["odd"], constraints_sql.DATA_TEST_RESULTS_SQL,
+                None, "data tests")
