@@ -37,6 +37,10 @@ def _between(df: DataFrame, after, until) -> DataFrame:
     return out if after is None else out.where(F.col("received_at") > utc_instant(after))
 
 
+def received_after(df: DataFrame, after) -> DataFrame:
+    return _between(df, after, None)
+
+
 def stage_feeds(raw: dict, loaded_at=None) -> dict:
     return {_STAGED[f]: staging.STAGERS[f](df, loaded_at) for f, df in raw.items()}
 
@@ -203,21 +207,29 @@ def upsert_orders(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 # restatements and partial rebuilds -------------------------------------------------------------
 def late_row_restatements(raw: dict, cutoff="2025-01-01 00:00:00") -> DataFrame:
-    """Daily mart groups whose orders, net revenue or refunds change once late rows arrive."""
+    """Daily mart groups whose orders, net revenue or refunds change once late rows arrive.
+
+    Only order dates touched by rows received after ``cutoff`` can differ, so both
+    versions of the mart are computed for those dates alone, from the rows received by
+    the cutoff and from all rows; the cost follows the late rows' footprint, not twice
+    the whole history.
+    """
     keys = marts.DAILY_KEYS
     measures = ["total_orders", "total_net_revenue", "total_refunds"]
-    as_of = revenue_daily_from_raw(raw, cutoff).select(*keys, *[F.col(m).alias(f"{m}_a") for m in measures])
-    now = revenue_daily_from_raw(raw, None).select(*[F.col(k).alias(f"{k}_n") for k in keys],
-                                                   *[F.col(m).alias(f"{m}_n") for m in measures])
+    late = {f: _between(df, cutoff, None) for f, df in raw.items()}
+    dates = touched_dates(raw["shop_orders"], late)
+    as_of = recompute_dates({f: _until(df, cutoff) for f, df in raw.items()}, dates)
+    now = recompute_dates(raw, dates)
+    as_of = as_of.select(*keys, *[F.col(m).alias(f"{m}_a") for m in measures])
+    now = now.select(*[F.col(k).alias(f"{k}_n") for k in keys], *[F.col(m).alias(f"{m}_n") for m in measures])
     cond = None
     for k in keys:
         c = as_of[k].eqNullSafe(now[f"{k}_n"])
         cond = c if cond is None else cond & c
     j = as_of.join(now, cond, "full_outer")
-    present_a = F.col("_pa")
-    present_n = F.col("_pn")
-    j = j.withColumn("_pa", F.col("total_orders_a").isNotNull()).withColumn("_pn", F.col("total_orders_n").isNotNull())
-    differs = (present_a != present_n)
+    present_a = F.col("total_orders_a").isNotNull()
+    present_n = F.col("total_orders_n").isNotNull()
+    differs = present_a != present_n
     for m in measures:
         differs = differs | ~F.col(f"{m}_a").eqNullSafe(F.col(f"{m}_n"))
     return j.where(differs).select(
