@@ -274,6 +274,16 @@ def concentrated_order_tax_share(spark: SparkSession, source_dir: str) -> DataFr
     return insights.concentrated_order_tax_share(_models(spark, source_dir).stg_tax_transactions)
 
 
+def refund_exposure_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return insights.refund_exposure_by_country(m.stg_refunds, m.stg_orders)
+
+
+def channel_fee_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return insights.channel_fee_by_month(m.stg_orders, m.raw("channel_fee_rates"))
+
+
 def refund_lag_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     return insights.refund_lag_distribution(m.stg_refunds, m.stg_orders)

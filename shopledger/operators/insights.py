@@ -297,3 +297,43 @@ def concentrated_order_tax_share(stg_tax: DataFrame, min_lines: int = 100) -> Da
         sum_money(F.when(is_heavy, F.col("tax_amount"))).alias("concentrated_tax_amount"))
     return (out.withColumn("line_share_pct", count_rows_pct("concentrated_lines", "tax_lines"))
                .withColumn("tax_share_pct", pct("concentrated_tax_amount", "tax_amount")))
+
+
+def refund_exposure_by_country(stg_refunds: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Refunds per destination country and refund month, with the share of that
+    country-month's ordered orders that were refunded.
+
+    Orders are folded to one row per (order, country) before the join, so repeated
+    deliveries never multiply a refund; an order shipped under two country spellings
+    counts under each.
+    """
+    countries = (stg_orders.where(F.col("destination_country").isNotNull())
+                 .select("order_id", "destination_country").distinct())
+    refunds = (stg_refunds.where(F.col("order_id").isNotNull() & F.col("refund_date").isNotNull())
+               .join(countries, "order_id", "inner")
+               .groupBy(month_start("refund_date").alias("refund_month"), "destination_country")
+               .agg(F.count(F.lit(1)).alias("refund_rows"),
+                    F.count_distinct("order_id").alias("refunded_orders"),
+                    sum_money("refund_amount").alias("refund_amount")))
+    ordered = (stg_orders.where(F.col("destination_country").isNotNull() & F.col("order_date").isNotNull())
+               .groupBy(month_start("order_date").alias("refund_month"), "destination_country")
+               .agg(F.count_distinct("order_id").alias("orders_in_month")))
+    out = refunds.join(ordered, ["refund_month", "destination_country"], "left")
+    return out.withColumn("refunded_share_pct", count_rows_pct("refunded_orders", "orders_in_month"))
+
+
+def channel_fee_by_month(stg_orders: DataFrame, fee_rates: DataFrame) -> DataFrame:
+    """Charged platform fees per month and channel against the fees the channel's rate
+    implies on each order's net sale, to size over- and under-charging over time."""
+    from shopledger.operators.audits import small_dimension
+    from shopledger.functions.money import rate, round_money
+    rates = small_dimension(fee_rates.select(F.col("channel").alias("_channel"), rate("fee_rate").alias("fee_rate")))
+    j = stg_orders.where(F.col("order_date").isNotNull()).join(rates, F.col("channel") == F.col("_channel"), "inner")
+    expected = round_money(F.col("net_sale_amount") * F.col("fee_rate"))
+    both = F.col("channel_fee").isNotNull() & expected.isNotNull()
+    out = j.groupBy(month_start("order_date").alias("order_month"), "channel").agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        sum_money(F.when(both, F.col("channel_fee"))).alias("charged_fees"),
+        sum_money(F.when(both, expected)).alias("expected_fees"),
+        F.count_if(both & (F.col("channel_fee") != expected)).alias("mismatched_rows"))
+    return out.withColumn("fee_difference", money(F.col("charged_fees") - F.col("expected_fees")))

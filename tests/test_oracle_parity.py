@@ -74,6 +74,8 @@ CASES = {
     "tax_reversal_summary": (jobs.tax_reversal_summary, insights_sql.TAX_REVERSAL_SUMMARY_SQL),
     "concentrated_order_tax_share": (jobs.concentrated_order_tax_share,
                                      insights_sql.CONCENTRATED_ORDER_TAX_SHARE_SQL),
+    "refund_exposure_by_country": (jobs.refund_exposure_by_country, insights_sql.REFUND_EXPOSURE_BY_COUNTRY_SQL),
+    "channel_fee_by_month": (jobs.channel_fee_by_month, insights_sql.CHANNEL_FEE_BY_MONTH_SQL),
     "volume_anomalies": (jobs.volume_anomalies, monitor_sql.VOLUME_ANOMALIES_SQL),
     "order_tax_coverage": (jobs.order_tax_coverage, monitor_sql.ORDER_TAX_COVERAGE_SQL),
     "assign_currency": (jobs.assign_currency, rules_sql.ASSIGN_CURRENCY_SQL),
