@@ -79,20 +79,21 @@ def touched_dates(seen_orders_raw: DataFrame, new_raw: dict) -> DataFrame:
 
 
 def _date_match(left: DataFrame, dates: DataFrame, how: str) -> DataFrame:
-    d = dates.select(F.col("order_date").alias("_d"))
+    # One row per distinct calendar date: bounded by the calendar, so safe to broadcast.
+    d = F.broadcast(dates.select(F.col("order_date").alias("_d")))
     return left.join(d, left["order_date"].eqNullSafe(F.col("_d")), how).drop("_d")
 
 
 def recompute_dates(seen_raw: dict, dates: DataFrame, loaded_at=None) -> DataFrame:
     """``revenue_daily`` groups of the given dates, from all seen rows.
 
-    Orders are restricted to the dates first; the other feeds to those orders' ids.
+    Only the order side is restricted (to the touched dates); the revenue joins are left
+    joins from orders, so feed rows of other orders drop out there. Spark's runtime
+    filters can then prune the feed scans on the restricted order keys, and the tax
+    rollup keeps its map-side partial aggregation instead of shuffling every line.
     """
     orders = _date_match(seen_raw["shop_orders"].where(F.col("order_id").isNotNull()), dates, "left_semi")
-    ids = orders.select("order_id").distinct()
-    restricted = {"shop_orders": orders}
-    for f in ("tax_transactions", "fulfillment_costs", "refunds"):
-        restricted[f] = seen_raw[f].join(ids, "order_id", "left_semi")
+    restricted = dict(seen_raw, shop_orders=orders)
     return revenue_daily_from_raw(restricted, None, loaded_at)
 
 
