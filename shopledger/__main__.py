@@ -20,6 +20,7 @@ from shopledger.sources.feeds import FeedSource
 
 
 def main(argv=None) -> int:
+    """Parse the command line, run the command and return the exit status."""
     parser = argparse.ArgumentParser(prog="shopledger")
     parser.add_argument("command", choices=["build", "test", "monitor", "nightly"])
     parser.add_argument("--source", help="folder with one table per feed")

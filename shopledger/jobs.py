@@ -29,43 +29,53 @@ def _models(spark: SparkSession, source_dir: str) -> Models:
 
 # staging ---------------------------------------------------------------------------------
 def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw orders with an id, typed, with net sale, a negative-gross flag and the load time."""
     return _models(spark, source_dir).stg_orders
 
 
 def stage_tax_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw tax lines with an id, typed (money to cents, rate to six places), with the load time."""
     return _models(spark, source_dir).stg_tax_transactions
 
 
 def stage_fulfillment_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw shipment cost rows with an id, typed, the supplied total kept as is."""
     return _models(spark, source_dir).stg_fulfillment_costs
 
 
 def stage_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw refunds with an id, typed, without the free-text note."""
     return _models(spark, source_dir).stg_refunds
 
 
 # revenue and marts ---------------------------------------------------------------------
 def order_tax_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """VAT, duty and total tax per order id."""
     return _models(spark, source_dir).order_tax_rollup
 
 
 def enrich_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each staged order row with its tax rollup, shipments and refunds attached."""
     return _models(spark, source_dir).enriched_orders
 
 
 def order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross revenue, net revenue and margin of every enriched order row."""
     return _models(spark, source_dir).int_order_revenue
 
 
 def revenue_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily revenue mart per order date, channel and country."""
     return _models(spark, source_dir).fct_revenue_daily
 
 
 def tax_filing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly tax filing mart of tax lines on orders that file tax."""
     return _models(spark, source_dir).fct_tax_filing_summary
 
 
 def staging_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read, kept and dropped per raw feed, with distinct and repeated ids."""
     m = _models(spark, source_dir)
     return audits.staging_row_counts({f: m.raw(f) for f in ("shop_orders", "tax_transactions",
                                                            "fulfillment_costs", "refunds")})
@@ -73,255 +83,313 @@ def staging_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # data tests ------------------------------------------------------------------------------
 def null_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every column the data tests require, per model."""
     return constraints.null_required_fields(_models(spark, source_dir).as_dict())
 
 
 def duplicate_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids on more than one staged order row."""
     return constraints.duplicate_ids(_models(spark, source_dir).stg_orders, "order_id")
 
 
 def duplicate_tax_transaction_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax line ids on more than one staged line."""
     return constraints.duplicate_ids(_models(spark, source_dir).stg_tax_transactions, "tax_transaction_id")
 
 
 def duplicate_fulfillment_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment ids on more than one staged row."""
     return constraints.duplicate_ids(_models(spark, source_dir).stg_fulfillment_costs, "fulfillment_id")
 
 
 def duplicate_refund_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refund ids on more than one staged row."""
     return constraints.duplicate_ids(_models(spark, source_dir).stg_refunds, "refund_id")
 
 
 def duplicate_order_revenue_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders repeated in order revenue by repeated rows, shipments or refunds."""
     return constraints.duplicate_order_revenue_rows(_models(spark, source_dir).int_order_revenue)
 
 
 def invalid_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged order statuses outside completed, refunded and cancelled."""
     return constraints.invalid_order_status(_models(spark, source_dir).stg_orders)
 
 
 def invalid_tax_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged tax types other than VAT and DUTY."""
     return constraints.invalid_tax_type(_models(spark, source_dir).stg_tax_transactions)
 
 
 def negative_gross_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged order rows with a negative gross sale."""
     return constraints.negative_gross_orders(_models(spark, source_dir).stg_orders)
 
 
 def negative_tax_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged tax lines with a negative tax amount, such as reversals."""
     return constraints.negative_tax_amounts(_models(spark, source_dir).stg_tax_transactions)
 
 
 def orphan_tax_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax lines whose order id matches no staged order."""
     m = _models(spark, source_dir)
     return constraints.orphan_tax_transactions(m.stg_tax_transactions, m.stg_orders)
 
 
 def orphan_fulfillment_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment rows whose order id matches no staged order."""
     m = _models(spark, source_dir)
     return constraints.orphan_fulfillment_costs(m.stg_fulfillment_costs, m.stg_orders)
 
 
 def orphan_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refunds whose order id matches no staged order."""
     m = _models(spark, source_dir)
     return constraints.orphan_refunds(m.stg_refunds, m.stg_orders)
 
 
 def daily_mart_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily mart keys on more than one row (empty for a correct mart)."""
     return constraints.daily_mart_key_duplicates(_models(spark, source_dir).fct_revenue_daily)
 
 
 def lineitem_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order key and line number pairs repeated in the shared line item table."""
     lineitem = spark.read.parquet(f"{source_dir}/lineitem.parquet").select("l_orderkey", "l_linenumber")
     return constraints.check_unique_combination(lineitem, ["l_orderkey", "l_linenumber"])
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed order rows whose net revenue is off its parts by more than two cents."""
     return constraints.revenue_reconciliation(_models(spark, source_dir).int_order_revenue)
 
 
 # audits ----------------------------------------------------------------------------------
 def fulfillment_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment rows whose total is not the sum of its three costs."""
     return audits.fulfillment_total_mismatch(_models(spark, source_dir).stg_fulfillment_costs)
 
 
 def tax_amount_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax lines whose amount is more than a cent off taxable amount times rate."""
     return audits.tax_amount_mismatch(_models(spark, source_dir).stg_tax_transactions)
 
 
 def over_refunded_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders refunded more than their net sale plus shipping."""
     m = _models(spark, source_dir)
     return audits.over_refunded_orders(m.stg_orders, m.stg_refunds)
 
 
 def currency_country_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose currency is not their country's, or whose country is unknown."""
     m = _models(spark, source_dir)
     return audits.currency_country_mismatch(m.stg_orders, m.raw("country_tax_rates"))
 
 
 def channel_fee_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose channel fee is not net sale times the channel's fee rate."""
     m = _models(spark, source_dir)
     return audits.channel_fee_audit(m.stg_orders, m.raw("channel_fee_rates"))
 
 
 def vat_rate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """VAT lines whose rate is not the country's VAT rate."""
     m = _models(spark, source_dir)
     return audits.vat_rate_audit(m.stg_tax_transactions, m.raw("country_tax_rates"))
 
 
 def completed_orders_without_fulfillment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed orders with no shipment row."""
     m = _models(spark, source_dir)
     return audits.completed_orders_without_fulfillment(m.stg_orders, m.stg_fulfillment_costs)
 
 
 def fulfilled_cancelled_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment rows booked against cancelled order rows."""
     m = _models(spark, source_dir)
     return audits.fulfilled_cancelled_orders(m.stg_orders, m.stg_fulfillment_costs)
 
 
 def missing_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar days inside the order date range with no orders."""
     return audits.missing_order_dates(_models(spark, source_dir).stg_orders)
 
 
 def late_arrivals_by_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per feed and business month that arrived more than a week late."""
     m = _models(spark, source_dir)
     return audits.late_arrivals_by_feed({f: m.raw(f) for f in ("shop_orders", "tax_transactions",
                                                               "fulfillment_costs", "refunds")})
 
 
 def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw status spellings per month with their row and order counts."""
     return audits.order_status_mix(_models(spark, source_dir).stg_orders)
 
 
 # analytics -------------------------------------------------------------------------------
 def channel_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue and mean daily margin per order date and channel."""
     return insights.channel_revenue_trend(_models(spark, source_dir).fct_revenue_daily)
 
 
 def monthly_tax_liability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax liability per filing month, country and tax type."""
     return insights.monthly_tax_liability(_models(spark, source_dir).fct_tax_filing_summary)
 
 
 def channel_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, fees, logistics cost and net margin per channel."""
     return insights.channel_profitability(_models(spark, source_dir).fct_revenue_daily)
 
 
 def channel_currency_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Channel profitability kept apart by order currency."""
     return insights.channel_currency_profitability(_models(spark, source_dir).int_order_revenue)
 
 
 def refund_reason_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refund counts and amounts per refund month and reason."""
     return insights.refund_reason_summary(_models(spark, source_dir).stg_refunds)
 
 
 def refund_rate_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shares of orders refunded and cancelled per month and channel."""
     return insights.refund_rate_by_channel(_models(spark, source_dir).stg_orders)
 
 
 def fulfillment_cost_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments, orders and fulfillment costs per fulfillment month."""
     return insights.fulfillment_cost_monthly(_models(spark, source_dir).stg_fulfillment_costs)
 
 
 def top_loss_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hundred orders with the lowest net revenue."""
     return insights.top_loss_orders(_models(spark, source_dir).int_order_revenue)
 
 
 def country_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue per country, ranked by net revenue within the month."""
     return insights.country_monthly_revenue(_models(spark, source_dir).int_order_revenue)
 
 
 def revenue_rolling_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily net revenue per channel with its trailing seven-day total."""
     return insights.revenue_rolling_7d(_models(spark, source_dir).fct_revenue_daily)
 
 
 def month_over_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly net revenue per channel and its change from the month before."""
     return insights.month_over_month_revenue(_models(spark, source_dir).int_order_revenue)
 
 
 def month_to_date_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running month-to-date gross and net revenue per channel."""
     return insights.month_to_date_revenue(_models(spark, source_dir).fct_revenue_daily)
 
 
 def channel_share_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each channel's share of the day's gross revenue."""
     return insights.channel_share_daily(_models(spark, source_dir).fct_revenue_daily)
 
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with channel, month and grand-total subtotals."""
     return insights.revenue_rollup(_models(spark, source_dir).int_order_revenue)
 
 
 def duty_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duty lines, orders, base, duty and effective rate per month and country."""
     return insights.duty_exposure(_models(spark, source_dir).stg_tax_transactions)
 
 
 def vat_liability_quarterly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """VAT liability per quarter, country and currency."""
     return insights.vat_liability_quarterly(_models(spark, source_dir).fct_tax_filing_summary)
 
 
 def margin_percentiles_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile order margin per channel."""
     return insights.margin_percentiles_by_channel(_models(spark, source_dir).int_order_revenue)
 
 
 def approx_daily_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct orders per order date and channel."""
     return insights.approx_daily_distinct_orders(_models(spark, source_dir).stg_orders)
 
 
 def tax_reversal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reversal tax lines per month, country and type beside the group's positive tax."""
     return insights.tax_reversal_summary(_models(spark, source_dir).stg_tax_transactions)
 
 
 def concentrated_order_tax_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly share of tax booked to orders with very many tax lines."""
     return insights.concentrated_order_tax_share(_models(spark, source_dir).stg_tax_transactions)
 
 
 def refund_exposure_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refunds per country and refund month with the share of orders refunded."""
     m = _models(spark, source_dir)
     return insights.refund_exposure_by_country(m.stg_refunds, m.stg_orders)
 
 
 def channel_fee_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charged against rate-implied platform fees per month and channel."""
     m = _models(spark, source_dir)
     return insights.channel_fee_by_month(m.stg_orders, m.raw("channel_fee_rates"))
 
 
 def refund_lag_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from order to refund per reason: count, min, lower median, max, late."""
     m = _models(spark, source_dir)
     return insights.refund_lag_distribution(m.stg_refunds, m.stg_orders)
 
 
 # monitor checks ----------------------------------------------------------------------------
 def monitor_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date range, days and mart rows of the daily mart against minimums."""
     return monitor.monitor_completeness(_models(spark, source_dir).fct_revenue_daily)
 
 
 def volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily order volume scored against the mean of the seven previous dates."""
     return monitor.volume_anomalies(_models(spark, source_dir).fct_revenue_daily)
 
 
 def monitor_anomaly_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of scored days flagged as anomalies against a ten percent limit."""
     return monitor.monitor_anomaly_rate(monitor.volume_anomalies(_models(spark, source_dir).fct_revenue_daily))
 
 
 def monitor_null_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pooled NULL share of country and channel on staged orders against one percent."""
     return monitor.monitor_null_rate(_models(spark, source_dir).stg_orders)
 
 
 def monitor_revenue_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross revenue of the daily mart against the per-order table."""
     m = _models(spark, source_dir)
     return monitor.monitor_revenue_totals(m.fct_revenue_daily, m.int_order_revenue)
 
 
 def order_tax_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax records and VAT and duty line counts per completed order."""
     m = _models(spark, source_dir)
     return monitor.order_tax_coverage(m.stg_orders, m.stg_tax_transactions)
 
 
 def monitor_tax_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every completed order has a tax record and a VAT line."""
     m = _models(spark, source_dir)
     return monitor.monitor_tax_coverage(monitor.order_tax_coverage(m.stg_orders, m.stg_tax_transactions))
 
 
 def quality_check_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five monitor checks with their verdicts and messages."""
     m = _models(spark, source_dir)
     checks = monitor.monitor_checks(m.fct_revenue_daily, m.int_order_revenue, m.stg_orders,
                                     m.stg_tax_transactions)
@@ -330,31 +398,37 @@ def quality_check_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # business rules ----------------------------------------------------------------------------
 def assign_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's currency by its destination country."""
     m = _models(spark, source_dir)
     return rules.assign_currency(m.stg_orders, m.raw("country_tax_rates"))
 
 
 def price_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discount, net sale and channel fee recomputed from the order's rates."""
     m = _models(spark, source_dir)
     return rules.price_orders(m.stg_orders, m.raw("order_terms"), m.raw("channel_fee_rates"))
 
 
 def assess_vat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A VAT line per non-cancelled order at its country's rate."""
     m = _models(spark, source_dir)
     return rules.assess_vat(m.stg_orders, m.raw("country_tax_rates"))
 
 
 def assess_duty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A duty line per non-cancelled foreign order with a duty rate."""
     m = _models(spark, source_dir)
     return rules.assess_duty(m.stg_orders, m.raw("order_terms"))
 
 
 def cost_fulfillment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A shipment cost row per completed order from its cost terms."""
     m = _models(spark, source_dir)
     return rules.cost_fulfillment(m.stg_orders, m.raw("order_terms"))
 
 
 def derive_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A full refund row per refunded order from its terms."""
     m = _models(spark, source_dir)
     return rules.derive_refunds(m.stg_orders, m.raw("order_terms"))
 
@@ -457,6 +531,7 @@ def merge_order_updates(spark: SparkSession, source_dir: str, state_root: str |
 
 
 def late_row_restatements(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Daily mart groups that change once rows received after the cutoff count."""
     m = _models(spark, source_dir)
     return incremental.late_row_restatements({f: m.raw(f) for f in FEED_ID}, cutoff)
 
@@ -482,30 +557,35 @@ def rebuild_tax_filing_months(spark: SparkSession, source_dir: str, warehouse: s
 
 # streams -------------------------------------------------------------------------------
 def streaming_revenue_daily(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """The daily mart kept current from the four feeds read as streams."""
     out = out_root or work_folder(spark, "stream_daily")
     streaming.streaming_revenue_daily(spark, source_dir, out, max_files_per_trigger=1)
     return read_snapshot(spark, f"{out}/fct_revenue_daily")
 
 
 def streaming_volume_anomalies(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Volume scores kept current from the feeds read as streams."""
     out = out_root or work_folder(spark, "stream_daily")
     streaming.streaming_revenue_daily(spark, source_dir, out, max_files_per_trigger=1)
     return read_snapshot(spark, f"{out}/volume_anomalies")
 
 
 def streaming_tax_filing(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """The tax filing mart kept current from the order and tax line streams."""
     out = out_root or work_folder(spark, "stream_tax")
     streaming.streaming_tax_filing(spark, source_dir, out, max_files_per_trigger=1)
     return read_snapshot(spark, f"{out}/fct_tax_filing_summary")
 
 
 def streaming_order_updates(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """The current-state order table kept current from the order stream."""
     out = out_root or work_folder(spark, "stream_orders")
     streaming.streaming_order_updates(spark, source_dir, out, max_files_per_trigger=1)
     return read_snapshot(spark, f"{out}/current_orders")
 
 
 def hourly_feed_arrivals(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Rows per feed and arrival hour, with late ones, from the feeds as streams."""
     out = out_root or work_folder(spark, "stream_arrivals")
     streaming.streaming_hourly_feed_arrivals(spark, source_dir, out, max_files_per_trigger=1)
     return read_snapshot(spark, f"{out}/hourly_feed_arrivals")

@@ -119,6 +119,7 @@ def vat_rate_audit(stg_tax: DataFrame, country_rates: DataFrame) -> DataFrame:
 
 # cross-feed coverage -----------------------------------------------------------------------
 def completed_orders_without_fulfillment(stg_orders: DataFrame, stg_fulfillment: DataFrame) -> DataFrame:
+    """Completed orders with no shipment row, folded to one row per order before the anti-join."""
     completed = (stg_orders.where(F.col("order_status") == "completed").groupBy("order_id")
                  .agg(F.min("order_date").alias("first_order_date"),
                       F.count(F.lit(1)).alias("completed_rows")))
@@ -127,6 +128,7 @@ def completed_orders_without_fulfillment(stg_orders: DataFrame, stg_fulfillment:
 
 
 def fulfilled_cancelled_orders(stg_orders: DataFrame, stg_fulfillment: DataFrame) -> DataFrame:
+    """Every (shipment row, cancelled order row) pair on the same order id."""
     cancelled = stg_orders.where(F.col("order_status") == "cancelled").select("order_id", "order_date")
     return (stg_fulfillment.join(cancelled, "order_id", "inner")
             .select("fulfillment_id", "order_id", "order_date", "fulfillment_date",

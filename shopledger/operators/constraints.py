@@ -38,6 +38,7 @@ def check_accepted_values(df: DataFrame, col: str, values) -> DataFrame:
 
 
 def in_range(col, min_value=None, max_value=None, inclusive: bool = True) -> Column:
+    """True when the column lies within the bounds that are given."""
     c = F.col(col) if isinstance(col, str) else col
     ok = F.lit(True)
     if min_value is not None:
@@ -88,47 +89,57 @@ TAX_TYPES = ("VAT", "DUTY")
 
 
 def duplicate_ids(staged: DataFrame, id_col: str) -> DataFrame:
+    """Ids of a staged feed that occur on more than one row."""
     return check_unique(staged, id_col)
 
 
 def invalid_order_status(stg_orders: DataFrame) -> DataFrame:
+    """Status values outside completed, refunded and cancelled (exact text)."""
     return check_accepted_values(stg_orders, "order_status", ORDER_STATUSES)
 
 
 def invalid_tax_type(stg_tax: DataFrame) -> DataFrame:
+    """Tax types other than VAT and DUTY (exact text)."""
     return check_accepted_values(stg_tax, "tax_type", TAX_TYPES)
 
 
 def negative_gross_orders(stg_orders: DataFrame) -> DataFrame:
+    """Order rows with a negative gross sale."""
     return (check_accepted_range(stg_orders, "gross_sale_amount", min_value=0)
             .select("order_id", "order_date", "channel", "order_status", "gross_sale_amount"))
 
 
 def negative_tax_amounts(stg_tax: DataFrame) -> DataFrame:
+    """Tax lines with a negative amount."""
     return (check_accepted_range(stg_tax, "tax_amount", min_value=0)
             .select("tax_transaction_id", "order_id", "transaction_date", "tax_type", "tax_amount"))
 
 
 def orphan_tax_transactions(stg_tax: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Tax lines whose order id matches no staged order."""
     return (check_relationships(stg_tax, "order_id", stg_orders, "order_id")
             .select("tax_transaction_id", "order_id", "tax_type", "tax_amount"))
 
 
 def orphan_fulfillment_costs(stg_fulfillment: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Shipment rows whose order id matches no staged order."""
     return (check_relationships(stg_fulfillment, "order_id", stg_orders, "order_id")
             .select("fulfillment_id", "order_id", "fulfillment_date", "total_fulfillment_cost"))
 
 
 def orphan_refunds(stg_refunds: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Refunds whose order id matches no staged order."""
     return (check_relationships(stg_refunds, "order_id", stg_orders, "order_id")
             .select("refund_id", "order_id", "refund_date", "refund_amount"))
 
 
 def duplicate_order_revenue_rows(order_revenue: DataFrame) -> DataFrame:
+    """Orders on more than one order-revenue row."""
     return check_unique(order_revenue, "order_id")
 
 
 def daily_mart_key_duplicates(daily: DataFrame) -> DataFrame:
+    """Daily mart keys on more than one row."""
     return check_unique_combination(daily, ["order_date", "channel", "destination_country"])
 
 

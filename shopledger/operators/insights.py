@@ -190,6 +190,7 @@ def approx_daily_distinct_orders(stg_orders: DataFrame, rsd: float = 0.01) -> Da
 
 
 def refund_reason_summary(stg_refunds: DataFrame) -> DataFrame:
+    """Refund rows, refunded orders, total and mean refund per refund month and reason."""
     return (stg_refunds.groupBy(month_start("refund_date").alias("refund_month"), "refund_reason")
             .agg(F.count(F.lit(1)).alias("refund_rows"),
                  F.count_distinct("order_id").alias("refunded_orders"),
@@ -212,6 +213,7 @@ def refund_rate_by_channel(stg_orders: DataFrame) -> DataFrame:
 
 
 def fulfillment_cost_monthly(stg_fulfillment: DataFrame) -> DataFrame:
+    """Shipments, orders, cost totals and mismatched totals per fulfillment month."""
     parts = F.col("warehouse_cost") + F.col("shipping_cost") + F.col("customs_clearance_cost")
     mismatch = (F.col("total_fulfillment_cost").isNotNull() & parts.isNotNull()
                 & (F.col("total_fulfillment_cost") != parts))
@@ -226,6 +228,7 @@ def fulfillment_cost_monthly(stg_fulfillment: DataFrame) -> DataFrame:
 
 
 def duty_exposure(stg_tax: DataFrame) -> DataFrame:
+    """Duty lines, orders, taxable base, duty and effective rate per month and country."""
     out = (stg_tax.where(F.col("tax_type") == "DUTY")
            .groupBy(month_start("transaction_date").alias("tax_month"), "destination_country")
            .agg(F.count(F.lit(1)).alias("duty_lines"),

@@ -156,6 +156,7 @@ WHERE reversal_lines > 0""")
 
 
 def concentrated_order_tax_share_sql(min_lines: int = 100) -> str:
+    """Statement for the concentrated-order tax share at a given line threshold."""
     return with_models(f"""
 SELECT *, {count_pct_sql('concentrated_lines', 'tax_lines')} AS line_share_pct,
        {pct_sql('concentrated_tax_amount', 'tax_amount')} AS tax_share_pct

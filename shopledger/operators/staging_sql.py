@@ -16,6 +16,7 @@ def div_half_up(num: str, den: str) -> str:
 
 
 def cents(x: str) -> str:
+    """A money expression as an integer number of cents."""
     return f"CAST(({x}) * 100 AS HUGEINT)"
 
 
@@ -38,6 +39,7 @@ def ratio_sql(num: str, den: str, places: int, ptype: str) -> str:
 
 
 def count_pct_sql(part: str, whole: str) -> str:
+    """A percentage of two counts, rounded half away from zero to two places."""
     k = div_half_up(f"CAST({part} AS HUGEINT) * 10000", f"CAST({whole} AS HUGEINT)")
     return scaled(k, 2)
 

@@ -49,6 +49,7 @@ class BuildInterrupted(RuntimeError):
 
 
 def table_root(warehouse: str, name: str) -> str:
+    """Folder of one stored table in the warehouse."""
     return f"{warehouse.rstrip('/')}/{name}"
 
 
@@ -156,6 +157,7 @@ def build_marts(spark: SparkSession, source, warehouse: str, run_id: str | None
 
 
 def built_models(spark: SparkSession, warehouse: str) -> dict:
+    """Every built model, read from its newest complete snapshot."""
     return {name: read_model(spark, warehouse, name) for name in MODEL_ORDER}
 
 
@@ -218,11 +220,13 @@ def run_quality_monitor(spark: SparkSession, warehouse: str, report_root: str |
 
 
 def write_report(spark: SparkSession, report: dict, root: str) -> str:
+    """Store the report as a JSON document in a new snapshot."""
     doc = dict(report, timestamp=report["timestamp"].isoformat())
     return write_text_atomically(spark, root, json.dumps(doc, indent=2), "data_quality_report.json")
 
 
 def read_report(spark: SparkSession, root: str) -> dict:
+    """The newest stored report."""
     path = resolve_snapshot(spark, root)
     if path is None:
         raise FileNotFoundError(f"no report under {root}")
@@ -239,4 +243,5 @@ def nightly_refresh(spark: SparkSession, source, warehouse: str, run_id: str | N
 
 
 def snapshots_of(spark: SparkSession, warehouse: str, name: str) -> list[str]:
+    """Complete snapshots of one stored table, oldest first."""
     return list_snapshots(spark, table_root(warehouse, name))

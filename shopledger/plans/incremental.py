@@ -38,10 +38,12 @@ def _between(df: DataFrame, after, until) -> DataFrame:
 
 
 def received_after(df: DataFrame, after) -> DataFrame:
+    """Feed rows received strictly after an instant (UTC)."""
     return _between(df, after, None)
 
 
 def stage_feeds(raw: dict, loaded_at=None) -> dict:
+    """Stage raw feeds, keyed by their published model names."""
     return {_STAGED[f]: staging.STAGERS[f](df, loaded_at) for f, df in raw.items()}
 
 
@@ -52,6 +54,7 @@ def revenue_daily_from_raw(raw: dict, cutoff=None, loaded_at=None) -> DataFrame:
 
 
 def tax_filing_from_raw(raw: dict, cutoff=None, report_time=None) -> DataFrame:
+    """The tax filing mart over feed rows received by ``cutoff`` (all when None)."""
     staged = stage_feeds({f: _until(raw[f], cutoff) for f in ("shop_orders", "tax_transactions")})
     return marts.tax_filing_summary(staged["stg_tax_transactions"], staged["stg_orders"], report_time)
 
@@ -168,6 +171,7 @@ ORDER_STATE_COLUMNS = ["order_id", "order_date", "channel", "destination_country
 
 
 def typed_order_versions(raw_orders: DataFrame) -> DataFrame:
+    """Order rows with an id, money typed, each a version of its order."""
     from shopledger.functions.money import money
     return raw_orders.where(F.col("order_id").isNotNull()).select(
         "order_id", "order_date", "channel", "destination_country", "currency",

@@ -65,6 +65,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def is_local(spark: SparkSession) -> bool:
+    """True for a local-mode session."""
     return spark.sparkContext.master.startswith("local")
 
 

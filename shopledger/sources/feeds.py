@@ -60,6 +60,7 @@ def file_schema(spark: SparkSession, path: str) -> StructType:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None,
                  name: str = "feed") -> DataFrame:
+    """Read Parquet (file or folder) and bind it to a declared schema when one is given."""
     df = spark.read.schema(file_schema(spark, path)).parquet(path)
     return bind_schema(df, schema, name) if schema is not None else df
 
@@ -132,4 +133,5 @@ def read_feed(spark: SparkSession, source, name: str) -> DataFrame:
 
 def read_feeds(spark: SparkSession, source, names=("shop_orders", "tax_transactions",
                                                     "fulfillment_costs", "refunds")) -> dict:
+    """Read several feeds of one source into a dict keyed by feed name."""
     return {n: read_feed(spark, source, n) for n in names}

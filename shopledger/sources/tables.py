@@ -48,6 +48,7 @@ def list_snapshots(spark: SparkSession, root: str) -> list[str]:
 
 
 def resolve_snapshot(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest complete snapshot, or None."""
     snaps = list_snapshots(spark, root)
     return snaps[-1] if snaps else None
 
@@ -110,6 +111,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
