@@ -197,6 +197,19 @@ def run_data_tests(spark: SparkSession, warehouse: str, tests=constraints.DEFAUL
     return out.withColumn("status", F.when(F.col("violation_count") == 0, "pass").otherwise("warn"))
 
 
+def store_failures(failures: dict, root: str, parallel: int = 8) -> dict:
+    """Save each test's violating rows (``{test name: DataFrame}``) as its own audit table
+    under ``root``, replaced whole; returns ``{test name: table folder}``."""
+    def store(item):
+        name, df = item
+        folder = f"{root.rstrip('/')}/{name}"
+        write_snapshot(df, folder)
+        return name, folder
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(store, failures.items()))
+
+
 # monitor --------------------------------------------------------------------------------------------
 def run_quality_monitor(spark: SparkSession, warehouse: str, report_root: str | None = None,
                         raise_on_failure: bool = False, now: datetime | None = None) -> DataFrame:

@@ -77,3 +77,11 @@ def test_declared_schema_binds_by_name_and_rejects_missing_columns(spark):
     spark.createDataFrame([("R1",)], "refund_id string").write.option("header", True).csv(folder + "/bad.csv")
     with pytest.raises(MissingColumnError):
         read_csv(spark, folder + "/bad.csv", REFUNDS, "refunds")
+
+
+def test_store_failures_writes_one_table_per_test(spark):
+    from shopledger.plans.build import store_failures
+    root = scratch()
+    folders = store_failures({"a": spark.range(2), "b": spark.range(0)}, root)
+    assert sorted(folders) == ["a", "b"]
+    assert read_mart(spark, folders["a"]).count() == 2 and read_mart(spark, folders["b"]).count() == 0
