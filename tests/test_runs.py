@@ -208,3 +208,28 @@ def test_stream_restart_after_new_files_counts_each_row_once(spark, odd):
     final = read_snapshot(spark, f"{out}/fct_revenue_daily")
     assert first > 0
     assert_same(final, con, staging_sql.REVENUE_DAILY_SQL, None, "restart stream")
+
+
+def test_stateful_streams_resume_from_saved_progress(spark, odd):
+    from shopledger.plans import incremental_sql
+    con = duck(odd)
+    staged_parts = scratch()
+    _split_feeds(spark, odd, staged_parts)
+    live, out_arrivals, out_orders = scratch(), scratch(), scratch()
+
+    def expose(parts):
+        for feed in ("shop_orders", "tax_transactions", "fulfillment_costs", "refunds"):
+            for i in parts:
+                spark.read.parquet(f"{staged_parts}/{feed}.parquet/part={i}").coalesce(1) \
+                    .write.parquet(f"{live}/{feed}.parquet/part={i}")
+
+    expose([0])
+    streaming.streaming_hourly_feed_arrivals(spark, FeedSource(live), out_arrivals, max_files_per_trigger=1)
+    streaming.streaming_order_updates(spark, FeedSource(live), out_orders, max_files_per_trigger=1)
+    expose([1, 2])
+    streaming.streaming_hourly_feed_arrivals(spark, FeedSource(live), out_arrivals, max_files_per_trigger=1)
+    streaming.streaming_order_updates(spark, FeedSource(live), out_orders, max_files_per_trigger=1)
+    assert_same(read_snapshot(spark, f"{out_arrivals}/hourly_feed_arrivals"), con,
+                incremental_sql.HOURLY_FEED_ARRIVALS_SQL, None, "arrivals after restart")
+    assert_same(read_snapshot(spark, f"{out_orders}/current_orders"), con,
+                incremental_sql.CURRENT_ORDERS_SQL, None, "order state after restart")
