@@ -126,7 +126,9 @@ def read_mart(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshot(spark, root)
 
 
-CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd"}
+# Header, ISO dates, and values written exactly (Spark's CSV writer trims spaces by default).
+CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, root: str) -> str:

@@ -85,3 +85,21 @@ def test_store_failures_writes_one_table_per_test(spark):
     folders = store_failures({"a": spark.range(2), "b": spark.range(0)}, root)
     assert sorted(folders) == ["a", "b"]
     assert read_mart(spark, folders["a"]).count() == 2 and read_mart(spark, folders["b"]).count() == 0
+
+
+def test_daily_mart_from_csv_feeds_equals_parquet(spark, data_dir):
+    from shopledger.operators import marts, revenue, staging
+    from shopledger.sources.feeds import FeedSource, read_feed
+    src = os.path.join(data_dir, "odd")
+    csv_root = scratch()
+    for feed in ("shop_orders", "tax_transactions", "fulfillment_costs", "refunds"):
+        write_csv(read_feed(spark, src, feed), f"{csv_root}/{feed}.csv")
+
+    def daily(source):
+        staged = staging.stage_all({f: read_feed(spark, source, f) for f in
+                                    ("shop_orders", "tax_transactions", "fulfillment_costs", "refunds")})
+        return marts.revenue_daily(revenue.build_order_revenue(staged))
+
+    cols = marts.DAILY_COLUMNS
+    assert normalize(spark_rows(daily(FeedSource(csv_root, "csv")), cols)) == \
+        normalize(spark_rows(daily(FeedSource(src)), cols))
