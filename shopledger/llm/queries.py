@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import decontamination, encoding, fertility, neighbours, passages, secrets, sharding
+from shopledger.llm import decontamination, encoding, fertility, near_duplicates, neighbours, passages, secrets, sharding
 from shopledger.session import checkpoint_dir
 
 
@@ -89,3 +89,9 @@ def token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links to other texts."""
+    found = near_duplicates.find_near_duplicates(table(spark, source_dir, "documents"))
+    return found.select("doc_id", "class_id", "n_links", "is_representative")
