@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import decontamination, encoding, fertility, near_duplicates, neighbours, passages, secrets, sharding
+from shopledger.llm import decontamination, encoding, fertility, line_dedup, near_duplicates, neighbours, passages, secrets, sharding
 from shopledger.session import checkpoint_dir
 
 
@@ -95,3 +95,8 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's class of near duplicates and its number of links to other texts."""
     found = near_duplicates.find_near_duplicates(table(spark, source_dir, "documents"))
     return found.select("doc_id", "class_id", "n_links", "is_representative")
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the lines that repeat, or nearly repeat, an earlier line."""
+    return line_dedup.remove_repeated_lines(table(spark, source_dir, "documents").select("doc_id", "text"))
