@@ -56,17 +56,30 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans, alike in every process, from one running sum."""
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums of a polynomial over the data; differences give the hash of any span."""
     if len(_powers[0]) <= len(data):
         n = len(data) + 1
         _powers[0] = np.cumprod(np.r_[np.uint64(1), np.full(n, _BASE, np.uint64)])
         _powers[1] = np.cumprod(np.r_[np.uint64(1), np.full(n, pow(_BASE, -1, 2**64), np.uint64)])
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[0][:len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of spans of the data, alike in every process."""
+    sums = running_sums(data)
     return mix((sums[ends] - sums[starts]) * _powers[1][starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hashes of every span of ``width`` items."""
+    sums = running_sums(data)
+    n = max(0, len(data) - width + 1)
+    return mix((sums[width:width + n] - sums[:n]) * _powers[1][:n])
+
+
 def shingle_hashes(words: np.ndarray, text_of: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``width`` consecutive words inside a text, and the texts' numbers."""
     n = len(words) - width + 1

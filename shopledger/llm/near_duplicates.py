@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.llm.arrays import WHITE_SPACE, add_columns, mix, shingle_hashes, span_hashes, spans_of, text_bytes
@@ -167,13 +167,18 @@ def compare(docs: DataFrame, sets: DataFrame, buckets: DataFrame) -> DataFrame:
     return each.groupBy("group", "low", "high").applyInArrow(links_within, "set_hash long, root long, n_links long")
 
 
+def text_hash() -> Column:
+    """Tells apart rows that share an id."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: its class, and how many different texts it is linked to.
 
     ``class_id`` is the smallest ``doc_id`` of the class; ``is_representative`` marks that
     document. ``text_hash`` tells apart rows that share an id.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    docs = docs.select("doc_id", "text", text_hash().alias("text_hash"))
     sketched = add_columns(docs, "set_hash long, tokens array<long>", lambda: sketch, ["doc_id", "text_hash"]).checkpoint()
     sets = sketched.where(F.col("set_hash").isNotNull()).groupBy("set_hash").agg(
         F.min(F.struct("doc_id", "text_hash", "tokens")).alias("first")).select("set_hash", "first.*")

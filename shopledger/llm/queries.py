@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import decontamination, encoding, fertility, line_dedup, near_duplicates, neighbours, passages, secrets, sharding
+from shopledger.llm import (
+    decontamination, encoding, fertility, line_dedup, near_duplicates, neighbours, passages, secrets, sharding,
+    suffixes,
+)
 from shopledger.session import checkpoint_dir
 
 
@@ -100,3 +103,9 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without the lines that repeat, or nearly repeat, an earlier line."""
     return line_dedup.remove_repeated_lines(table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages that earlier documents have."""
+    cut = suffixes.remove_repeated_passages(table(spark, source_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
