@@ -35,6 +35,14 @@ def blocks(batch: pa.RecordBatch, column: str = "text", max_bytes: int = BLOCK_B
         first = last
 
 
+def text_blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """``blocks`` of texts alone, each with the number of its first text."""
+    first = 0
+    for part in blocks(pa.record_batch([texts], ["text"])):
+        yield first, part.column("text")
+        first += len(part)
+
+
 def spans_of(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and text numbers of the runs of bytes for which ``between`` is False."""
     inside = ~between[data]
@@ -115,3 +123,30 @@ def add_columns(docs: DataFrame, added: str, make: Callable[[], Callable[[pa.Arr
                 yield pa.RecordBatch.from_arrays([part.column(n) for n in names] + columns, schema.names)
 
     return rest.select(*dict.fromkeys([*names, "text"])).mapInArrow(run, schema)
+
+
+def pack(docs: DataFrame, key: str) -> DataFrame:
+    """Rows packed by batch and ``key`` into compressed Arrow streams, for a smaller shuffle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            keys = batch.column(key).to_numpy()
+            order = np.argsort(keys, kind="stable")
+            edges = np.r_[np.flatnonzero(np.diff(keys[order], prepend=-1)), len(keys)]
+            packed = []
+            for a, b in zip(edges[:-1], edges[1:]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
+                    out.write_batch(batch.take(pa.array(order[a:b])))
+                packed.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(keys[order[edges[:-1]]], pa.int32()), pa.array(packed, pa.binary())],
+                                             [key, "packed"])
+
+    return docs.mapInArrow(run, f"{key} int, packed binary")
+
+
+def unpack(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The packed rows, in pieces of a bounded number of text bytes."""
+    for packed in table["packed"]:
+        for batch in pa.ipc.open_stream(packed.as_buffer()):
+            yield from blocks(batch)

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopledger.llm.arrays import blocks, span_hashes
+from shopledger.llm.arrays import pack, span_hashes, unpack
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-CHUNK_BYTES = 32_000_000
+CHUNK_BYTES = 20_000_000
 OTHER, LETTER, NUMBER, WHITE, SPACE = range(5)
 
 
@@ -109,13 +109,12 @@ def ordered(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
 def chunk_words(table: pa.Table, n_buckets: int) -> pa.Table:
     """A chunk's distinct words, one row per bucket with words."""
     words: dict[int, str] = {}
-    for batch in table.to_batches():
-        for part in blocks(batch):
-            whole, bounds, hashes, _ = split_words(part.column("text"))
-            distinct, first = np.unique(hashes, return_index=True)
-            for h, a, b in zip(distinct.tolist(), bounds[first].tolist(), bounds[first + 1].tolist()):
-                if h not in words:
-                    words[h] = whole[a:b]
+    for part in unpack(table):
+        whole, bounds, hashes, _ = split_words(part.column("text"))
+        distinct, first = np.unique(hashes, return_index=True)
+        for h, a, b in zip(distinct.tolist(), bounds[first].tolist(), bounds[first + 1].tolist()):
+            if h not in words:
+                words[h] = whole[a:b]
     keys = ordered(np.fromiter(words, np.uint64, len(words)), n_buckets)
     edges = np.flatnonzero(np.diff(keys % np.uint64(n_buckets), prepend=np.uint64(n_buckets)))
     found = [[words[h] for h in part.tolist()] for part in np.split(keys, edges[1:])] if len(keys) else []
@@ -126,6 +125,17 @@ def chunk_words(table: pa.Table, n_buckets: int) -> pa.Table:
         "lengths": pa.array([[len(w) for w in f] for f in found], pa.list_(pa.int32()))})
 
 
+def small_bytes(values: np.ndarray) -> bytes:
+    """Whole numbers in the fewest bytes each; the first byte says how many."""
+    kind = np.min_scalar_type(int(values.max(initial=0)))
+    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+
+
+def from_small_bytes(packed: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *(
+        np.frombuffer(p, f"u{p[0]}", offset=1).astype(np.int64) for p in packed)])
+
+
 def bucket_ids(table: pa.Table, path: str | None) -> pa.Table:
     """The ids of a bucket's words, each distinct word encoded once, for every chunk."""
     encode = encoder(ranks_path(path)).encode_ordinary
@@ -139,26 +149,25 @@ def bucket_ids(table: pa.Table, path: str | None) -> pa.Table:
             if word not in known:
                 known[word] = encode(word)
             own.append(known[word])
-        ids.append(np.fromiter((i for w in own for i in w), np.int32))
-        counts.append(np.array([len(w) for w in own], np.int32))
+        ids.append(small_bytes(np.fromiter((i for w in own for i in w), np.int64)))
+        counts.append(small_bytes(np.array([len(w) for w in own], np.int64)))
     return pa.table({"_chunk": table["_chunk"], "bucket": table["bucket"],
-                     "ids": pa.array(ids, pa.list_(pa.int32())), "counts": pa.array(counts, pa.list_(pa.int32()))})
+                     "ids": pa.array(ids, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
 
 def put_together(docs: pa.Table, encoded: pa.Table, n_buckets: int, names: list[str]) -> pa.Table:
     """A chunk's documents with their token ids."""
     encoded = encoded.sort_by("bucket")
-    ids = encoded["ids"].combine_chunks().flatten().to_numpy()
-    counts = encoded["counts"].combine_chunks().flatten().to_numpy()
+    ids, counts = (from_small_bytes(encoded[c].to_pylist()) for c in ("ids", "counts"))
     at = np.cumsum(counts) - counts
-    parts = [p for batch in docs.to_batches() for p in blocks(batch)]
+    parts = list(unpack(docs))
     split = [split_words(p.column("text"))[2:] for p in parts]
     keys = ordered(np.unique(np.concatenate([h for h, _ in split])), n_buckets)
     by_hash = np.argsort(keys)
     columns = []
     for hashes, first_word in split:
         word = by_hash[np.searchsorted(keys, hashes, sorter=by_hash)]
-        n = counts[word].astype(np.int64)
+        n = counts[word]
         ends = np.r_[0, np.cumsum(n)]
         tokens = ids[np.repeat(at[word] - ends[:-1], n) + np.arange(ends[-1])]
         columns.append(pa.ListArray.from_arrays(pa.array(ends[first_word].astype(np.int32)), pa.array(tokens, pa.int32())))
@@ -173,10 +182,11 @@ def encode_documents(docs: DataFrame, path: str | None = None, chunk_bytes: int
     n = total // chunk_bytes + 1
     names = docs.columns
     keyed = docs.withColumn("_chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int"))
+    keyed = pack(keyed, "_chunk")
     words = keyed.groupBy("_chunk").applyInArrow(
         lambda t: chunk_words(t, n), "_chunk int, bucket int, words string, lengths array<int>")
     ids = words.groupBy("bucket").applyInArrow(
-        lambda t: bucket_ids(t, path), "_chunk int, bucket int, ids array<int>, counts array<int>")
+        lambda t: bucket_ids(t, path), "_chunk int, bucket int, ids binary, counts binary")
     schema = T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
     return keyed.groupBy("_chunk").cogroup(ids.groupBy("_chunk")).applyInArrow(
         lambda left, right: put_together(left, right, n, names), schema)

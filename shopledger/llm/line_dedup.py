@@ -5,7 +5,7 @@ number) has a Jaccard similarity of 0.8 or more with it, whether that line stays
 
 Words are ordered by rarity. Two similar lines share one of their rarest words, so only
 these prefixes are joined. Pairs must also pass the length filter, the positional filter
-and a comparison of 128-bit parities, none of which can lose a similar pair. What is left
+and a comparison of 256-bit parities, none of which can lose a similar pair. What is left
 is compared exactly, by clusters of lines.
 
 Lines without words stay. NULL texts stay NULL. Documents that share an id count as one
@@ -31,7 +31,8 @@ BUCKET_BYTES = 16_000_000
 PAIRS = 2_000_000
 BLOCK = 1_000
 NEW_LINE = np.arange(256) == 0x0A
-POSTING = {"token": np.uint32, "size": np.uint32, "place": np.uint32, "set": np.uint64, "even": np.uint64, "odd": np.uint64}
+POSTING = {"token": np.uint32, "size": np.uint32, "place": np.uint32, "set": np.uint64,
+           **{f"parity_{i}": np.uint64 for i in range(4)}}
 
 
 def count_cells(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
@@ -77,12 +78,13 @@ class Lines:
         word_starts, word_ends, _ = spans_of(data, offsets, WHITE_SPACE)
         words = span_hashes(data, word_starts, word_ends)
         line = np.searchsorted(starts, word_starts, "right") - 1
-        rarity = counts[words % np.uint64(CELLS)] if counts is not None else np.zeros(len(words), np.uint32)
-        order = np.lexsort((words, rarity, line))
-        words, line, rarity = words[order], line[order], rarity[order]
-        new = np.ones(len(words), bool)
-        new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-        self.words, line, self.rarity = words[new], line[new], rarity[new]
+        once = np.sort(np.unique(mix(words + line.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)[1])
+        words, line = words[once], line[once]
+        if counts is not None:
+            rarity = counts[words % np.uint64(CELLS)]
+            order = np.lexsort((words, (line.astype(np.uint64) << np.uint64(32)) | rarity))
+            words, line, self.rarity = words[order], line[order], rarity[order]
+        self.words = words
         used, self.first = np.unique(line, return_index=True)
         self.size = np.diff(np.r_[self.first, len(line)])
         self.doc = doc[used]
@@ -107,8 +109,8 @@ def prefix_postings(lines: Lines, n_buckets: int) -> dict[int, bytes]:
     """Each line's rarest words, enough to meet every similar line, by bucket of the word."""
     once = np.sort(np.unique(lines.set, return_index=True)[1])
     line = np.repeat(np.arange(len(lines)), lines.size)
-    bits = np.bincount(line * 128 + (lines.words >> np.uint64(40)).astype(np.int64) % 128, minlength=len(lines) * 128)
-    parity = np.packbits((bits & 1).astype(np.uint8).reshape(-1, 128), axis=1).view(np.uint64)
+    bits = np.bincount(line * 256 + (lines.words >> np.uint64(56)).astype(np.int64), minlength=len(lines) * 256)
+    parity = np.packbits((bits & 1).astype(np.uint8).reshape(-1, 256), axis=1).view(np.uint64)
     prefix = lines.size - np.ceil(THRESHOLD * lines.size - 1e-9).astype(np.int64) + 1
     place = np.arange(len(line)) - lines.first[line]
     chosen = np.zeros(len(lines), bool)
@@ -119,7 +121,7 @@ def prefix_postings(lines: Lines, n_buckets: int) -> dict[int, bytes]:
     keep, bucket = keep[order], bucket[order]
     of = line[keep]
     fields = {"token": lines.words[keep] >> np.uint64(32), "size": lines.size[of], "place": place[keep],
-              "set": lines.set[of], "even": parity[of, 0], "odd": parity[of, 1]}
+              "set": lines.set[of], **{f"parity_{i}": parity[of, i] for i in range(4)}}
     edges = np.flatnonzero(np.diff(bucket, prepend=np.uint64(n_buckets)))
     return {int(bucket[a]): b"".join(fields[f][a:b].astype(t).tobytes() for f, t in POSTING.items())
             for a, b in zip(edges, np.r_[edges[1:], len(bucket)])}
@@ -156,7 +158,7 @@ def join_prefixes(table: pa.Table) -> pa.Table:
         both = (size[a] + size[b]).astype(np.int64)
         overlap = np.ceil(THRESHOLD / (1 + THRESHOLD) * both - 1e-9).astype(np.int64)
         left = np.minimum(size[a] - p["place"][a], size[b] - p["place"][b]).astype(np.int64)
-        differ = sum(np.bitwise_count(p[f][a] ^ p[f][b]).astype(np.int64) for f in ("even", "odd"))
+        differ = sum(np.bitwise_count(p[f][a] ^ p[f][b]).astype(np.int64) for f in POSTING if f.startswith("parity"))
         near = (left >= overlap) & (differ <= both - 2 * overlap)
         a, b = a[near], b[near]
         while (open_ := root[a] != root[b]).any():

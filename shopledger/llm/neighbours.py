@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.arrays import add_columns, mix, shingle_hashes, span_hashes, spans_of, text_bytes
+from shopledger.llm.arrays import add_columns, mix, shingle_hashes, span_hashes, spans_of, text_blocks, text_bytes
 
 MAX_EXAMPLES = 3_000  # of each label
 TERMS = 128
@@ -32,20 +32,23 @@ LOWER = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np
 
 def term_counts(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts, term hashes (or places in the sorted ``terms``) and counts, without zeros."""
-    data, offsets = text_bytes(texts)
-    data = LOWER[data]
-    starts, ends, doc = spans_of(data, offsets, NOT_IN_WORDS)
-    words = span_hashes(data, starts, ends)
-    if terms is not None:
-        place = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
-        known = terms[place] == words
-        keys, counts = np.unique(doc[known] * len(terms) + place[known], return_counts=True)
-        return keys // len(terms), keys % len(terms), counts
-    order = np.lexsort((words, doc))
-    doc, words = doc[order], words[order]
-    new = np.r_[True, (doc[1:] != doc[:-1]) | (words[1:] != words[:-1])][:len(doc)]
-    at = np.flatnonzero(new)
-    return doc[at], words[at], np.diff(np.r_[at, len(doc)])
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64 if terms is None else np.int64), np.zeros(0, np.int64))]
+    for first_text, part in text_blocks(texts):
+        data, offsets = text_bytes(part)
+        data = LOWER[data]
+        starts, ends, doc = spans_of(data, offsets, NOT_IN_WORDS)
+        words = span_hashes(data, starts, ends)
+        if terms is not None:
+            place = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
+            known = terms[place] == words
+            doc, words = doc[known], place[known]
+        order = np.lexsort((words, doc))
+        doc, words = doc[order], words[order]
+        new = np.ones(len(doc), bool)
+        new[1:] = (doc[1:] != doc[:-1]) | (words[1:] != words[:-1])
+        at = np.flatnonzero(new)
+        found.append((doc[at] + first_text, words[at], np.diff(np.r_[at, len(doc)])))
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def without_copies(texts: pa.Array) -> np.ndarray:
@@ -53,16 +56,22 @@ def without_copies(texts: pa.Array) -> np.ndarray:
 
     Words that only the copies of one text share would pass for signs of its label.
     """
-    data, offsets = text_bytes(texts)
-    starts, ends, doc = spans_of(data, offsets, NOT_IN_WORDS)
-    shingles, of = shingle_hashes(span_hashes(data, starts, ends), doc)
+    smallest = []
+    for first_text, part in text_blocks(texts):
+        data, offsets = text_bytes(part)
+        starts, ends, doc = spans_of(data, offsets, NOT_IN_WORDS)
+        shingles, of = shingle_hashes(span_hashes(data, starts, ends), doc)
+        has, at = np.unique(of, return_index=True)
+        if len(has):
+            smallest.append(np.stack([(has + first_text).astype(np.uint64), *(
+                np.minimum.reduceat(mix(shingles ^ np.uint64(salt)), at) for salt in range(1, 5))]))
     first = np.ones(len(texts), bool)
-    has, at = np.unique(of, return_index=True)
-    for salt in range(1, 5):
-        smallest = np.minimum.reduceat(mix(shingles ^ np.uint64(salt)), at) if len(at) else shingles
-        seen = np.zeros(len(has), bool)
-        seen[np.unique(smallest, return_index=True)[1]] = True
-        first[has] &= seen
+    if smallest:
+        has, *hashes = np.concatenate(smallest, 1)
+        for values in hashes:
+            seen = np.zeros(len(has), bool)
+            seen[np.unique(values, return_index=True)[1]] = True
+            first[has.astype(np.int64)] &= seen
     return first
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.arrays import WHITE_SPACE, add_columns, span_hashes, spans_of, text_bytes
+from shopledger.llm.arrays import WHITE_SPACE, add_columns, span_hashes, spans_of, text_blocks, text_bytes
 
 PASSAGE_WORDS = 64
 MAX_TRAINING_DOCS = 4_000
@@ -109,7 +109,9 @@ def gradients(w: dict, x: np.ndarray, first: np.ndarray, y: np.ndarray, s: dict)
 
 def fit(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, seed: int = 7) -> Model:
     """A model learned from document labels with Adam, over all bags in each step."""
-    x, first = encode(texts)
+    encoded = [encode(part) for _, part in text_blocks(texts)]
+    x = np.concatenate([measures for measures, _ in encoded])
+    first = np.r_[0, np.cumsum(np.concatenate([np.diff(f) for _, f in encoded]))]
     random = np.random.default_rng(seed)
     n = x.shape[1]
     shapes = {"encoder": (n, HIDDEN), "encoder_bias": (HIDDEN,), "gate": (HIDDEN, HIDDEN), "view": (HIDDEN, HIDDEN),

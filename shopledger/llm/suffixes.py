@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopledger.llm.arrays import blocks, rolling_hashes, span_hashes, text_bytes
+from shopledger.llm.arrays import pack, rolling_hashes, span_hashes, text_bytes, unpack
 
 LENGTH = 50
 PART = 16
@@ -49,6 +49,13 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return first, last, least[first], doc[first]
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Marks the values that are in ``known``, which is sorted."""
+    if len(known) == 0:
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def by_bucket(keys: np.ndarray, n_buckets: int) -> list[tuple[int, np.ndarray]]:
     """Places of the keys of each bucket."""
     bucket = keys % np.uint64(n_buckets)
@@ -60,14 +67,13 @@ def by_bucket(keys: np.ndarray, n_buckets: int) -> list[tuple[int, np.ndarray]]:
 def chunk_anchors(table: pa.Table, n_buckets: int) -> pa.Table:
     """A chunk's anchors; one that several of its documents have is listed twice."""
     found = [np.zeros(0, np.uint64)]
-    for batch in table.to_batches():
-        for part in blocks(batch):
-            _, _, anchor, doc = anchored_runs(*text_bytes(part.column("text")))
-            order = np.lexsort((anchor, doc))
-            anchor, doc = anchor[order], doc[order]
-            new = np.ones(len(order), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
-            found.append(anchor[new])
+    for part in unpack(table):
+        _, _, anchor, doc = anchored_runs(*text_bytes(part.column("text")))
+        order = np.lexsort((anchor, doc))
+        anchor, doc = anchor[order], doc[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
+        found.append(anchor[new])
     anchors, counts = np.unique(np.concatenate(found), return_counts=True)
     anchors = np.repeat(anchors, np.minimum(counts, 2))
     rows = by_bucket(anchors, n_buckets)
@@ -81,10 +87,20 @@ def shared_anchors(table: pa.Table) -> pa.Table:
     lists = [np.frombuffer(a, np.uint64) for a in table["anchors"].to_pylist()]
     anchors, counts = np.unique(np.concatenate(lists), return_counts=True)
     shared = anchors[counts > 1]
-    kept = [np.unique(a[np.isin(a, shared)]).tobytes() for a in lists]
+    kept = [np.unique(a[among(a, shared)]).tobytes() for a in lists]
     return pa.table({"_chunk": table["_chunk"], "anchors": pa.array(kept, pa.binary())})
 
 
+def equals_smaller(content: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Marks regions whose content a document with a smaller id has too."""
+    order = np.lexsort((ids, content))
+    new = np.ones(len(order), bool)
+    new[1:] = content[order][1:] != content[order][:-1]
+    smallest = np.empty(len(order), np.int64)
+    smallest[order] = ids[order][new][np.cumsum(new) - 1]
+    return ids > smallest
+
+
 def repeated_regions(docs: pa.Table, shared: pa.Table, n_buckets: int) -> pa.Table:
     """The text around shared anchors, by bucket of the anchor.
 
@@ -95,24 +111,18 @@ def repeated_regions(docs: pa.Table, shared: pa.Table, n_buckets: int) -> pa.Tab
         np.frombuffer(a, np.uint64) for a in shared["anchors"].to_pylist())]))
     parts: list[tuple] = []
     texts = []
-    for batch in docs.to_batches():
-        for part in blocks(batch):
-            data, offsets = text_bytes(part.column("text"))
-            first, last, anchor, doc = anchored_runs(data, offsets)
-            keep = np.isin(anchor, anchors)
-            first, last, anchor, doc = first[keep], last[keep] + LENGTH, anchor[keep], doc[keep]
-            ids = part.column("doc_id").cast(pa.int64()).fill_null(-2**63).to_numpy()
-            rows = part.column("_row").to_numpy()
-            parts.append((anchor, span_hashes(data, first, last), ids[doc], rows[doc], first - offsets[doc],
-                          last - first, first, np.full(len(first), len(texts))))
-            texts.append(data)
+    for part in unpack(docs):
+        data, offsets = text_bytes(part.column("text"))
+        first, last, anchor, doc = anchored_runs(data, offsets)
+        keep = among(anchor, anchors)
+        first, last, anchor, doc = first[keep], last[keep] + LENGTH, anchor[keep], doc[keep]
+        ids = part.column("doc_id").cast(pa.int64()).fill_null(-2**63).to_numpy()
+        rows = part.column("_row").to_numpy()
+        parts.append((anchor, span_hashes(data, first, last), ids[doc], rows[doc], first - offsets[doc],
+                      last - first, first, np.full(len(first), len(texts))))
+        texts.append(data)
     anchor, content, ids, rows, start, size, at, text = (np.concatenate(c) for c in zip(*parts))
-    order = np.lexsort((ids, content))
-    new = np.ones(len(order), bool)
-    new[1:] = content[order][1:] != content[order][:-1]
-    smallest = np.empty(len(order), np.int64)
-    smallest[order] = ids[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else 0
-    known = ids > smallest
+    known = equals_smaller(content, ids)
     out = {name: [] for name in ("_chunk", "bucket", "row", "doc", "start", "size", "bytes")}
     chunk = docs["_chunk"][0].as_py()
 
@@ -136,13 +146,14 @@ def repeated_regions(docs: pa.Table, shared: pa.Table, n_buckets: int) -> pa.Tab
 def deep_shallow_sort(data: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Orders suffixes by their first LENGTH bytes; returns the order and, along it, group
     numbers that are equal for equal strings."""
-    padded = np.r_[data, np.zeros(LENGTH + 8, np.uint8)].astype(np.uint64)
-    eight = np.zeros(len(data) + LENGTH, np.uint64)  # the next eight bytes as one character
-    for i in range(8):
-        eight = (eight << np.uint64(8)) | padded[i:i + len(eight)]
+    views = np.lib.stride_tricks.sliding_window_view(np.r_[data, np.zeros(LENGTH + 8, np.uint8)], 8)
+
+    def character(at: np.ndarray) -> np.ndarray:
+        """The eight bytes from each place on, as one large character."""
+        return views[at].view(">u8").ravel().astype(np.uint64)
 
     # Multikey sort: by the first character, then by the next where that ties.
-    characters = [eight[suffixes + depth] for depth in range(0, SHALLOW, 8)]
+    characters = [character(suffixes + depth) for depth in range(0, SHALLOW, 8)]
     order = np.lexsort(characters[::-1])
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([c[order][1:] != c[order][:-1] for c in characters])
@@ -158,7 +169,7 @@ def deep_shallow_sort(data: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarra
         common = np.full(len(open_), LENGTH)
         same = np.arange(len(open_))
         for depth in range(SHALLOW, LENGTH, 8):
-            differ = eight[own[same] + depth] ^ eight[head[same] + depth]
+            differ = character(own[same] + depth) ^ character(head[same] + depth)
             ends = differ != 0
             equal_bytes = sum((differ[ends] < np.uint64(256**i)).astype(np.int64) for i in range(1, 8))
             common[same[ends]] = depth + equal_bytes
@@ -187,10 +198,14 @@ def covered_spans(table: pa.Table) -> pa.Table:
     rows, ids, start, size = (lists[c].flatten().to_numpy() for c in lists)
     texts = table["bytes"].to_pylist()
     has_text = np.array([len(t) > 0 for t in texts])[owner] if len(owner) else np.zeros(0, bool)
-    known = np.flatnonzero(~has_text)
-    sent = np.flatnonzero(has_text)
     data = np.frombuffer(b"".join(texts), np.uint8)
-    at = np.cumsum(size[sent]) - size[sent]
+    at = np.cumsum(np.where(has_text, size, 0)) - size
+    # Regions that equal a smaller document's are repeats as a whole and needn't be sorted.
+    whole = np.flatnonzero(has_text)
+    later = equals_smaller(span_hashes(data, at[whole], at[whole] + size[whole]), ids[whole])
+    known = np.r_[np.flatnonzero(~has_text), whole[later]]
+    sent = whole[~later]
+    at = at[sent]
     n = size[sent].astype(np.int64) - LENGTH + 1
     region = np.repeat(np.arange(len(sent)), n)
     within = np.arange(len(region)) - np.repeat(np.cumsum(n) - n, n)
@@ -216,26 +231,25 @@ def cut(docs: pa.Table, spans: pa.Table, names: list[str]) -> pa.Table:
     spans = spans.sort_by("row")
     row, begin, end = (spans[c].to_numpy() for c in ("row", "begin", "end"))
     parts, added = [], []
-    for batch in docs.to_batches():
-        for part in blocks(batch):
-            data, offsets = text_bytes(part.column("text"))
-            own = part.column("_row").to_numpy()
-            low, high = np.searchsorted(row, own), np.searchsorted(row, own, "right")
-            n = high - low
-            which = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            base = np.repeat(offsets[:-1], n)
-            change = np.bincount(base + begin[which], minlength=len(data) + 1).astype(np.int64) \
-                - np.bincount(base + end[which], minlength=len(data) + 1)
-            gone = np.cumsum(change)[:-1] > 0
-            opens = gone & ~np.r_[False, gone[:-1]]
-            edges = offsets[:-1][np.diff(offsets) > 0]
-            opens[edges] = gone[edges]
-            removed, runs = (np.r_[0, np.cumsum(m)] for m in (gone, opens))
-            n_removed = removed[offsets[1:]] - removed[offsets[:-1]]
-            ends = np.r_[0, np.cumsum(np.diff(offsets) - n_removed)].astype(np.int32)
-            kept = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(data[~gone].tobytes())])
-            parts.append(part.select(names))
-            added.append([kept, np.diff(offsets), n_removed, runs[offsets[1:]] - runs[offsets[:-1]]])
+    for part in unpack(docs):
+        data, offsets = text_bytes(part.column("text"))
+        own = part.column("_row").to_numpy()
+        low, high = np.searchsorted(row, own), np.searchsorted(row, own, "right")
+        n = high - low
+        which = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        base = np.repeat(offsets[:-1], n)
+        change = np.bincount(base + begin[which], minlength=len(data) + 1).astype(np.int64) \
+            - np.bincount(base + end[which], minlength=len(data) + 1)
+        gone = np.cumsum(change)[:-1] > 0
+        opens = gone & ~np.r_[False, gone[:-1]]
+        edges = offsets[:-1][np.diff(offsets) > 0]
+        opens[edges] = gone[edges]
+        removed, runs = (np.r_[0, np.cumsum(m)] for m in (gone, opens))
+        n_removed = removed[offsets[1:]] - removed[offsets[:-1]]
+        ends = np.r_[0, np.cumsum(np.diff(offsets) - n_removed)].astype(np.int32)
+        kept = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(data[~gone].tobytes())])
+        parts.append(part.select(names))
+        added.append([kept, np.diff(offsets), n_removed, runs[offsets[1:]] - runs[offsets[:-1]]])
     table = pa.Table.from_batches(parts)
     for i, name in enumerate(("kept", "n_bytes", "n_removed", "n_spans")):
         table = table.append_column(name, pa.chunked_array([pa.array(a[i]) for a in added]))
@@ -247,13 +261,15 @@ def remove_repeated_passages(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) ->
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "_row", "_chunk")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = total // chunk_bytes + 1
+    n_buckets = 4 * n
     names = docs.columns
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text")).withColumn("_chunk", F.pmod("_row", F.lit(n)).cast("int"))
+    keyed = pack(docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+                 .withColumn("_chunk", F.pmod("_row", F.lit(n)).cast("int")), "_chunk")
     anchors = keyed.groupBy("_chunk").applyInArrow(
-        lambda t: chunk_anchors(t, n), "_chunk int, bucket int, anchors binary")
+        lambda t: chunk_anchors(t, n_buckets), "_chunk int, bucket int, anchors binary")
     shared = anchors.groupBy("bucket").applyInArrow(shared_anchors, "_chunk int, anchors binary")
     regions = keyed.groupBy("_chunk").cogroup(shared.groupBy("_chunk")).applyInArrow(
-        lambda left, right: repeated_regions(left, right, n), f"_chunk int, bucket int, {REGIONS}")
+        lambda left, right: repeated_regions(left, right, n_buckets), f"_chunk int, bucket int, {REGIONS}")
     spans = regions.groupBy("bucket").applyInArrow(covered_spans, "_chunk int, row long, begin int, end int")
     added = T._parse_datatype_string("kept binary, n_bytes long, n_removed long, n_spans long")
     return keyed.groupBy("_chunk").cogroup(spans.groupBy("_chunk")).applyInArrow(
