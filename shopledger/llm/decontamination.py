@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 13
 MIN_SHARE_PERCENT = 5
+MAX_BROADCAST_WINDOWS = 100_000  # some 20 MB; beyond that, words are shuffled to the windows
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -40,8 +41,8 @@ def item_windows(benchmark: DataFrame, n_words: int = WINDOW_WORDS) -> DataFrame
 def add_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """Adds each window's word that is rarest in the corpus, and the word's place in it."""
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).join(vocabulary, "word") \
-        .groupBy("word").count()
+    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count() \
+        .join(vocabulary, "word")
     rarest = (windows.select("window", F.explode("window").alias("word")).join(counts, "word", "left")
               .groupBy("window").agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "word")).alias("rarest")))
     return windows.join(rarest, "window").select(
@@ -70,13 +71,14 @@ def covered(spans: Column) -> Column:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, n_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` (words inside occurring windows), ``item_ids``
     (whose windows occur) and ``contaminated`` (5 % of the words or more are hit)."""
-    windows = add_rarest_word(item_windows(benchmark, n_words), docs)
-    found = candidates(docs, windows).withColumnRenamed("doc_id", "_id")
+    windows = add_rarest_word(item_windows(benchmark, n_words), docs).checkpoint()
+    small = windows.count() <= MAX_BROADCAST_WINDOWS
+    found = candidates(docs, F.broadcast(windows) if small else windows).withColumnRenamed("doc_id", "_id")
     checked = docs.join(found, F.col("doc_id") == F.col("_id"), "left").withColumn("_words", words(F.col("text")))
     exact = F.filter("found", lambda c: F.slice("_words", c.start + 1, F.size(c.window)) == c.window)
     checked = checked.withColumn("n_words", F.size("_words").cast("long")).withColumn("_hits", exact)
     spans = F.transform("_hits", lambda c: F.struct(c.start.alias("start"), (c.start + F.size(c.window)).alias("end")))
-    ids = F.array_distinct(F.flatten(F.transform("_hits", lambda c: c.item_ids)))
+    ids = F.sort_array(F.array_distinct(F.flatten(F.transform("_hits", lambda c: c.item_ids))))
     n_hit = F.coalesce(covered(spans), F.lit(0)).cast("long")
     return (checked.withColumn("n_hit", n_hit)
             .withColumn("item_ids", F.coalesce(ids, F.array().cast(windows.schema["item_ids"].dataType)))
