@@ -29,6 +29,8 @@ def main(argv=None) -> int:
     parser.add_argument("--run-id", help="resume a stopped run with this id")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command in ("build", "nightly") and not args.source:
+        parser.error(f"{args.command} needs --source")
     spark = get_session("shopledger", master=args.master)
     source = FeedSource(args.source, args.format) if args.source else None
     if args.command == "build":

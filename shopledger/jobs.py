@@ -490,8 +490,7 @@ def derive_feeds_from_orders(spark: SparkSession, source_dir: str, output_dir: s
     for name, df in feeds.items():
         write_csv(df, f"{out}/{name}.csv")
     tax = feeds["tax_transactions"]
-    back = read_csv(spark, f"{out}/tax_transactions.csv")
-    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in tax.schema.fields])
+    return read_csv(spark, f"{out}/tax_transactions.csv", tax.schema, "tax_transactions")
 
 
 def incremental_revenue_daily(spark: SparkSession, source_dir: str, mart_root: str | None = None,

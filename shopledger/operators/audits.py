@@ -1,12 +1,14 @@
 """Audits beyond the declared tests: cross-feed consistency, rule conformance, arrivals.
 
-Every audit is one declarative plan. Joins against the fixed rate tables broadcast them
-only after checking their size (:func:`small_dimension`); joins between feeds shuffle on
+Every audit is one declarative plan. Spark broadcasts the rate tables
+while their files are small; joins between feeds shuffle on
 ``order_id`` after folding each side to at most one row per order where the rule allows.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,31 +16,6 @@ from shopledger.functions.dates import month_start
 from shopledger.functions.money import money, rate, round_money, sum_money
 from shopledger.sources.schemas import FEED_DATE, FEED_ID
 
-# Largest lookup table broadcast to every task; bigger ones are left to a shuffle join.
-BROADCAST_MAX_ROWS = 100_000
-BROADCAST_MAX_BYTES = 8 * 1024 * 1024
-
-
-def small_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                    max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Broadcast a lookup table only when it is provably small, else leave it be.
-
-    A table read straight from files is sized from file metadata (no Spark job); anything
-    else is counted up to ``max_rows + 1`` rows. Beyond either bound the join falls back
-    to a shuffle join chosen by Spark.
-    """
-    from shopledger.sources.tables import _fs
-    files = df.inputFiles()
-    if files and len(files) <= 64:
-        total = 0
-        for f in files:
-            fs, jpath = _fs(df.sparkSession, f)
-            total += fs.getFileStatus(jpath).getLen()
-        return F.broadcast(df) if total <= max_bytes else df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # fulfillment and tax arithmetic ------------------------------------------------------------
 def fulfillment_total_mismatch(stg_fulfillment: DataFrame) -> DataFrame:
     """Rows whose supplied total is not warehouse + shipping + customs."""
@@ -59,7 +36,7 @@ def tax_amount_mismatch(stg_tax: DataFrame, tolerance: str = "0.01") -> DataFram
            .withColumn("difference", money(F.col("tax_amount") - F.col("expected_tax_amount"))))
     return (out.where(F.col("tax_amount").isNotNull() & F.col("taxable_amount").isNotNull()
                       & F.col("tax_rate").isNotNull()
-                      & (F.abs(F.col("difference")) > F.lit(tolerance).cast("decimal(18,2)")))
+                      & (F.abs(F.col("difference")) > F.lit(Decimal(str(tolerance)))))
             .select("tax_transaction_id", "order_id", "tax_type", "taxable_amount", "tax_rate",
                     "tax_amount", "expected_tax_amount", "difference"))
 
@@ -83,8 +60,8 @@ def over_refunded_orders(stg_orders: DataFrame, stg_refunds: DataFrame) -> DataF
 # rate-table conformance --------------------------------------------------------------------
 def currency_country_mismatch(stg_orders: DataFrame, country_rates: DataFrame) -> DataFrame:
     """Orders whose currency is not their country's, or whose country is unknown."""
-    rates = small_dimension(country_rates.select(
-        F.col("destination_country").alias("_country"), F.col("currency").alias("expected_currency")))
+    rates = country_rates.select(
+        F.col("destination_country").alias("_country"), F.col("currency").alias("expected_currency"))
     o = stg_orders.where(F.col("destination_country").isNotNull() & F.col("currency").isNotNull())
     joined = o.join(rates, o["destination_country"] == F.col("_country"), "left")
     return (joined.where(F.col("expected_currency").isNull()
@@ -94,8 +71,8 @@ def currency_country_mismatch(stg_orders: DataFrame, country_rates: DataFrame) -
 
 def channel_fee_audit(stg_orders: DataFrame, fee_rates: DataFrame) -> DataFrame:
     """Orders whose channel fee differs from net sale x the channel's fee rate."""
-    rates = small_dimension(fee_rates.select(F.col("channel").alias("_channel"),
-                                             rate("fee_rate").alias("fee_rate")))
+    rates = fee_rates.select(F.col("channel").alias("_channel"),
+                                             rate("fee_rate").alias("fee_rate"))
     joined = stg_orders.join(rates, stg_orders["channel"] == F.col("_channel"), "inner")
     expected = round_money((F.col("gross_sale_amount") - F.col("discount_amount")) * F.col("fee_rate"))
     out = (joined.withColumn("expected_channel_fee", expected)
@@ -108,8 +85,8 @@ def channel_fee_audit(stg_orders: DataFrame, fee_rates: DataFrame) -> DataFrame:
 
 def vat_rate_audit(stg_tax: DataFrame, country_rates: DataFrame) -> DataFrame:
     """VAT lines whose rate is not the country's VAT rate, or whose country has none."""
-    rates = small_dimension(country_rates.select(F.col("destination_country").alias("_country"),
-                                                 rate("vat_rate").alias("expected_rate")))
+    rates = country_rates.select(F.col("destination_country").alias("_country"),
+                                                 rate("vat_rate").alias("expected_rate"))
     vat = stg_tax.where((F.col("tax_type") == "VAT") & F.col("tax_rate").isNotNull())
     joined = vat.join(rates, vat["destination_country"] == F.col("_country"), "left")
     return (joined.where(F.col("expected_rate").isNull() | (F.col("tax_rate") != F.col("expected_rate")))

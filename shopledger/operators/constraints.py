@@ -3,19 +3,19 @@
 The generic checks (not-null, unique, accepted values, range, relationships, unique
 combination) work on any DataFrame. Their NULL handling follows the usual data-test
 conventions: NULL passes value and range checks, is ignored by uniqueness, and a NULL
-foreign key is not an orphan. Relationship checks are anti-joins with no fan-out, and
-a hot child key is split over several tasks (:mod:`shopledger.operators.skew`).
+foreign key is not an orphan. Relationship checks are anti-joins with no fan-out; both
+sides come straight from a shuffle, so Spark can split a hot child key over several tasks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import money
-from shopledger.operators.skew import HOT_KEY_MIN_ROWS, salted_join
 
 ROW_COUNT = "row_count"
 
@@ -55,16 +55,10 @@ def check_accepted_range(df: DataFrame, col: str, min_value=None, max_value=None
     return df.where(F.col(col).isNotNull() & ~in_range(col, min_value, max_value, inclusive))
 
 
-def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str,
-                        hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """Child rows whose non-NULL ``col`` matches no ``parent.field`` (exact text).
-
-    The anti-join splits child keys with at least ``hot_key_min_rows`` rows (such as a
-    settlement order's tax lines) over several tasks.
-    """
-    keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias(col)).distinct()
-    return salted_join(child.where(F.col(col).isNotNull()), keys, col, "left_anti",
-                       min_rows=hot_key_min_rows)
+def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """Child rows whose non-NULL ``col`` matches no ``parent.field`` (exact text)."""
+    keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias(col))
+    return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
 
 
 def check_unique_combination(df: DataFrame, cols) -> DataFrame:
@@ -85,7 +79,7 @@ def revenue_reconciliation(order_revenue: DataFrame, tolerance: float = 0.02) ->
     out = (order_revenue.where(F.col("order_status") == "completed")
            .withColumn("calculated_net_revenue", calc)
            .withColumn("revenue_difference", money(F.abs(F.col("net_revenue") - F.col("calculated_net_revenue")))))
-    tol = F.lit(str(tolerance)).cast("decimal(18,2)")
+    tol = F.lit(Decimal(str(tolerance)))
     return out.where(F.col("revenue_difference") > tol).select(*RECONCILIATION_COLUMNS)
 
 

@@ -284,59 +284,55 @@ def concentrated_order_tax_share(stg_tax: DataFrame, min_lines: int = 100) -> Da
     """Per tax month: the share of tax lines and tax amount booked to orders carrying at
     least ``min_lines`` lines in the whole feed (such as marketplace settlement orders).
 
-    Lines are counted per order with partial aggregation, and only the per-month totals
-    of the two groups are shuffled, so a dominant order never lands in one task whole.
+    Lines are summed per order and month first, so a dominant order is a few rows by the
+    time its lines in all months are counted.
     """
-    lines = stg_tax.where(F.col("order_id").isNotNull())
-    per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
-    heavy = per_order.where(F.col("_lines") >= min_lines).select("order_id", F.lit(True).alias("_heavy"))
-    tagged = lines.join(heavy, "order_id", "left")
-    is_heavy = F.coalesce(F.col("_heavy"), F.lit(False))
-    out = tagged.groupBy(month_start("transaction_date").alias("tax_month")).agg(
-        F.count(F.lit(1)).alias("tax_lines"),
-        F.count_if(is_heavy).alias("concentrated_lines"),
-        F.count_distinct(F.when(is_heavy, F.col("order_id"))).alias("concentrated_orders"),
-        sum_money("tax_amount").alias("tax_amount"),
-        sum_money(F.when(is_heavy, F.col("tax_amount"))).alias("concentrated_tax_amount"))
+    per_month = (stg_tax.where(F.col("order_id").isNotNull())
+                 .groupBy("order_id", month_start("transaction_date").alias("tax_month"))
+                 .agg(F.count(F.lit(1)).alias("_lines"), sum_money("tax_amount").alias("_tax")))
+    is_heavy = F.sum("_lines").over(Window.partitionBy("order_id")) >= min_lines
+    out = per_month.withColumn("_heavy", is_heavy).groupBy("tax_month").agg(
+        F.sum("_lines").alias("tax_lines"),
+        F.coalesce(F.sum(F.when(F.col("_heavy"), F.col("_lines"))), F.lit(0)).alias("concentrated_lines"),
+        F.count_if("_heavy").alias("concentrated_orders"),
+        sum_money("_tax").alias("tax_amount"),
+        sum_money(F.when(F.col("_heavy"), F.col("_tax"))).alias("concentrated_tax_amount"))
     return (out.withColumn("line_share_pct", count_rows_pct("concentrated_lines", "tax_lines"))
                .withColumn("tax_share_pct", pct("concentrated_tax_amount", "tax_amount")))
 
 
 def refund_exposure_by_country(stg_refunds: DataFrame, stg_orders: DataFrame) -> DataFrame:
-    """Refunds per destination country and refund month, with the share of that
-    country-month's ordered orders that were refunded.
+    """Orders placed per month and destination country, how many of them were refunded at
+    any time since, and the refunded amount.
 
-    Orders are folded to one row per (order, country) before the join, so repeated
-    deliveries never multiply a refund; an order shipped under two country spellings
-    counts under each.
+    Repeated deliveries count as one order, in the month of the earliest; an order shipped
+    under two country spellings counts under each.
     """
-    countries = (stg_orders.where(F.col("destination_country").isNotNull())
-                 .select("order_id", "destination_country").distinct())
-    refunds = (stg_refunds.where(F.col("order_id").isNotNull() & F.col("refund_date").isNotNull())
-               .join(countries, "order_id", "inner")
-               .groupBy(month_start("refund_date").alias("refund_month"), "destination_country")
-               .agg(F.count(F.lit(1)).alias("refund_rows"),
-                    F.count_distinct("order_id").alias("refunded_orders"),
-                    sum_money("refund_amount").alias("refund_amount")))
-    ordered = (stg_orders.where(F.col("destination_country").isNotNull() & F.col("order_date").isNotNull())
-               .groupBy(month_start("order_date").alias("refund_month"), "destination_country")
-               .agg(F.count_distinct("order_id").alias("orders_in_month")))
-    out = refunds.join(ordered, ["refund_month", "destination_country"], "left")
-    return out.withColumn("refunded_share_pct", count_rows_pct("refunded_orders", "orders_in_month"))
+    orders = (stg_orders.where(F.col("destination_country").isNotNull() & F.col("order_date").isNotNull())
+              .groupBy("order_id", "destination_country").agg(F.min("order_date").alias("order_date")))
+    refunds = (stg_refunds.where(F.col("order_id").isNotNull()).groupBy("order_id")
+               .agg(F.count(F.lit(1)).alias("_refunds"), sum_money("refund_amount").alias("_amount")))
+    out = orders.join(refunds, "order_id", "left").groupBy(
+        month_start("order_date").alias("order_month"), "destination_country").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("_refunds").alias("refunded_orders"),
+        F.coalesce(F.sum("_refunds"), F.lit(0)).alias("refund_rows"), sum_money("_amount").alias("refund_amount"))
+    return out.withColumn("refunded_share_pct", count_rows_pct("refunded_orders", "orders"))
 
 
 def channel_fee_by_month(stg_orders: DataFrame, fee_rates: DataFrame) -> DataFrame:
     """Charged platform fees per month and channel against the fees the channel's rate
-    implies on each order's net sale, to size over- and under-charging over time."""
-    from shopledger.operators.audits import small_dimension
+    implies on each order's net sale, to size over- and under-charging over time.
+
+    ``unrated_fees`` were charged under a channel spelling that has no rate."""
     from shopledger.functions.money import rate, round_money
-    rates = small_dimension(fee_rates.select(F.col("channel").alias("_channel"), rate("fee_rate").alias("fee_rate")))
-    j = stg_orders.where(F.col("order_date").isNotNull()).join(rates, F.col("channel") == F.col("_channel"), "inner")
+    rates = fee_rates.select(F.col("channel").alias("_channel"), rate("fee_rate").alias("fee_rate"))
+    j = stg_orders.where(F.col("order_date").isNotNull()).join(rates, F.col("channel") == F.col("_channel"), "left")
     expected = round_money(F.col("net_sale_amount") * F.col("fee_rate"))
     both = F.col("channel_fee").isNotNull() & expected.isNotNull()
     out = j.groupBy(month_start("order_date").alias("order_month"), "channel").agg(
         F.count(F.lit(1)).alias("order_rows"),
         sum_money(F.when(both, F.col("channel_fee"))).alias("charged_fees"),
         sum_money(F.when(both, expected)).alias("expected_fees"),
-        F.count_if(both & (F.col("channel_fee") != expected)).alias("mismatched_rows"))
+        F.count_if(both & (F.col("channel_fee") != expected)).alias("mismatched_rows"),
+        sum_money(F.when(F.col("_channel").isNull(), F.col("channel_fee"))).alias("unrated_fees"))
     return out.withColumn("fee_difference", money(F.col("charged_fees") - F.col("expected_fees")))

@@ -176,29 +176,26 @@ FROM (SELECT CAST(date_trunc('month', t.transaction_date) AS DATE) AS tax_month,
 CONCENTRATED_ORDER_TAX_SHARE_SQL = concentrated_order_tax_share_sql()
 
 REFUND_EXPOSURE_BY_COUNTRY_SQL = with_models(f"""
-SELECT r.*, o.orders_in_month, {count_pct_sql('r.refunded_orders', 'o.orders_in_month')} AS refunded_share_pct
-FROM (SELECT CAST(date_trunc('month', rf.refund_date) AS DATE) AS refund_month, c.destination_country,
-             CAST(count(*) AS BIGINT) AS refund_rows, CAST(count(DISTINCT rf.order_id) AS BIGINT) AS refunded_orders,
-             CAST(SUM(rf.refund_amount) AS {M}) AS refund_amount
-      FROM stg_refunds rf
-      JOIN (SELECT DISTINCT order_id, destination_country FROM stg_orders WHERE destination_country IS NOT NULL) c
-        ON rf.order_id = c.order_id
-      WHERE rf.refund_date IS NOT NULL
-      GROUP BY 1, 2) r
-LEFT JOIN (SELECT CAST(date_trunc('month', order_date) AS DATE) AS refund_month, destination_country,
-                  CAST(count(DISTINCT order_id) AS BIGINT) AS orders_in_month
-           FROM stg_orders WHERE destination_country IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2) o
-  ON r.refund_month = o.refund_month AND r.destination_country = o.destination_country""")
+SELECT *, {count_pct_sql('refunded_orders', 'orders')} AS refunded_share_pct
+FROM (SELECT CAST(date_trunc('month', o.placed) AS DATE) AS order_month, o.destination_country,
+             CAST(count(*) AS BIGINT) AS orders, CAST(count(r.n) AS BIGINT) AS refunded_orders,
+             CAST(coalesce(sum(r.n), 0) AS BIGINT) AS refund_rows, CAST(sum(r.amount) AS {M}) AS refund_amount
+      FROM (SELECT order_id, destination_country, min(order_date) AS placed FROM stg_orders
+            WHERE destination_country IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2) o
+      LEFT JOIN (SELECT order_id, count(*) AS n, sum(refund_amount) AS amount FROM stg_refunds GROUP BY 1) r
+        ON o.order_id = r.order_id
+      GROUP BY 1, 2)""")
 
 CHANNEL_FEE_BY_MONTH_SQL = with_models(f"""
-SELECT order_month, channel, order_rows, charged_fees, expected_fees, mismatched_rows,
+SELECT order_month, channel, order_rows, charged_fees, expected_fees, mismatched_rows, unrated_fees,
        CAST(charged_fees - expected_fees AS {M}) AS fee_difference
 FROM (SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS order_month, o.channel,
              CAST(count(*) AS BIGINT) AS order_rows,
              CAST(SUM(CASE WHEN o.channel_fee IS NOT NULL AND e.fee IS NOT NULL THEN o.channel_fee END) AS {M}) AS charged_fees,
              CAST(SUM(CASE WHEN o.channel_fee IS NOT NULL AND e.fee IS NOT NULL THEN e.fee END) AS {M}) AS expected_fees,
-             CAST(count(*) FILTER (WHERE o.channel_fee IS NOT NULL AND e.fee IS NOT NULL AND o.channel_fee <> e.fee) AS BIGINT) AS mismatched_rows
-      FROM stg_orders o JOIN channel_fee_rates f ON o.channel = f.channel,
+             CAST(count(*) FILTER (WHERE o.channel_fee IS NOT NULL AND e.fee IS NOT NULL AND o.channel_fee <> e.fee) AS BIGINT) AS mismatched_rows,
+             CAST(SUM(CASE WHEN f.channel IS NULL THEN o.channel_fee END) AS {M}) AS unrated_fees
+      FROM stg_orders o LEFT JOIN channel_fee_rates f ON o.channel = f.channel,
            LATERAL (SELECT CAST(round(o.net_sale_amount * CAST(f.fee_rate AS DECIMAL(9,6)), 2) AS {M}) AS fee) e
       WHERE o.order_date IS NOT NULL
       GROUP BY 1, 2)""")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.dates import month_start
 from shopledger.functions.money import MONEY, PCT, RATE4, pct, sum_money
-from shopledger.operators.skew import HOT_KEY_MIN_ROWS, salted_join
 
 DAILY_KEYS = ["order_date", "channel", "destination_country"]
 
@@ -94,19 +93,18 @@ def filing_orders(orders: DataFrame) -> DataFrame:
 
 
 def tax_filing_summary(tax: DataFrame, orders: DataFrame,
-                       report_time: datetime | Column | None = None,
-                       hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+                       report_time: datetime | Column | None = None) -> DataFrame:
     """Monthly tax filing mart of lines whose order files tax.
 
     Month, country, type and currency come from the tax line, channel from the order.
-    Tax lines of a hot order (one with at least ``hot_key_min_rows`` lines, such as a
-    marketplace settlement order) are split over several tasks for the join.
+    Spark splits the lines of a hot order, such as a marketplace settlement order, over
+    several tasks of the join.
     """
     lines = tax.where(F.col("order_id").isNotNull()).select(
         month_start("transaction_date").alias("tax_month"), "destination_country", "tax_type",
         "currency", "order_id", "tax_transaction_id", "transaction_date", "taxable_amount",
         "tax_rate", "tax_amount")
-    joined = salted_join(lines, filing_orders(orders), "order_id", "inner", min_rows=hot_key_min_rows)
+    joined = lines.join(filing_orders(orders), "order_id")
     n = F.col("n_rows")
     rate_n = F.when(F.col("tax_rate").isNotNull(), n)
     grouped = joined.groupBy(*TAX_FILING_KEYS).agg(

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import money, rate, round_money
-from shopledger.operators.audits import small_dimension
 
 HOME_COUNTRY = "US"
 
@@ -35,8 +34,8 @@ def _terms(order_terms: DataFrame, *cols) -> DataFrame:
 
 def assign_currency(stg_orders: DataFrame, country_rates: DataFrame) -> DataFrame:
     """Each order's currency by its destination country, beside the feed's own."""
-    rates = small_dimension(country_rates.select(F.col("destination_country").alias("_country"),
-                                                 F.col("currency").alias("assigned_currency")))
+    rates = country_rates.select(F.col("destination_country").alias("_country"),
+                                                 F.col("currency").alias("assigned_currency"))
     j = stg_orders.join(rates, stg_orders["destination_country"] == F.col("_country"), "left")
     return j.select("order_id", "destination_country", F.col("currency").alias("feed_currency"),
                     "assigned_currency")
@@ -44,8 +43,8 @@ def assign_currency(stg_orders: DataFrame, country_rates: DataFrame) -> DataFram
 
 def price_orders(stg_orders: DataFrame, order_terms: DataFrame, fee_rates: DataFrame) -> DataFrame:
     """Discount, net sale and channel fee recomputed from the order's rates."""
-    fees = small_dimension(fee_rates.select(F.col("channel").alias("_channel"),
-                                            rate("fee_rate").alias("fee_rate")))
+    fees = fee_rates.select(F.col("channel").alias("_channel"),
+                                            rate("fee_rate").alias("fee_rate"))
     j = (stg_orders.select("order_id", "channel", "gross_sale_amount")
          .join(_terms(order_terms, rate("discount_rate").alias("discount_rate")), "order_id", "left")
          .join(fees, F.col("channel") == F.col("_channel"), "left"))
@@ -73,8 +72,8 @@ def _tax_line(prefix: str, tax_type: str, rate_col: str) -> list:
 
 def assess_vat(stg_orders: DataFrame, country_rates: DataFrame) -> DataFrame:
     """One VAT line per non-cancelled order at its country's rate; shipping is not taxed."""
-    rates = small_dimension(country_rates.select(F.col("destination_country").alias("_country"),
-                                                 rate("vat_rate").alias("vat_rate")))
+    rates = country_rates.select(F.col("destination_country").alias("_country"),
+                                                 rate("vat_rate").alias("vat_rate"))
     o = stg_orders.where(_not_cancelled())
     j = o.join(rates, o["destination_country"] == F.col("_country"), "left")
     return j.select(*_tax_line("TAX-", "VAT", "vat_rate"))

@@ -88,7 +88,7 @@ def start_run(spark: SparkSession, warehouse: str, run_id: str | None = None) ->
         text = read_text(spark, existing + "/run.json")
         started = datetime.fromisoformat(json.loads(text)["started_at"])
     else:
-        started = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+        started = datetime.now(timezone.utc).replace(microsecond=0)
         write_text_atomically(spark, root, json.dumps({"run_id": run_id,
                                                        "started_at": started.isoformat()}), "run.json")
     return RunRecord(run_id, started)

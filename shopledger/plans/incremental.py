@@ -264,7 +264,7 @@ def rebuild_months(spark: SparkSession, raw: dict, mart_root: str, months: DataF
     current = (read_snapshot(spark, mart_root).withColumn("tax_month", F.col("tax_month").cast("date"))
                .select(*marts.TAX_FILING_COLUMNS))
     kept = current.join(m, current["tax_month"].eqNullSafe(F.col("_m")), "left_anti")
-    fresh = tax_filing_from_raw(raw, None, report_time or datetime.now(timezone.utc).replace(tzinfo=None))
+    fresh = tax_filing_from_raw(raw, None, report_time or datetime.now(timezone.utc))
     fresh = fresh.join(m, fresh["tax_month"].eqNullSafe(F.col("_m")), "left_semi")
     write_snapshot(kept.unionByName(fresh.select(*marts.TAX_FILING_COLUMNS)), mart_root,
                    partition_by="tax_month")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from shopledger.sources.schemas import FEEDS
+from shopledger.sources.schemas import FEEDS, OPTIONAL_COLUMNS
+from shopledger.sources.tables import CSV_OPTIONS, resolve_snapshot
 
 
 class MissingColumnError(ValueError):
@@ -22,13 +23,19 @@ class MissingColumnError(ValueError):
 
 
 def bind_schema(df: DataFrame, schema: StructType, name: str = "feed") -> DataFrame:
-    """Select the declared columns by name and cast them to the declared types."""
+    """Select the declared columns by name and cast them to the declared types.
+
+    Columns that no model uses (OPTIONAL_COLUMNS) are NULL where a feed lacks them.
+    """
     present = set(df.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
+    missing = [f.name for f in schema.fields if f.name not in present | OPTIONAL_COLUMNS]
     if missing:
         raise MissingColumnError(f"{name}: missing column(s) {', '.join(missing)}")
     cols = []
     for field in schema.fields:
+        if field.name not in present:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
         col = F.col(field.name)
         if df.schema[field.name].dataType != field.dataType:
             col = col.cast(field.dataType)
@@ -36,32 +43,10 @@ def bind_schema(df: DataFrame, schema: StructType, name: str = "feed") -> DataFr
     return df.select(*cols)
 
 
-_FILE_SCHEMAS: dict = {}
-
-
-def _file_key(spark: SparkSession, path: str):
-    from shopledger.sources.tables import _fs
-    fs, jpath = _fs(spark, path)
-    status = fs.getFileStatus(jpath)
-    return (status.getPath().toString(), status.getModificationTime(), status.getLen())
-
-
-def file_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema stored in a Parquet file or folder, remembered while it is unchanged.
-
-    Spark infers a Parquet schema with a small job that reads a footer; keying the result
-    on path, modification time and size lets repeated reads of an unchanged feed skip it.
-    """
-    key = _file_key(spark, path)
-    if key not in _FILE_SCHEMAS:
-        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
-    return _FILE_SCHEMAS[key]
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None,
                  name: str = "feed") -> DataFrame:
     """Read Parquet (file or folder) and bind it to a declared schema when one is given."""
-    df = spark.read.schema(file_schema(spark, path)).parquet(path)
+    df = spark.read.parquet(path)
     return bind_schema(df, schema, name) if schema is not None else df
 
 
@@ -73,12 +58,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     columns come in another order still binds correctly and a bad date raises. Without
     one, types are inferred.
     """
-    from shopledger.sources.tables import resolve_snapshot
-
     path = resolve_snapshot(spark, path) or path
     if schema is None:
-        return spark.read.option("header", True).option("inferSchema", True).csv(path)
-    raw = spark.read.option("header", True).csv(path)
+        return spark.read.options(**CSV_OPTIONS, inferSchema="true").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).csv(path)
     raw = raw.select(*[F.col(c).cast(StringType()) for c in raw.columns])
     return bind_schema(raw, schema, name)
 
@@ -96,33 +79,8 @@ class FeedSource:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         schema = FEEDS.get(name)
         if self.fmt == "csv":
-            return spread_scan(read_csv(spark, self.path(name), schema, name))
-        return spread_scan(read_parquet(spark, self.path(name), schema, name))
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A feed landed as a few small files is read by a few tasks, and everything before the
-    first shuffle (typing, filters, broadcast joins) would run on those cores only. Such a
-    scan is round-robin repartitioned to the default parallelism. A large feed (at least
-    one split per core, by size) is left untouched, so no extra shuffle is added at scale.
-    Set ``spark.shopledger.spreadSmallScans`` to ``false`` to turn this off.
-    """
-    spark = df.sparkSession
-    if str(spark.conf.get("spark.shopledger.spreadSmallScans", "true")).lower() != "true":
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= cores:
-        return df
-    split_bytes = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
-    from shopledger.sources.tables import _fs
-    total = 0
-    for f in files:
-        fs, jpath = _fs(spark, f)
-        total += fs.getFileStatus(jpath).getLen()
-    return df.repartition(cores) if total < split_bytes * cores else df
+            return read_csv(spark, self.path(name), schema, name)
+        return read_parquet(spark, self.path(name), schema, name)
 
 
 def read_feed(spark: SparkSession, source, name: str) -> DataFrame:

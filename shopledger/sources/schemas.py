@@ -81,3 +81,6 @@ FEED_DATE = {
 }
 
 RAW_FEEDS = tuple(FEED_ID)
+
+# Arrival times and notes are kept where a feed has them; plain exports of the shop do not.
+OPTIONAL_COLUMNS = frozenset({"received_at", "refund_note"})

@@ -126,8 +126,9 @@ def read_mart(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshot(spark, root)
 
 
-# Header, ISO dates, and values written exactly (Spark's CSV writer trims spaces by default).
-CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": "false",
+# Header, ISO dates, and values kept exactly: quotes are doubled inside quoted values, which
+# may span lines, and spaces are not trimmed.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
 

@@ -21,6 +21,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of test tables")
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -59,14 +59,14 @@ def test_quality_report_alerts_match_failures(spark, odd):
 def test_results_do_not_depend_on_partitioning(spark, odd, name):
     cols = None
     results = []
-    for partitions, spread in (("3", "false"), ("11", "true")):
+    for partitions, split in (("3", "128m"), ("11", "256k")):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
-        spark.conf.set("spark.shopledger.spreadSmallScans", spread)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
         try:
             df = getattr(jobs, name)(spark, odd)
             cols = [c for c in df.columns if c not in ("report_generated_at", "loaded_at")]
             results.append(normalize(spark_rows(df, cols)))
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "4")
-            spark.conf.unset("spark.shopledger.spreadSmallScans")
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert results[0] == results[1]

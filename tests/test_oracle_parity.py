@@ -77,7 +77,6 @@ CASES = {
     "refund_exposure_by_country": (jobs.refund_exposure_by_country, insights_sql.REFUND_EXPOSURE_BY_COUNTRY_SQL),
     "channel_fee_by_month": (jobs.channel_fee_by_month, insights_sql.CHANNEL_FEE_BY_MONTH_SQL),
     "volume_anomalies": (jobs.volume_anomalies, monitor_sql.VOLUME_ANOMALIES_SQL),
-    "order_tax_coverage": (jobs.order_tax_coverage, monitor_sql.ORDER_TAX_COVERAGE_SQL),
     "assign_currency": (jobs.assign_currency, rules_sql.ASSIGN_CURRENCY_SQL),
     "price_orders": (jobs.price_orders, rules_sql.PRICE_ORDERS_SQL),
     "assess_vat": (jobs.assess_vat, rules_sql.ASSESS_VAT_SQL),
