@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.llm.arrays import add_columns, mix, shingle_hashes, span_hashes, spans_of, text_blocks, text_bytes
+from shopledger.llm.passages import draw
 
 MAX_EXAMPLES = 3_000  # of each label
 TERMS = 128
@@ -162,8 +163,7 @@ def build_index(docs: DataFrame, labelled: DataFrame, label: str, max_examples:
     """
     rows = labelled.where(F.col(label).isNotNull()).select("doc_id", "text", F.col(label).cast("int").alias("y"))
     counts = Counter({r.y: r.n for r in rows.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()})
-    drawn = [rows.where(F.col("y") == y).orderBy(F.xxhash64("doc_id"), "text").limit(max_examples).toArrow()
-             for y in (0, 1)]
+    drawn = [draw(rows.where(F.col("y") == y), max_examples) for y in (0, 1)]
     sample = pa.concat_tables(drawn)
     if sample.num_rows == 0:
         return None

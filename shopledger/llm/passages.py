@@ -129,13 +129,17 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, seed: int = 7
     return model
 
 
-def train(labelled: DataFrame, label: str, max_docs: int = MAX_TRAINING_DOCS) -> Model | None:
-    """A model from at most ``max_docs`` labelled documents, drawn by a hash of their id.
+def draw(labelled: DataFrame, n: int) -> pa.Table:
+    """At most ``n`` labelled rows, drawn by a hash of their id. Texts are read for these only."""
+    ids = labelled.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(n).distinct()
+    drawn = labelled.join(F.broadcast(ids), "doc_id").limit(n).toArrow()
+    return drawn.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
 
-    None if there are no labelled documents.
-    """
-    sample = (labelled.where(F.col(label).isNotNull()).select("text", F.col(label).cast("double").alias("y"))
-              .orderBy(F.xxhash64(labelled.doc_id), "text", "y").limit(max_docs).toArrow())
+def train(labelled: DataFrame, label: str, max_docs: int = MAX_TRAINING_DOCS) -> Model | None:
+    """A model from at most ``max_docs`` labelled documents; None if there are none."""
+    sample = draw(labelled.where(F.col(label).isNotNull()).select(
+        "doc_id", "text", F.col(label).cast("double").alias("y")), max_docs)
     if sample.num_rows == 0:
         return None
     return fit(sample.column("text").combine_chunks(), sample.column("y").to_numpy())
