@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 2_000_000
+UNPACKED_BYTES = 500_000  # numpy needs some fifty times a block's bytes
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -149,4 +150,4 @@ def unpack(table: pa.Table) -> Iterator[pa.RecordBatch]:
     """The packed rows, in pieces of a bounded number of text bytes."""
     for packed in table["packed"]:
         for batch in pa.ipc.open_stream(packed.as_buffer()):
-            yield from blocks(batch)
+            yield from blocks(batch, max_bytes=UNPACKED_BYTES)

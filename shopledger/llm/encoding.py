@@ -24,7 +24,8 @@ from shopledger.llm.arrays import pack, span_hashes, unpack
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-CHUNK_BYTES = 20_000_000
+CHUNK_BYTES = 12_000_000
+DECODED_ROWS = 1_000  # at a time, to bound memory
 OTHER, LETTER, NUMBER, WHITE, SPACE = range(5)
 
 
@@ -49,9 +50,11 @@ def character_classes() -> np.ndarray:
     """The class of each code point that the pattern tells apart."""
     import regex
     classes = np.zeros(0x110000, np.uint8)
-    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
-    for name, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\p{White_Space}", WHITE)):
-        classes[[ord(c) for c in regex.findall(name, "".join(points))]] = kind
+    points = np.r_[0:0xD800, 0xE000:0x110000].astype(np.uint32)
+    text = points.tobytes().decode("utf-32-le")
+    for name, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\p{White_Space}+", WHITE)):
+        for run in regex.finditer(name, text):
+            classes[points[run.start():run.end()]] = kind
     classes[0x20] = SPACE
     return classes
 
@@ -203,8 +206,9 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
         for token, rank in ranks.items():
             table[rank] = token
         for batch in batches:
-            ids = batch.column("token_ids")
-            texts = [b"".join(table[i.values.to_numpy()].tolist()) if i.is_valid else b"" for i in ids]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], schema.names)
+            for first in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(first, DECODED_ROWS)
+                texts = [b"".join(table[i.values.to_numpy()].tolist()) if i.is_valid else b"" for i in part.column("token_ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], schema.names)
 
     return encoded.mapInArrow(run, schema)
