@@ -65,6 +65,37 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Marks the values that are in ``known``, which is sorted."""
+    if len(known) == 0:
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def first_places(keys: np.ndarray) -> np.ndarray:
+    """Where each distinct key comes first, in ascending order. Fast while few keys repeat."""
+    ordered = np.sort(keys)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    cells = np.zeros(2**20, bool)  # rules out most keys at once
+    cells[repeated >> np.uint64(44)] = True
+    again = np.flatnonzero(cells[keys >> np.uint64(44)])
+    again = again[among(keys[again], repeated)]
+    keep = np.ones(len(keys), bool)
+    keep[again] = False
+    keep[again[np.unique(keys[again], return_index=True)[1]]] = True
+    return np.flatnonzero(keep)
+
+
+def order_by(keys: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """The order of ``keys``, and of ``ties`` where they are equal. Fast while few are."""
+    order = np.argsort(keys)
+    same = keys[order][1:] == keys[order][:-1]
+    tied = np.flatnonzero(np.r_[same, False] | np.r_[False, same]) if len(keys) else order
+    inner = order[tied]
+    order[tied] = inner[np.lexsort((ties[inner], keys[inner]))]
+    return order
+
+
 def running_sums(data: np.ndarray) -> np.ndarray:
     """Sums of a polynomial over the data; differences give the hash of any span."""
     if len(_powers[0]) <= len(data):

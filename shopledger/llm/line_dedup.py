@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.arrays import WHITE_SPACE, blocks, mix, span_hashes, spans_of, text_bytes
+from shopledger.llm.arrays import WHITE_SPACE, blocks, first_places, mix, order_by, span_hashes, spans_of, text_bytes
 from shopledger.llm.components import connected_components
 
 THRESHOLD = 0.8
@@ -31,8 +31,8 @@ BUCKET_BYTES = 16_000_000
 PAIRS = 2_000_000
 BLOCK = 1_000
 NEW_LINE = np.arange(256) == 0x0A
-POSTING = {"token": np.uint32, "size": np.uint32, "place": np.uint32, "set": np.uint64,
-           **{f"parity_{i}": np.uint64 for i in range(4)}}
+NAMES = {"token": np.uint32, "set": np.uint64}
+MARKS = {"size": np.uint32, "place": np.uint32, **{f"parity_{i}": np.uint64 for i in range(4)}}  # mostly zero bytes
 
 
 def count_cells(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
@@ -78,18 +78,19 @@ class Lines:
         word_starts, word_ends, _ = spans_of(data, offsets, WHITE_SPACE)
         words = span_hashes(data, word_starts, word_ends)
         line = np.searchsorted(starts, word_starts, "right") - 1
-        once = np.sort(np.unique(mix(words + line.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)[1])
+        once = first_places(mix(words + line.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
         words, line = words[once], line[once]
         if counts is not None:
             rarity = counts[words % np.uint64(CELLS)]
-            order = np.lexsort((words, (line.astype(np.uint64) << np.uint64(32)) | rarity))
+            order = order_by((line.astype(np.uint64) << np.uint64(32)) | rarity, words)
             words, line, self.rarity = words[order], line[order], rarity[order]
         self.words = words
-        used, self.first = np.unique(line, return_index=True)
+        self.first = np.flatnonzero(np.diff(line, prepend=-1))
+        used = line[self.first]
         self.size = np.diff(np.r_[self.first, len(line)])
         self.doc = doc[used]
-        breaks = np.r_[0, np.cumsum(data == 0x0A)]
-        self.number = breaks[starts[used]] - breaks[offsets[self.doc]]
+        breaks = np.flatnonzero(data == 0x0A)
+        self.number = np.searchsorted(breaks, starts[used]) - np.searchsorted(breaks, offsets[self.doc])
         self.set = np.add.reduceat(mix(self.words + np.uint64(1)), self.first) if len(used) else self.words
 
     def __len__(self) -> int:
@@ -105,9 +106,10 @@ def locate(batches):
                 pa.array(lines.doc)), pa.array(lines.number.astype(np.int32))], ["set_hash", "doc_id", "line"])
 
 
-def prefix_postings(lines: Lines, n_buckets: int) -> dict[int, bytes]:
-    """Each line's rarest words, enough to meet every similar line, by bucket of the word."""
-    once = np.sort(np.unique(lines.set, return_index=True)[1])
+def prefix_postings(lines: Lines, n_buckets: int) -> dict[int, tuple[bytes, bytes]]:
+    """Each line's rarest words, enough to meet every similar line, by bucket of the word:
+    their NAMES, and their MARKS compressed."""
+    once = first_places(lines.set)
     line = np.repeat(np.arange(len(lines)), lines.size)
     bits = np.bincount(line * 256 + (lines.words >> np.uint64(56)).astype(np.int64), minlength=len(lines) * 256)
     parity = np.packbits((bits & 1).astype(np.uint8).reshape(-1, 256), axis=1).view(np.uint64)
@@ -123,15 +125,23 @@ def prefix_postings(lines: Lines, n_buckets: int) -> dict[int, bytes]:
     fields = {"token": lines.words[keep] >> np.uint64(32), "size": lines.size[of], "place": place[keep],
               "set": lines.set[of], **{f"parity_{i}": parity[of, i] for i in range(4)}}
     edges = np.flatnonzero(np.diff(bucket, prepend=np.uint64(n_buckets)))
-    return {int(bucket[a]): b"".join(fields[f][a:b].astype(t).tobytes() for f, t in POSTING.items())
+    def together(kinds: dict, a: int, b: int) -> bytes:
+        return b"".join(fields[f][a:b].astype(t).tobytes() for f, t in kinds.items())
+
+    codec = pa.Codec("zstd", 1)
+    return {int(bucket[a]): (together(NAMES, a, b), codec.compress(together(MARKS, a, b), asbytes=True))
             for a, b in zip(edges, np.r_[edges[1:], len(bucket)])}
 
 
-def read_postings(packed: list[bytes]) -> dict[str, np.ndarray]:
-    width, fields = sum(np.dtype(t).itemsize for t in POSTING.values()), {f: [] for f in POSTING}
+def width(kinds: dict) -> int:
+    return sum(np.dtype(t).itemsize for t in kinds.values())
+
+
+def read_fields(packed: list[bytes], kinds: dict) -> dict[str, np.ndarray]:
+    fields = {f: [] for f in kinds}
     for part in packed:
-        n, at = len(part) // width, 0
-        for f, t in POSTING.items():
+        n, at = len(part) // width(kinds), 0
+        for f, t in kinds.items():
             fields[f].append(np.frombuffer(part, t, n, at))
             at += n * np.dtype(t).itemsize
     return {f: np.concatenate(parts) for f, parts in fields.items()}
@@ -139,7 +149,10 @@ def read_postings(packed: list[bytes]) -> dict[str, np.ndarray]:
 
 def join_prefixes(table: pa.Table) -> pa.Table:
     """Links lines of a bucket that pass the filters; each to one line of its cluster."""
-    p = read_postings(table["postings"].to_pylist())
+    names, codec = table["names"].to_pylist(), pa.Codec("zstd")
+    marks = [codec.decompress(m, len(n) // width(NAMES) * width(MARKS), asbytes=True)
+             for n, m in zip(names, table["marks"].to_pylist())]
+    p = read_fields(names, NAMES) | read_fields(marks, MARKS)
     order = np.lexsort((p["set"], p["size"], p["token"]))
     p = {f: v[order] for f, v in p.items()}
     new = np.ones(len(order), bool)
@@ -158,7 +171,7 @@ def join_prefixes(table: pa.Table) -> pa.Table:
         both = (size[a] + size[b]).astype(np.int64)
         overlap = np.ceil(THRESHOLD / (1 + THRESHOLD) * both - 1e-9).astype(np.int64)
         left = np.minimum(size[a] - p["place"][a], size[b] - p["place"][b]).astype(np.int64)
-        differ = sum(np.bitwise_count(p[f][a] ^ p[f][b]).astype(np.int64) for f in POSTING if f.startswith("parity"))
+        differ = sum(np.bitwise_count(p[f][a] ^ p[f][b]).astype(np.int64) for f in MARKS if f.startswith("parity"))
         near = (left >= overlap) & (differ <= both - 2 * overlap)
         a, b = a[near], b[near]
         while (open_ := root[a] != root[b]).any():
@@ -219,10 +232,11 @@ def similar_to_earlier(docs: DataFrame, firsts: DataFrame, n_buckets: int) -> Da
             for part in blocks(batch):
                 lines = Lines(part.column("text"), counts.value)
                 found = prefix_postings(lines, n_buckets) if len(lines) else {}
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())],
-                                                 ["bucket", "postings"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found, pa.int64()), *(pa.array([f[i] for f in found.values()], pa.binary()) for i in (0, 1))],
+                    ["bucket", "names", "marks"])
 
-    links = docs.select("text").mapInArrow(post, "bucket long, postings binary") \
+    links = docs.select("text").mapInArrow(post, "bucket long, names binary, marks binary") \
         .groupBy("bucket").applyInArrow(join_prefixes, "a long, b long")
     clusters = connected_components(links).withColumnRenamed("node", "set_hash")
     # The words of linked lines only; the cells let through few others, which the join drops.
@@ -233,7 +247,7 @@ def similar_to_earlier(docs: DataFrame, firsts: DataFrame, n_buckets: int) -> Da
         for batch in batches:
             for part in blocks(batch):
                 lines = Lines(part.column("text"))
-                once = np.unique(lines.set, return_index=True)[1]
+                once = first_places(lines.set)
                 once = once[linked.value[lines.set[once] % np.uint64(CELLS)]]
                 words = [lines.words[a:a + n].tobytes() for a, n in zip(lines.first[once], lines.size[once])]
                 yield pa.RecordBatch.from_arrays([pa.array(lines.set[once].view(np.int64)), pa.array(words, pa.binary())],

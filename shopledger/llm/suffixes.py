@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopledger.llm.arrays import pack, rolling_hashes, span_hashes, text_bytes, unpack
+from shopledger.llm.arrays import among, pack, rolling_hashes, span_hashes, text_bytes, unpack
 
 LENGTH = 50
 PART = 16
@@ -49,13 +49,6 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return first, last, least[first], doc[first]
 
 
-def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Marks the values that are in ``known``, which is sorted."""
-    if len(known) == 0:
-        return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
-
-
 def by_bucket(keys: np.ndarray, n_buckets: int) -> list[tuple[int, np.ndarray]]:
     """Places of the keys of each bucket."""
     bucket = keys % np.uint64(n_buckets)
