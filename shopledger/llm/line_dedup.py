@@ -14,7 +14,7 @@ document whose texts are read side by side; lines at the same place never remove
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,45 +28,51 @@ THRESHOLD = 0.8
 CELLS = 2**21
 CELL_BLOCK = 2**16
 BUCKET_BYTES = 16_000_000
-PAIRS = 2_000_000
+PAIRS = 500_000  # at a time, to bound memory
 BLOCK = 1_000
 NEW_LINE = np.arange(256) == 0x0A
 NAMES = {"token": np.uint32, "set": np.uint64}
 MARKS = {"size": np.uint32, "place": np.uint32, **{f"parity_{i}": np.uint64 for i in range(4)}}  # mostly zero bytes
 
 
-def count_cells(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """How many hashes of the whole table fall into each of a fixed number of cells."""
-    def count(batches):
-        cells = np.zeros(CELLS, np.uint32)
-        for batch in batches:
-            cells += np.bincount(hashes(batch) % np.uint64(CELLS), minlength=CELLS).astype(np.uint32)
-        parts = cells.reshape(-1, CELL_BLOCK)
-        some = np.flatnonzero(parts.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([parts[i].tobytes() for i in some], pa.binary())],
-                                         ["part", "cells"])
+def cell_counts(hashes: np.ndarray) -> np.ndarray:
+    """How many hashes fall into each of a fixed number of cells."""
+    return np.bincount(hashes % np.uint64(CELLS), minlength=CELLS).astype(np.uint32)
+
+
+def pack_cells(cells: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """``part`` and ``cells`` columns: the counts in compressed parts, without empty ones."""
+    parts = cells.reshape(-1, CELL_BLOCK)
+    some = np.flatnonzero(parts.any(1))
+    return pa.array(some, pa.int64()), pa.array([pa.compress(parts[i].tobytes(), "zstd", asbytes=True) for i in some], pa.binary())
+
+
+def add_up_cells(packed: DataFrame) -> np.ndarray:
+    """The sum of all tasks' packed counts; its size is fixed."""
+    def read(cells: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(cells, CELL_BLOCK * 4, "zstd", asbytes=True), np.uint32)
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELL_BLOCK, np.uint32)
+        total = np.zeros(CELL_BLOCK, np.uint64)
         for batch in batches:
-            for cells in batch.column("cells").to_pylist():
-                total += np.frombuffer(cells, np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.tobytes()])], ["part", "cells"])
+            for cells in batch.column("cells"):
+                total += read(cells.as_py())
+        total = np.minimum(total, 2**32 - 1).astype(np.uint32)
+        packed = pa.compress(total.tobytes(), "zstd", asbytes=True)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([packed], pa.binary())], ["part", "cells"])
 
-    schema = "part long, cells binary"
     total = np.zeros((CELLS // CELL_BLOCK, CELL_BLOCK), np.uint32)
-    for row in rows.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect():
-        total[row.part] = np.frombuffer(row.cells, np.uint32)
+    for row in packed.groupBy("part").applyInArrow(add, "part long, cells binary").collect():
+        total[row.part] = read(row.cells)
     return total.ravel()
 
 
-def word_hashes(batch: pa.RecordBatch) -> np.ndarray:
-    """Hashes of all words of a batch of texts."""
-    found = []
-    for part in blocks(batch):
-        data, offsets = text_bytes(part.column("text"))
-        found.append(span_hashes(data, *spans_of(data, offsets, WHITE_SPACE)[:2]))
-    return np.concatenate([np.zeros(0, np.uint64), *found])
+def count_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed counts of ``set_hash``."""
+    cells = np.zeros(CELLS, np.uint32)
+    for batch in batches:
+        cells += cell_counts(batch.column("set_hash").to_numpy().view(np.uint64))
+    yield pa.RecordBatch.from_arrays([*pack_cells(cells)], ["part", "cells"])
 
 
 class Lines:
@@ -98,12 +104,24 @@ class Lines:
 
 
 def locate(batches):
-    """``set_hash``, ``doc_id`` and ``line`` of every line with words."""
+    """``set_hash``, ``doc_id`` and ``line`` of every line with words; at the end, in rows of
+    their own, the packed counts of the lines' words."""
+    names = ["set_hash", "doc_id", "line", "part", "cells"]
+    cells, ids = np.zeros(CELLS, np.uint32), None
     for batch in batches:
-        for part in blocks(batch):
-            lines = Lines(part.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array(lines.set.view(np.int64)), part.column("doc_id").take(
-                pa.array(lines.doc)), pa.array(lines.number.astype(np.int32))], ["set_hash", "doc_id", "line"])
+        ids = batch.column("doc_id").type
+        for block in blocks(batch):
+            lines = Lines(block.column("text"))
+            cells += cell_counts(lines.words)
+            n = len(lines)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(lines.set.view(np.int64)), block.column("doc_id").take(pa.array(lines.doc)),
+                pa.array(lines.number.astype(np.int32)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], names)
+    if ids is not None:
+        part, packed = pack_cells(cells)
+        n = len(part)
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(n, pa.int64()), pa.nulls(n, ids), pa.nulls(n, pa.int32()), part, packed], names)
 
 
 def prefix_postings(lines: Lines, n_buckets: int) -> dict[int, tuple[bytes, bytes]]:
@@ -111,8 +129,9 @@ def prefix_postings(lines: Lines, n_buckets: int) -> dict[int, tuple[bytes, byte
     their NAMES, and their MARKS compressed."""
     once = first_places(lines.set)
     line = np.repeat(np.arange(len(lines)), lines.size)
-    bits = np.bincount(line * 256 + (lines.words >> np.uint64(56)).astype(np.int64), minlength=len(lines) * 256)
-    parity = np.packbits((bits & 1).astype(np.uint8).reshape(-1, 256), axis=1).view(np.uint64)
+    bit = np.uint64(1) << ((lines.words >> np.uint64(56)) & np.uint64(63))
+    parity = [np.bitwise_xor.reduceat(np.where(lines.words >> np.uint64(62) == i, bit, np.uint64(0)), lines.first)
+              for i in range(4)]
     prefix = lines.size - np.ceil(THRESHOLD * lines.size - 1e-9).astype(np.int64) + 1
     place = np.arange(len(line)) - lines.first[line]
     chosen = np.zeros(len(lines), bool)
@@ -123,13 +142,12 @@ def prefix_postings(lines: Lines, n_buckets: int) -> dict[int, tuple[bytes, byte
     keep, bucket = keep[order], bucket[order]
     of = line[keep]
     fields = {"token": lines.words[keep] >> np.uint64(32), "size": lines.size[of], "place": place[keep],
-              "set": lines.set[of], **{f"parity_{i}": parity[of, i] for i in range(4)}}
+              "set": lines.set[of], **{f"parity_{i}": parity[i][of] for i in range(4)}}
     edges = np.flatnonzero(np.diff(bucket, prepend=np.uint64(n_buckets)))
     def together(kinds: dict, a: int, b: int) -> bytes:
         return b"".join(fields[f][a:b].astype(t).tobytes() for f, t in kinds.items())
 
-    codec = pa.Codec("zstd", 1)
-    return {int(bucket[a]): (together(NAMES, a, b), codec.compress(together(MARKS, a, b), asbytes=True))
+    return {int(bucket[a]): (together(NAMES, a, b), pa.compress(together(MARKS, a, b), "zstd", asbytes=True))
             for a, b in zip(edges, np.r_[edges[1:], len(bucket)])}
 
 
@@ -149,15 +167,17 @@ def read_fields(packed: list[bytes], kinds: dict) -> dict[str, np.ndarray]:
 
 def join_prefixes(table: pa.Table) -> pa.Table:
     """Links lines of a bucket that pass the filters; each to one line of its cluster."""
-    names, codec = table["names"].to_pylist(), pa.Codec("zstd")
-    marks = [codec.decompress(m, len(n) // width(NAMES) * width(MARKS), asbytes=True)
+    names = table["names"].to_pylist()
+    marks = [pa.decompress(m, len(n) // width(NAMES) * width(MARKS), "zstd", asbytes=True)
              for n, m in zip(names, table["marks"].to_pylist())]
     p = read_fields(names, NAMES) | read_fields(marks, MARKS)
+    del names, marks
     order = np.lexsort((p["set"], p["size"], p["token"]))
-    p = {f: v[order] for f, v in p.items()}
-    new = np.ones(len(order), bool)
-    new[1:] = (p["set"][1:] != p["set"][:-1]) | (p["token"][1:] != p["token"][:-1])
-    p = {f: v[new] for f, v in p.items()}
+    sets, tokens = p["set"][order], p["token"][order]
+    order = order[np.r_[True, (sets[1:] != sets[:-1]) | (tokens[1:] != tokens[:-1])]]
+    del sets, tokens
+    for f in p:
+        p[f] = p[f][order]
     size, token = p["size"].astype(np.uint64), p["token"].astype(np.uint64) << np.uint64(32)
     longest = token + np.minimum(np.floor(size / THRESHOLD + 1e-9), 2**32 - 1).astype(np.uint64)
     i = np.arange(len(size))
@@ -222,10 +242,10 @@ def compare_clusters(table: pa.Table) -> pa.Table:
     return pa.table({"set_hash": names[later]})
 
 
-def similar_to_earlier(docs: DataFrame, firsts: DataFrame, n_buckets: int) -> DataFrame:
+def similar_to_earlier(docs: DataFrame, firsts: DataFrame, word_counts: np.ndarray, n_buckets: int) -> DataFrame:
     """``set_hash`` of the lines whose first place comes after a similar line."""
     spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(count_cells(docs.select("text"), word_hashes))  # CELLS numbers
+    counts = spark.sparkContext.broadcast(word_counts)  # CELLS numbers
 
     def post(batches):
         for batch in batches:
@@ -241,7 +261,7 @@ def similar_to_earlier(docs: DataFrame, firsts: DataFrame, n_buckets: int) -> Da
     clusters = connected_components(links).withColumnRenamed("node", "set_hash")
     # The words of linked lines only; the cells let through few others, which the join drops.
     linked = spark.sparkContext.broadcast(
-        count_cells(clusters.select("set_hash"), lambda b: b.column("set_hash").to_numpy().view(np.uint64)) > 0)
+        add_up_cells(clusters.select("set_hash").mapInArrow(count_sets, "part long, cells binary")) > 0)
 
     def read(batches):
         for batch in batches:
@@ -268,12 +288,17 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     count its lines with words and those removed."""
     docs = docs.drop("n_lines", "n_removed")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    lines = docs.select("doc_id", "text").mapInArrow(
-        locate, f"set_hash long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int").checkpoint()
-    firsts = lines.groupBy("set_hash").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    later = similar_to_earlier(docs, firsts, total // BUCKET_BYTES + 1).withColumn("later", F.lit(True))
-    judged = lines.join(firsts.join(later, "set_hash", "left"), "set_hash").withColumn(
-        "removed", F.col("later").isNotNull() | ~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
+    found = docs.select("doc_id", "text").mapInArrow(
+        locate, f"set_hash long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, part long, cells binary"
+    ).checkpoint()
+    word_counts = add_up_cells(found.where("part IS NOT NULL").select("part", "cells"))
+    lines = found.where("part IS NULL").select("set_hash", "doc_id", "line")
+    firsts = lines.groupBy("set_hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
+    later = similar_to_earlier(docs, firsts, word_counts, total // BUCKET_BYTES + 1).withColumn("later", F.lit(True))
+    # Written out, so that the join below can split the places of a very common line.
+    repeated = firsts.join(later, "set_hash", "left").where("later OR n > 1").drop("n").checkpoint()
+    judged = lines.join(repeated, "set_hash", "left").withColumn("removed", F.col("first").isNotNull() & (
+        F.col("later").isNotNull() | ~F.struct("doc_id", "line").eqNullSafe(F.col("first"))))
     by_doc = judged.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.collect_set(F.when(F.col("removed"), F.col("line"))).alias("_removed")) \
         .withColumnRenamed("doc_id", "_id")
