@@ -152,6 +152,7 @@ class DataTest:
     test: str
     column_name: str
     kwargs: dict = field(default_factory=dict)
+    severity: str = "warn"  # or "error": the status when rows violate the test
 
     def run(self, models: dict) -> DataFrame:
         df = models[self.model]
@@ -223,18 +224,19 @@ NOT_NULL_TESTS = tuple(t for t in DEFAULT_TESTS if t.test == "not_null")
 
 
 def run_constraints(models: dict, tests=DEFAULT_TESTS) -> DataFrame:
-    """One row per test: model, test, column, violation count and status (tests only warn).
+    """One row per test: model, test, column, violation count and status (``pass`` or its severity).
 
     A lazy union of one count per test; use :func:`shopledger.plans.build.run_data_tests`
     to also store each test's violating rows.
     """
     parts = [t.run(models).agg(F.count(F.lit(1)).alias("violation_count")).select(
         F.lit(t.model).alias("model"), F.lit(t.test).alias("test"),
-        F.lit(t.column_name).alias("column_name"), "violation_count") for t in tests]
+        F.lit(t.column_name).alias("column_name"), "violation_count",
+        F.when(F.col("violation_count") == 0, "pass").otherwise(t.severity).alias("status")) for t in tests]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("status", F.when(F.col("violation_count") == 0, "pass").otherwise("warn"))
+    return out
 
 
 def null_required_fields(models: dict) -> DataFrame:

@@ -166,9 +166,10 @@ def run_data_tests(spark: SparkSession, warehouse: str, tests=constraints.DEFAUL
                    run_id: str | None = None, parallel: int = 8) -> DataFrame:
     """Run every data test over the built models, storing each test's violating rows.
 
-    Tests only warn: a violation never stops the run. The tests are independent jobs and
-    are submitted from a few threads at once. Returns one row per test with the count of
-    rows it returned, read back from its stored audit table.
+    A violation never stops the run; the status of a violated test is its severity, ``warn``
+    or ``error``. The tests are independent jobs and are submitted from a few threads at
+    once. Returns one row per test with the count of rows it returned, read back from its
+    stored audit table.
     """
     models = built_models(spark, warehouse)
     run = start_run(spark, warehouse, run_id) if run_id else None
@@ -190,11 +191,12 @@ def run_data_tests(spark: SparkSession, warehouse: str, tests=constraints.DEFAUL
         stored = read_snapshot(spark, root)
         parts.append(stored.agg(F.count(F.lit(1)).alias("violation_count")).select(
             F.lit(t.model).alias("model"), F.lit(t.test).alias("test"),
-            F.lit(t.column_name).alias("column_name"), "violation_count"))
+            F.lit(t.column_name).alias("column_name"), "violation_count",
+            F.when(F.col("violation_count") == 0, "pass").otherwise(t.severity).alias("status")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("status", F.when(F.col("violation_count") == 0, "pass").otherwise("warn"))
+    return out
 
 
 def store_failures(failures: dict, root: str, parallel: int = 8) -> dict:

@@ -118,3 +118,12 @@ def test_generic_checks_null_handling(spark):
     assert combos == {("a", 1): 2}
     parent = spark.createDataFrame([("a",)], "k string")
     assert [r["k"] for r in constraints.check_relationships(df, "k", parent, "k").collect()] == ["b"]
+
+
+def test_a_violated_test_reports_its_severity(spark):
+    from shopledger.operators.constraints import DataTest, run_constraints
+    models = {"stg_orders": spark.createDataFrame([("a", None), ("b", "x")], "order_id string, channel string")}
+    tests = [DataTest("stg_orders", "not_null", "channel", severity="error"),
+             DataTest("stg_orders", "not_null", "channel"), DataTest("stg_orders", "not_null", "order_id", severity="error")]
+    assert [(r.violation_count, r.status) for r in run_constraints(models, tests).collect()] == [
+        (1, "error"), (1, "warn"), (0, "pass")]
