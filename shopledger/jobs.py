@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from shopledger.functions.dates import utc_instant
 from shopledger.operators import audits, constraints, insights, monitor, rules
 from shopledger.operators.marts import DAILY_COLUMNS
 from shopledger.plans import build, incremental
@@ -521,9 +520,7 @@ def merge_order_updates(spark: SparkSession, source_dir: str, state_root: str |
     bounds = incremental.arrival_cutoffs({"shop_orders": raw}, batches)
     current, lower = None, None
     for upper in bounds:
-        batch = versions.where(F.col("received_at") <= utc_instant(upper))
-        if lower is not None:
-            batch = batch.where(F.col("received_at") > utc_instant(lower))
+        batch = incremental.received_between(versions, lower, upper)
         write_snapshot(incremental.upsert_orders(current, batch), state_root)
         current, lower = read_snapshot(spark, state_root), upper
     return current if current is not None else incremental.latest_versions(versions)

@@ -6,6 +6,9 @@ dates they touch, those dates are recomputed from every row seen so far, and the
 replaces exactly those dates' groups. The recomputation semi-joins every feed to the
 touched orders before the joins and the tax rollup, so its cost follows the new rows'
 footprint rather than the whole history.
+
+A row without an arrival time may have come at any time: every run counts it as received,
+and as new.
 """
 
 from __future__ import annotations
@@ -29,17 +32,19 @@ _STAGED = {"shop_orders": "stg_orders", "tax_transactions": "stg_tax_transaction
 
 
 def _until(df: DataFrame, cutoff) -> DataFrame:
-    return df if cutoff is None else df.where(F.col("received_at") <= utc_instant(cutoff))
+    at = F.col("received_at")
+    return df if cutoff is None else df.where(at.isNull() | (at <= utc_instant(cutoff)))
 
 
-def _between(df: DataFrame, after, until) -> DataFrame:
-    out = _until(df, until)
-    return out if after is None else out.where(F.col("received_at") > utc_instant(after))
+def received_between(df: DataFrame, after, until) -> DataFrame:
+    """Feed rows received after one instant and by another (UTC); None sets no bound."""
+    out, at = _until(df, until), F.col("received_at")
+    return out if after is None else out.where(at.isNull() | (at > utc_instant(after)))
 
 
 def received_after(df: DataFrame, after) -> DataFrame:
     """Feed rows received strictly after an instant (UTC)."""
-    return _between(df, after, None)
+    return received_between(df, after, None)
 
 
 def stage_feeds(raw: dict, loaded_at=None) -> dict:
@@ -133,7 +138,7 @@ def incremental_refresh(spark: SparkSession, raw: dict, mart_root: str, cutoff)
     if previous is not None and cutoff <= previous:
         return read_snapshot(spark, mart_root)
     seen = {f: _until(df, cutoff) for f, df in raw.items()}
-    new = {f: _between(df, previous, cutoff) for f, df in raw.items()}
+    new = {f: received_between(df, previous, cutoff) for f, df in raw.items()}
     dates = touched_dates(seen["shop_orders"], new)
     recomputed = recompute_dates(seen, dates)
     current_path = resolve_snapshot(spark, mart_root)
@@ -148,7 +153,10 @@ def incremental_refresh(spark: SparkSession, raw: dict, mart_root: str, cutoff)
 
 
 def arrival_cutoffs(raw: dict, steps: int = 4) -> list[datetime]:
-    """Evenly spaced cutoffs (UTC) over the arrival span; the last is the latest arrival."""
+    """Evenly spaced cutoffs (UTC) over the arrival span; the last is the latest arrival.
+
+    Rows that all lack an arrival time are taken in one run, now. No rows need none.
+    """
     span = None
     for df in raw.values():
         part = df.agg(F.min(F.unix_micros("received_at")).alias("lo"),
@@ -156,7 +164,7 @@ def arrival_cutoffs(raw: dict, steps: int = 4) -> list[datetime]:
         span = part if span is None else span.unionByName(part)
     row = span.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
     if row["lo"] is None:
-        return []
+        return [] if all(df.isEmpty() for df in raw.values()) else [datetime.now(timezone.utc)]
     lo, hi = row["lo"], row["hi"]
     micros = [lo + (hi - lo) * i // steps for i in range(1, steps)] + [hi]
     epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -221,7 +229,7 @@ def late_row_restatements(raw: dict, cutoff="2025-01-01 00:00:00") -> DataFrame:
     """
     keys = marts.DAILY_KEYS
     measures = ["total_orders", "total_net_revenue", "total_refunds"]
-    late = {f: _between(df, cutoff, None) for f, df in raw.items()}
+    late = {f: received_between(df, cutoff, None) for f, df in raw.items()}
     dates = touched_dates(raw["shop_orders"], late)
     as_of = recompute_dates({f: _until(df, cutoff) for f, df in raw.items()}, dates)
     now = recompute_dates(raw, dates)
@@ -249,7 +257,7 @@ def late_row_restatements(raw: dict, cutoff="2025-01-01 00:00:00") -> DataFrame:
 
 def months_received_after(raw_tax: DataFrame, after) -> DataFrame:
     """Months of staged tax lines that arrived after ``after``."""
-    lines = staging.stage_tax_transactions(raw_tax.where(F.col("received_at") > utc_instant(after)))
+    lines = staging.stage_tax_transactions(received_after(raw_tax, after))
     return lines.select(F.trunc("transaction_date", "month").alias("tax_month")).distinct()
 
 

@@ -33,7 +33,7 @@ def _daily_as_of(cutoff_filter: str) -> str:
 
 def late_row_restatements_sql(cutoff: str = "2025-01-01 00:00:00") -> str:
     """Statement for the restatement report at a given cutoff (UTC)."""
-    as_of = _daily_as_of(f"received_at <= TIMESTAMPTZ '{cutoff}+00'")
+    as_of = _daily_as_of(f"received_at IS NULL OR received_at <= TIMESTAMPTZ '{cutoff}+00'")
     now = _daily_as_of("true")
     return f"""
 WITH a AS (WITH {as_of} SELECT order_date, channel, destination_country, total_orders, total_net_revenue, total_refunds FROM fct_revenue_daily),

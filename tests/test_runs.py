@@ -123,6 +123,19 @@ def test_incremental_runs_match_a_full_recompute_at_every_cutoff(spark, odd):
     assert list_snapshots(spark, root) == before
 
 
+@pytest.mark.parametrize("untimed", [["refunds"], incremental.FEEDS])
+def test_rows_without_an_arrival_time_are_counted(spark, odd, untimed):
+    raw = {f: read_feed(spark, odd, f) for f in incremental.FEEDS}
+    for f in untimed:
+        raw[f] = raw[f].withColumn("received_at", F.lit(None).cast("timestamp"))
+    root = scratch() + "/daily"
+    for c in incremental.arrival_cutoffs(raw, 2):
+        got = incremental.incremental_refresh(spark, raw, root, c)
+    want = incremental.revenue_daily_from_raw(raw)
+    assert got.agg(F.sum("total_refunds")).first()[0] > 0
+    assert normalize(spark_rows(got, marts.DAILY_COLUMNS)) == normalize(spark_rows(want, marts.DAILY_COLUMNS))
+
+
 def test_order_state_is_independent_of_batch_split(spark, odd):
     versions = incremental.typed_order_versions(read_feed(spark, odd, "shop_orders"))
     whole = incremental.latest_versions(versions)
