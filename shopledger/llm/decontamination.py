@@ -50,14 +50,20 @@ def add_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
         (F.array_position("window", F.col("rarest.word")) - 1).cast("int").alias("offset"))
 
 
+def document_key() -> Column:
+    """Joins a document to its candidates, also without an id. These are checked against the
+    text afterwards, so documents that share a key do no harm."""
+    return F.xxhash64("doc_id", "text")
+
+
 def candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per document the windows that fit around one of its words, unverified."""
-    each = docs.select("doc_id", words(F.col("text")).alias("words")) \
-        .select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word"))
+    """Per document key the windows that fit around one of its words, unverified."""
+    each = docs.select(document_key().alias("_key"), words(F.col("text")).alias("words")) \
+        .select("_key", F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word"))
     start = F.col("place") - F.col("offset")
     return (each.join(windows, "word")
             .where((start >= 0) & (start + F.size("window") <= F.col("n_words")))
-            .groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "window", "item_ids")).alias("found")))
+            .groupBy("_key").agg(F.collect_set(F.struct(start.alias("start"), "window", "item_ids")).alias("found")))
 
 
 def covered(spans: Column) -> Column:
@@ -73,8 +79,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n_words: int = WIN
     (whose windows occur) and ``contaminated`` (5 % of the words or more are hit)."""
     windows = add_rarest_word(item_windows(benchmark, n_words), docs).checkpoint()
     small = windows.count() <= MAX_BROADCAST_WINDOWS
-    found = candidates(docs, F.broadcast(windows) if small else windows).withColumnRenamed("doc_id", "_id")
-    checked = docs.join(found, F.col("doc_id") == F.col("_id"), "left").withColumn("_words", words(F.col("text")))
+    found = candidates(docs, F.broadcast(windows) if small else windows)
+    checked = docs.withColumn("_key", document_key()).join(found, "_key", "left").withColumn("_words", words(F.col("text")))
     exact = F.filter("found", lambda c: F.slice("_words", c.start + 1, F.size(c.window)) == c.window)
     checked = checked.withColumn("n_words", F.size("_words").cast("long")).withColumn("_hits", exact)
     spans = F.transform("_hits", lambda c: F.struct(c.start.alias("start"), (c.start + F.size(c.window)).alias("end")))
@@ -84,4 +90,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n_words: int = WIN
             .withColumn("item_ids", F.coalesce(ids, F.array().cast(windows.schema["item_ids"].dataType)))
             .withColumn("contaminated", (F.col("n_hit") > 0)
                         & (F.col("n_hit") * 100 >= F.col("n_words") * MIN_SHARE_PERCENT))
-            .drop("_id", "found", "_words", "_hits"))
+            .drop("_key", "found", "_words", "_hits"))

@@ -114,6 +114,12 @@ def test_benchmark_words_are_counted_once(spark, docs):
     assert found[7].n_hit == 0 and found[4].n_words == 0 and not found[4].contaminated
 
 
+def test_benchmark_copies_without_an_id_are_found(spark, docs):
+    items = spark.createDataFrame([(1, "a row without an id")], "item_id long, text string")
+    found = [r for r in decontamination.find_contamination(docs, items).collect() if r.doc_id is None]
+    assert [(r.n_hit, r.item_ids, r.contaminated) for r in found] == [(5, [1], True)]
+
+
 def test_base_rules_count_repeats(docs):
     found = {r.doc_id: r for r in fertility.apply_rules(docs).collect()}
     assert found[7].n_repeat_words == 3000 and found[7].base_failed and not found[7].kept
