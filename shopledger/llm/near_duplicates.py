@@ -3,9 +3,11 @@
 Documents are sets of five consecutive words; two are linked if their sets' Jaccard
 similarity is at least 0.8. Each run puts a set into the bucket of one shared token that it
 samples (its smallest shingle under the run's hash). Crowded buckets are split again on
-further tokens. Small buckets are compared by brute force, with exact similarities. A pair
-at the threshold meets in one of the runs with a chance of 1 - (1 - 0.8^depth)^4: 99.8 % in
-a bucket that was never split, 94 % after two splits.
+further tokens. Small buckets are compared by brute force, with exact similarities.
+
+A pair at the threshold meets in a run with a chance of 0.8^depth. Four runs without a split
+find it with a chance of 99.8 %. A set whose buckets were split takes part in further runs
+until its chance is as good again: nine runs if all are split twice.
 
 Texts with the same shingles are compared once, through one set. A text of fewer than five
 words is one shingle. NULL and empty texts have none: they are linked to nothing and are
@@ -14,6 +16,8 @@ classes of their own. Rows repeated in full form one class.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,8 +28,10 @@ from shopledger.llm.components import connected_components
 
 WORDS = 5
 THRESHOLD = 0.8
-RUNS = 4
+RUNS = 4  # of every set
 DEPTH = 3
+MISSED = (1 - THRESHOLD) ** RUNS  # the chance to miss a pair at the threshold
+MAX_RUNS = math.ceil(math.log(MISSED) / math.log(1 - THRESHOLD ** DEPTH))
 CROWDED = 1_000
 BLOCK = 2_000
 CELLS = 4_000_000
@@ -59,7 +65,7 @@ def sketch(texts: pa.Array) -> list:
     some = len(has) > 0
     total = np.add.reduceat(mix(shingles + np.uint64(1)), first[has]) if some else shingles
     tokens = np.stack([np.minimum.reduceat(mix(shingles ^ np.uint64(7919 * i)), first[has]) if some else shingles
-                       for i in range(1, RUNS * DEPTH + 1)], 1)
+                       for i in range(1, MAX_RUNS * DEPTH + 1)], 1)
     hashes = pa.array(total.view(np.int64)).take(pa.array(_places(has, len(texts))))
     lists = pa.array(list(tokens.view(np.int64)), pa.list_(pa.int64())).take(pa.array(_places(has, len(texts))))
     return [hashes, lists]
@@ -74,18 +80,35 @@ def _places(has: np.ndarray, n: int) -> pa.Array:
     return pa.array(places, mask=missing)
 
 
-def choose_paths(sets: DataFrame) -> DataFrame:
-    """``set_hash`` and ``bucket``: each run's bucket of a set, split while it is crowded."""
-    paths = sets.select("set_hash", F.posexplode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run", "_"), "tokens") \
+def place_in_buckets(sets: DataFrame, first_run: Column, last_run: Column) -> DataFrame:
+    """``set_hash``, ``bucket`` and ``depth`` for each of the runs; crowded buckets are split."""
+    paths = sets.select("set_hash", F.explode(F.sequence(first_run, last_run)).alias("run"), "tokens") \
         .select("set_hash", F.slice("tokens", F.col("run") * DEPTH + 1, F.lit(DEPTH)).alias("tokens"),
-                F.xxhash64("run", F.element_at("tokens", F.col("run") * DEPTH + 1)).alias("bucket")).checkpoint()
+                F.xxhash64("run", F.element_at("tokens", F.col("run") * DEPTH + 1)).alias("bucket"),
+                F.lit(1).alias("depth")).checkpoint()
     for depth in range(2, DEPTH + 1):
         crowded = paths.groupBy("bucket").count().where(F.col("count") > CROWDED).select("bucket", F.lit(True).alias("crowded"))
         if crowded.isEmpty():
             break
         deeper = F.xxhash64("bucket", F.element_at("tokens", depth))
         paths = paths.join(crowded, "bucket", "left").select(
-            "set_hash", "tokens", F.when(F.col("crowded"), deeper).otherwise(F.col("bucket")).alias("bucket")).checkpoint()
+            "set_hash", "tokens", F.when(F.col("crowded"), deeper).otherwise(F.col("bucket")).alias("bucket"),
+            F.when(F.col("crowded"), depth).otherwise(F.col("depth")).alias("depth")).checkpoint()
+    return paths.drop("tokens")
+
+
+def choose_paths(sets: DataFrame) -> DataFrame:
+    """Each set's groups to be compared, with their sizes, from as many runs as it needs."""
+    paths = place_in_buckets(sets, F.lit(0), F.lit(RUNS - 1))
+    # Further runs may all be split to the full depth. Of a pair, the set that stops first
+    # has had runs enough, and the other took part in all of them.
+    missed = F.sum(F.log(1 - F.pow(F.lit(THRESHOLD), "depth")))
+    further = F.ceil((math.log(MISSED) - missed) / math.log(1 - THRESHOLD ** DEPTH) - 1e-6).cast("int")
+    unsure = paths.groupBy("set_hash").agg(further.alias("further"), F.max("depth").alias("depth")) \
+        .where("depth > 1").drop("depth").checkpoint()
+    if not unsure.isEmpty():
+        again = place_in_buckets(sets.join(unsure, "set_hash"), F.lit(RUNS), F.col("further") + (RUNS - 1))
+        paths = paths.unionByName(again)
     # Runs that put the same sets together need to compare them once.
     members = F.struct(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_hash")), F.sum(F.col("set_hash") % 1_000_003))
     shared = paths.groupBy("bucket").agg(members.alias("m")).where("m.n > 1") \
@@ -116,7 +139,7 @@ def links_within(table: pa.Table) -> pa.Table:
         present = np.zeros((n, width), np.float32)
         present[row[a:b], column[a:b] - low] = 1
         common += present @ present.T
-    groups = np.full((n, RUNS), -1, np.int64)
+    groups = np.full((n, MAX_RUNS), -1, np.int64)
     for i, g in enumerate(table["groups"].to_pylist()):
         groups[i, :len(g)] = g
     here, side = table["group"][0].as_py(), table["side"].to_numpy()

@@ -106,6 +106,19 @@ def test_near_copies_share_a_class(docs):
     assert {r.doc_id: r.n_links for r in found}[3] == 1
 
 
+def test_pairs_in_crowded_buckets_are_found_as_often(spark, docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED", 20)
+    random = np.random.default_rng(3)
+    n, n_tokens = 3000, 27
+    # Pairs that share each token with a chance of 0.8; every token is common.
+    one, other = random.integers(0, 12, (2, n, n_tokens))
+    other = np.where(random.random((n, n_tokens)) < 0.8, one, other + 100)
+    rows = [(i, t.tolist()) for i, t in enumerate(np.concatenate([one, other]))]
+    groups = near_duplicates.choose_paths(spark.createDataFrame(rows, "set_hash long, tokens array<long>"))
+    met = groups.select((F.col("set_hash") % n).alias("pair"), "group", "set_hash").groupBy("pair", "group").count()
+    assert met.where("count = 2").select("pair").distinct().count() >= 0.995 * n
+
+
 def test_benchmark_words_are_counted_once(spark, docs):
     text = docs.where("doc_id = 1").first().text.split("\n")[0]
     items = spark.createDataFrame([(1, text), (2, "Lazy, DOG"), (3, None), (None, "!!")], "item_id long, text string")
