@@ -9,6 +9,7 @@ rules. A NULL language is a group of its own. Repeated rows each get the same re
 from __future__ import annotations
 
 import os
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
            "n_tokens long, chars_per_token double, byte_share double, token_entropy double")
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-BAND_WIDTH = 6.0  # robust standard deviations either side of the language's median
+SOUND_REJECTED = 0.01  # share of sound documents that may fall outside a band
+# Robust standard deviations either side of the language's median, if all measures vary normally.
+BAND_WIDTH = NormalDist().inv_cdf(1 - SOUND_REJECTED / (2 * len(MEASURES)))
 MIN_GROUP = 100  # smaller languages are held against all documents
 MAX_CACHED_WORDS = 1_000_000
 

@@ -139,6 +139,15 @@ def test_base_rules_count_repeats(docs):
     assert found[1].n_words == 60 and found[1].kept and found[4].base_failed
 
 
+def test_fertility_rejects_junk_and_few_sound_documents(spark, data_dir, docs):
+    from shopledger.llm import queries
+    source = os.path.join(data_dir, "sf0.1")
+    labels = spark.read.parquet(f"{source}/labels.parquet").where(queries.held_out())
+    found = queries.fertility_rules(spark, source).where("not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.kept for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] >= 1 - fertility.SOUND_REJECTED and kept[0] < 0.6
+
+
 def test_secrets_keep_base_spans_and_add_owned_ones(spark):
     # Made-up keys: one held by three owners, one by a single owner.
     copied, own = "Zx9Kq2Lm8Np4Rt6Vw1Yb", "Qw3Er5Ty7Ui9Op1As2Df"
