@@ -27,7 +27,9 @@ MAX_REPEAT_PERCENT = 20
 SOUND_REJECTED = 0.01  # share of sound documents that may fall outside a band
 # Robust standard deviations either side of the language's median, if all measures vary normally.
 BAND_WIDTH = NormalDist().inv_cdf(1 - SOUND_REJECTED / (2 * len(MEASURES)))
-MIN_GROUP = 100  # smaller languages are held against all documents
+# A band from n documents is wider by exp(SMALL_GROUP / n), about as Student's t is for a
+# spread estimated from their quartiles: 8 % for 100 documents, 123 % for ten.
+SMALL_GROUP = 8
 MAX_CACHED_WORDS = 1_000_000
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -125,7 +127,8 @@ def apply_rules(docs: DataFrame, tokenizer_dir: str | None = None, language: str
     """Each document's measures, ``base_failed`` and ``kept``; the text is not returned.
 
     The bands are medians and quartile ranges over all documents that pass the base rules.
-    They widen for short texts, whose measures vary more. ``tokenizer_dir`` defaults to
+    They widen for short texts, whose measures vary more, and for languages with few
+    documents, whose bands are less certain. ``tokenizer_dir`` defaults to
     TOKENIZER_DIR.
     """
     measured = (add_columns(docs.select("doc_id", F.col(language).alias("language"), "text"), COLUMNS,
@@ -135,15 +138,14 @@ def apply_rules(docs: DataFrame, tokenizer_dir: str | None = None, language: str
                 .checkpoint())
     sound = measured.where(~F.col("base_failed"))
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in MEASURES]
-    overall = sound.agg(*(q.alias(f"{m}_all") for m, q in zip(MEASURES, quartiles)))
     groups = sound.groupBy("language").agg(F.count(F.lit(1)).alias("n_group"), *quartiles) \
         .withColumnRenamed("language", "_language")
-    banded = measured.join(groups, F.col("language").eqNullSafe(F.col("_language")), "left").crossJoin(
-        F.broadcast(overall))
+    banded = measured.join(groups, F.col("language").eqNullSafe(F.col("_language")), "left")
+    width = band_width * F.exp(SMALL_GROUP / F.col("n_group"))
     ok = F.lit(True)
     for m in MEASURES:
-        q = F.when(F.col("n_group") >= MIN_GROUP, F.col(f"{m}_q")).otherwise(F.col(f"{m}_all"))
+        q = F.col(f"{m}_q")
         # The quartile range of a normal distribution is 1.35 standard deviations.
         spread = (q[2] - q[0]) / 1.35 + 0.5 / F.sqrt(F.greatest("n_tokens", F.lit(1)))
-        ok = ok & F.coalesce(F.abs(F.col(m) - q[1]) <= band_width * spread, F.lit(True))
+        ok = ok & F.coalesce(F.abs(F.col(m) - q[1]) <= width * spread, F.lit(True))
     return banded.withColumn("kept", ~F.col("base_failed") & ok).select(*measured.columns, "kept")

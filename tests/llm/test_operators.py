@@ -139,6 +139,18 @@ def test_base_rules_count_repeats(docs):
     assert found[1].n_words == 60 and found[1].kept and found[4].base_failed
 
 
+def test_clean_texts_in_rare_languages_are_kept(spark, docs):
+    # Made-up texts of ordinary words in random order.
+    random = np.random.default_rng(4)
+    words = {"en": "all human beings are born free and equal in dignity rights they have reason conscience".split(),
+             "hi": "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता समानता प्राप्त है उन्हें बुद्धि".split(),
+             "vi": "tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm quyền".split()}
+    rows = [(i, " ".join(random.choice(words[lang], 40)), lang)
+            for lang, n in (("en", 300), ("hi", 12), ("vi", 3)) for i in range(n)]
+    found = fertility.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert found.where("language <> 'en' and kept").count() == 15
+
+
 def test_fertility_rejects_junk_and_few_sound_documents(spark, data_dir, docs):
     from shopledger.llm import queries
     source = os.path.join(data_dir, "sf0.1")
