@@ -1,6 +1,6 @@
 """Each operator applied to a folder of Parquet tables, with production parameters.
 
-Every function takes ``(spark, source_dir)`` and returns one row per document.
+Every function takes ``(spark, source_dir)`` and returns one row per document, or per piece of one.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm import (
-    decontamination, encoding, fertility, line_dedup, near_duplicates, neighbours, passages, secrets, sharding,
-    suffixes,
+    decontamination, encoding, fertility, line_dedup, near_duplicates, neighbours, packing, passages, secrets,
+    sharding, suffixes, token_links,
 )
 from shopledger.session import checkpoint_dir
 
@@ -109,3 +109,20 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without passages that earlier documents have."""
     cut = suffixes.remove_repeated_passages(table(spark, source_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's pieces and their places in sequences of 4,096 tokens."""
+    pieces = packing.cut_documents(table(spark, source_dir, "documents").select("doc_id", "text"))
+    placed = packing.place_pieces(packing.store_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
+    return placed.select("doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two tokenizers' tokens overlap in each document, and how usual its links are."""
+    aligned = token_links.align_documents(table(spark, source_dir, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = token_links.store_alignment(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return token_links.score_links(stored).select(
+        "row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
