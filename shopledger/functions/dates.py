@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,16 +30,16 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
 
 
+def as_utc(value) -> datetime:
+    """A datetime in UTC from text or a datetime; without a zone it is read as UTC."""
+    v = value if isinstance(value, datetime) else datetime.fromisoformat(str(value).replace("Z", "+00:00"))
+    return v.replace(tzinfo=timezone.utc) if v.tzinfo is None else v.astimezone(timezone.utc)
+
+
 def utc_instant(value) -> Column:
     """A timestamp literal for an instant given as text or datetime, read as UTC when no
     zone is given (not in the session time zone)."""
-    import datetime as _dt
     if isinstance(value, Column):
         return value
-    if isinstance(value, _dt.datetime):
-        aware = value if value.tzinfo else value.replace(tzinfo=_dt.timezone.utc)
-        micros = int(round(aware.timestamp() * 1_000_000))
-        return F.timestamp_micros(F.lit(micros))
-    text = str(value).strip()
-    has_zone = text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0
-    return F.lit(text if has_zone else text + "Z").cast("timestamp")
+    since = as_utc(value) - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit(since // timedelta(microseconds=1)))

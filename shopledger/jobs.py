@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from shopledger.operators import audits, constraints, insights, monitor, rules
+from shopledger.operators import audits, constraints, filing_amendments, insights, monitor, order_history, rules
 from shopledger.operators.marts import DAILY_COLUMNS
-from shopledger.plans import build, incremental
+from shopledger.plans import build, incremental, order_store
 from shopledger.plans.models import Models
 from shopledger.session import work_folder
-from shopledger.sources.feeds import read_csv
+from shopledger.sources import releases
+from shopledger.sources.feeds import FeedSource, read_csv
 from shopledger.sources.schemas import FEED_ID
 from shopledger.sources.tables import read_snapshot, write_csv, write_snapshot
 from shopledger.streaming import marts as streaming
@@ -438,6 +439,34 @@ def build_marts(spark: SparkSession, source_dir: str, warehouse: str | None = No
     return build.build_marts(spark, source_dir, warehouse or work_folder(spark, "warehouse"))
 
 
+def build_marts_from_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the feeds' business columns as CSV files, and build both marts from those."""
+    out = output_dir or work_folder(spark, "csv_build")
+    m = _models(spark, source_dir)
+    for name in FEED_ID:
+        write_csv(m.raw(name).drop("received_at", "refund_note"), f"{out}/{name}.csv")
+    return build.build_marts(spark, FeedSource(out, "csv"), f"{out}/warehouse")
+
+
+def publish_tested_marts(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                         error_tests=build.MART_TESTS) -> DataFrame:
+    """Build and test the marts, and publish them only if no test of severity error fails."""
+    return build.publish_tested_marts(spark, source_dir, warehouse or work_folder(spark, "warehouse"), error_tests)
+
+
+BUILD_CUTOFFS = ("2024-07-01", "2025-01-01", None)  # None: all rows there are
+
+
+def expire_mart_versions(spark: SparkSession, source_dir: str, warehouse: str | None = None, keep: int = 2) -> DataFrame:
+    """Build the marts once per cutoff on arrival, then remove all but the newest versions."""
+    warehouse = warehouse or work_folder(spark, "warehouse")
+    m = _models(spark, source_dir)
+    for before in BUILD_CUTOFFS:
+        build.build_marts(spark, {f: order_store.arrived(m.raw(f), None, before) for f in FEED_ID}, warehouse)
+    releases.expire(spark, warehouse, build.MARTS, keep)
+    return build.mart_versions(spark, warehouse)
+
+
 def run_data_tests(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the models, then run the 31 declared data tests and store their violations."""
     warehouse = warehouse or work_folder(spark, "warehouse")
@@ -512,20 +541,60 @@ def incremental_revenue_daily(spark: SparkSession, source_dir: str, mart_root: s
 
 def merge_order_updates(spark: SparkSession, source_dir: str, state_root: str | None = None,
                         batches: int = 2) -> DataFrame:
-    """Upsert the order feed, split by arrival time, into the current-state order table."""
+    """Add the order feed, split by arrival time, to the order table, and read its current state."""
     m = _models(spark, source_dir)
     raw = m.raw("shop_orders")
-    state_root = state_root or work_folder(spark, "order_state") + "/current_orders"
+    state_root = state_root or work_folder(spark, "order_state")
     versions = incremental.typed_order_versions(raw)
     bounds = incremental.arrival_cutoffs({"shop_orders": raw}, batches)
     current, lower = None, None
     for upper in bounds:
         batch = incremental.received_between(versions, lower, upper)
-        write_snapshot(incremental.upsert_orders(current, batch), state_root)
-        current, lower = read_snapshot(spark, state_root), upper
+        current, lower = order_store.append_order_updates(spark, batch, state_root), upper
     return current if current is not None else incremental.latest_versions(versions)
 
 
+def store_order_revenue(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                        cutoffs=BUILD_CUTOFFS) -> DataFrame:
+    """Keep order revenue by order date over several deliveries; lists the dates each replaced."""
+    warehouse = warehouse or work_folder(spark, "order_revenue")
+    m = _models(spark, source_dir)
+    raw = {f: m.raw(f) for f in FEED_ID}
+    runs = None
+    for number, before in enumerate(cutoffs, 1):
+        replaced = order_store.refresh_order_revenue(spark, raw, warehouse, before or order_store.after_all(raw))
+        run = replaced.select(F.lit(number).alias("run_number"), "order_date", "order_rows", "net_revenue")
+        runs = run if runs is None else runs.unionByName(run)
+    return runs
+
+
+def snapshot_orders(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                    cutoffs=BUILD_CUTOFFS) -> DataFrame:
+    """The dated versions of every order, added to a stored history in several runs."""
+    warehouse = warehouse or work_folder(spark, "order_history")
+    raw = _models(spark, source_dir).raw("shop_orders")
+    for before in cutoffs:
+        order_store.extend_order_history(spark, raw, warehouse, before or order_store.after_all({"orders": raw}))
+    return releases.read(spark, warehouse, order_store.HISTORY).select(*order_history.HISTORY_COLUMNS)
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's statuses in order of arrival, with how often each change occurs."""
+    return order_history.order_status_transitions(_models(spark, source_dir).raw("shop_orders"))
+
+
+def tax_filing_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Filed monthly tax returns that rows arriving later have changed."""
+    m = _models(spark, source_dir)
+    return filing_amendments.tax_filing_amendments(m.raw("tax_transactions"), m.raw("shop_orders"))
+
+
+def monitor_freshness(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """How long ago each feed last delivered a row, against a limit of 24 hours."""
+    m = _models(spark, source_dir)
+    return monitor.monitor_freshness({f: m.raw(f) for f in FEED_ID}, as_of)
+
+
 def late_row_restatements(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
     """Daily mart groups that change once rows received after the cutoff count."""
     m = _models(spark, source_dir)

@@ -4,8 +4,9 @@ Layout under ``warehouse``: one stored table per model (``stg_orders``,
 ``stg_tax_transactions``, ``stg_fulfillment_costs``, ``stg_refunds``,
 ``int_order_revenue``, ``fct_revenue_daily``, ``fct_tax_filing_summary``), one audit
 table per data test under ``audit/``, the monitor report under ``reports/`` and run
-records under ``_runs/``. Every table is replaced whole by writing a new snapshot, so
-readers never see partial output (see :mod:`shopledger.sources.tables`).
+records under ``_runs/``. Every model is written whole as a new version, and one release shows
+all new versions to readers at once (see :mod:`shopledger.sources.releases`), so a build that
+stops, or fails its tests, leaves them on the release before.
 
 Each model is written once and read back before the next layer is built, which cuts
 lineage: a lost executor recomputes from stored files, not from the raw feeds.
@@ -16,13 +17,14 @@ from __future__ import annotations
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators import constraints, marts, monitor, revenue, staging
+from shopledger.sources import releases
 from shopledger.sources.feeds import FeedSource, read_feed
 from shopledger.sources.tables import (
     exists, list_snapshots, read_snapshot, read_text, resolve_snapshot, write_snapshot, write_text,
@@ -53,9 +55,9 @@ def table_root(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def read_model(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """The newest complete snapshot of a built model; a clear error when it is missing."""
-    df = read_snapshot(spark, table_root(warehouse, name))
+def read_model(spark: SparkSession, warehouse: str, name: str, release: releases.Release | None = None) -> DataFrame:
+    """A built model as released; a clear error when it is missing."""
+    df = releases.read(spark, warehouse, name, release)
     if name == "fct_tax_filing_summary":
         df = df.withColumn("tax_month", F.col("tax_month").cast("date")).select(*marts.TAX_FILING_COLUMNS)
     return df
@@ -118,18 +120,18 @@ def _write_output(spark: SparkSession, df: DataFrame, root: str, run: RunRecord,
 
 
 # build ---------------------------------------------------------------------------------------
-def build_marts(spark: SparkSession, source, warehouse: str, run_id: str | None = None,
-                stop_after: int | None = None, publish: bool = True) -> DataFrame:
-    """Stage the four feeds, compute order revenue and replace both marts in full.
-
-    Outputs are written in :data:`MODEL_ORDER`. With ``run_id`` of a stopped run, outputs
-    that run already completed are kept and the rest are written, so the end state is
-    that of one uninterrupted run. ``stop_after`` stops after that many outputs.
-    Returns the stored daily revenue mart.
+def write_models(spark: SparkSession, source, warehouse: str, run_id: str | None = None,
+                 stop_after: int | None = None) -> releases.Release:
+    """Stage the four feeds, compute order revenue and both marts, and store every model.
+
+    Readers don't see the new versions until the returned release is published.
+    ``source``: a folder, a :class:`FeedSource`, or raw feeds by name. Outputs are written in
+    :data:`MODEL_ORDER`. With ``run_id`` of a stopped run, outputs that run already completed
+    are kept and the rest are written. ``stop_after`` stops after that many outputs.
     """
-    src = source if isinstance(source, FeedSource) else FeedSource(str(source))
     run = start_run(spark, warehouse, run_id)
     written = 0
+    new = releases.Release()
     stored: dict[str, DataFrame] = {}
 
     def produce(name: str, compute, partition_by=None) -> None:
@@ -139,39 +141,112 @@ def build_marts(spark: SparkSession, source, warehouse: str, run_id: str | None
         if path is None:
             if stop_after is not None and written >= stop_after:
                 raise BuildInterrupted(f"stopped before {name}")
-            _write_output(spark, compute(), root, run, partition_by)
+            path = _write_output(spark, compute(), root, run, partition_by)
             written += 1
-        stored[name] = read_model(spark, warehouse, name)
+        new.tables[name] = {releases.WHOLE: f"{name}/{path.rsplit('/', 1)[-1]}"}
+        stored[name] = read_model(spark, warehouse, name, new)
+
+    def raw(feed: str) -> DataFrame:
+        return source[feed] if isinstance(source, dict) else read_feed(spark, source, feed)
 
     for name, feed in FEED_OF.items():
-        produce(name, lambda feed=feed: staging.STAGERS[feed](read_feed(spark, src, feed), run.started_at))
+        produce(name, lambda feed=feed: staging.STAGERS[feed](raw(feed), run.started_at))
     produce("int_order_revenue", lambda: revenue.build_order_revenue(stored))
     produce("fct_revenue_daily", lambda: marts.revenue_daily(stored["int_order_revenue"]))
     produce("fct_tax_filing_summary",
             lambda: marts.tax_filing_summary(stored["stg_tax_transactions"], stored["stg_orders"],
                                              run.started_at),
             partition_by="tax_month")
+    return new
+
+
+def build_marts(spark: SparkSession, source, warehouse: str, run_id: str | None = None,
+                stop_after: int | None = None, publish: bool = True) -> DataFrame:
+    """Build all models and replace both marts in full, together.
+
+    Takes the arguments of :func:`write_models`. ``publish`` also exposes the models by name
+    for ad hoc SQL. Returns the stored daily revenue mart.
+    """
+    new = write_models(spark, source, warehouse, run_id, stop_after)
+    releases.publish(spark, warehouse, new.tables)
     if publish:
-        publish_views(stored)
-    return stored["fct_revenue_daily"].select(*marts.DAILY_COLUMNS)
+        publish_views(built_models(spark, warehouse))
+    return read_model(spark, warehouse, "fct_revenue_daily").select(*marts.DAILY_COLUMNS)
+
 
+def built_models(spark: SparkSession, warehouse: str, release: releases.Release | None = None) -> dict:
+    """Every built model, all of one release."""
+    release = release or releases.current(spark, warehouse)
+    return {name: read_model(spark, warehouse, name, release) for name in MODEL_ORDER}
 
-def built_models(spark: SparkSession, warehouse: str) -> dict:
-    """Every built model, read from its newest complete snapshot."""
-    return {name: read_model(spark, warehouse, name) for name in MODEL_ORDER}
+
+class PublishingBlocked(RuntimeError):
+    """Raised, when asked for, after a build failed tests of severity error."""
+
+    def __init__(self, failed: list[str]):
+        super().__init__(f"not published, since these tests failed: {', '.join(failed)}")
+        self.failed = failed
+
+
+MART_TESTS = tuple(t.name for t in constraints.DEFAULT_TESTS if t.model.startswith("fct_"))
+
+
+def publish_tested_marts(spark: SparkSession, source, warehouse: str, error_tests=MART_TESTS,
+                         raise_on_failure: bool = False) -> DataFrame:
+    """Build all models, test them, and show them to readers only if no error test fails.
+
+    ``error_tests`` names the tests whose violations block publishing; the others only warn.
+    Returns one row per test with its severity, violations, status, and whether the build was
+    published. With ``raise_on_failure``, a blocked build raises :class:`PublishingBlocked`.
+    """
+    unknown = set(error_tests) - {t.name for t in constraints.DEFAULT_TESTS}
+    if unknown:
+        raise ValueError(f"no such tests: {', '.join(sorted(unknown))}")
+    new = write_models(spark, source, warehouse)
+    tests = [replace(t, severity="error" if t.name in error_tests else "warn") for t in constraints.DEFAULT_TESTS]
+    results = run_data_tests(spark, warehouse, tests, release=new).collect()  # one row per test
+    failed = [t.name for t, r in zip(tests, results) if r["status"] == "error"]
+    if not failed:
+        releases.publish(spark, warehouse, new.tables)
+    elif raise_on_failure:
+        raise PublishingBlocked(failed)
+    rows = [(r["model"], r["test"], r["column_name"], t.severity, r["violation_count"], r["status"], not failed)
+            for t, r in zip(tests, results)]
+    return spark.createDataFrame(rows, "model string, test string, column_name string, severity string, "
+                                       "violation_count bigint, status string, published boolean")
+
+
+MARTS = {"fct_revenue_daily": "total_net_revenue", "fct_tax_filing_summary": "total_tax_collected"}
+
+
+def mart_versions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows and total amount of each version of the marts still stored, numbered by release."""
+    parts = []
+    for name, amount in MARTS.items():
+        left = {path.rsplit("/", 1)[-1] for path in snapshots_of(spark, warehouse, name)}
+        for number, release in enumerate(releases.history(spark, warehouse), 1):
+            if release.tables[name][releases.WHOLE].rsplit("/", 1)[-1] in left:
+                parts.append(read_model(spark, warehouse, name, release).agg(
+                    F.lit(name).alias("mart"), F.lit(number).alias("build_number"),
+                    F.count(F.lit(1)).alias("row_count"), F.sum(amount).cast("decimal(18,2)").alias("total_amount")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # data tests --------------------------------------------------------------------------------------
 def run_data_tests(spark: SparkSession, warehouse: str, tests=constraints.DEFAULT_TESTS,
-                   run_id: str | None = None, parallel: int = 8) -> DataFrame:
+                   run_id: str | None = None, parallel: int = 8,
+                   release: releases.Release | None = None) -> DataFrame:
     """Run every data test over the built models, storing each test's violating rows.
 
     A violation never stops the run; the status of a violated test is its severity, ``warn``
     or ``error``. The tests are independent jobs and are submitted from a few threads at
     once. Returns one row per test with the count of rows it returned, read back from its
-    stored audit table.
+    stored audit table. ``release``: the versions to test, by default those readers see.
     """
-    models = built_models(spark, warehouse)
+    models = built_models(spark, warehouse, release)
     run = start_run(spark, warehouse, run_id) if run_id else None
 
     def store(t) -> str:

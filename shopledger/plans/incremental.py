@@ -19,7 +19,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.functions.dates import utc_instant
+from shopledger.functions.dates import as_utc, utc_instant
 from shopledger.operators import marts, revenue, staging
 from shopledger.sources.schemas import FEED_ID
 from shopledger.sources.tables import (
@@ -117,13 +117,7 @@ def _state_cutoff(spark: SparkSession, state_root: str):
     if path is None:
         return None
     doc = json.loads(read_text(spark, path + "/cutoff.json"))
-    return _as_utc(doc["cutoff"]) if doc.get("cutoff") else None
-
-
-def _as_utc(value) -> datetime:
-    """A datetime in UTC from text or a datetime; text without a zone is read as UTC."""
-    v = value if isinstance(value, datetime) else datetime.fromisoformat(str(value).replace("Z", "+00:00"))
-    return v.replace(tzinfo=timezone.utc) if v.tzinfo is None else v.astimezone(timezone.utc)
+    return as_utc(doc["cutoff"]) if doc.get("cutoff") else None
 
 
 def incremental_refresh(spark: SparkSession, raw: dict, mart_root: str, cutoff) -> DataFrame:
@@ -134,7 +128,7 @@ def incremental_refresh(spark: SparkSession, raw: dict, mart_root: str, cutoff)
     """
     state_root = mart_root.rstrip("/") + "_cutoffs"
     previous = _state_cutoff(spark, state_root)
-    cutoff = _as_utc(cutoff)
+    cutoff = as_utc(cutoff)
     if previous is not None and cutoff <= previous:
         return read_snapshot(spark, mart_root)
     seen = {f: _until(df, cutoff) for f, df in raw.items()}

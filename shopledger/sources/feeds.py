@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shopledger.sources.schemas import FEEDS, OPTIONAL_COLUMNS
-from shopledger.sources.tables import CSV_OPTIONS, resolve_snapshot
+from shopledger.sources.tables import CSV_READ_OPTIONS, resolve_snapshot
 
 
 class MissingColumnError(ValueError):
@@ -51,19 +51,28 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             name: str = "feed") -> DataFrame:
+             name: str = "feed", multi_line: bool = True) -> DataFrame:
     """Scan a CSV folder or file with a header.
 
+    An empty field is NULL, a quoted empty field is empty text. Without ``multi_line``, values
+    can't span lines, and Spark can split large files over tasks.
+
     With a schema, every column is read as text and then cast by name, so a file whose
     columns come in another order still binds correctly and a bad date raises. Without
     one, types are inferred.
     """
     path = resolve_snapshot(spark, path) or path
+    options = dict(CSV_READ_OPTIONS, multiLine=str(multi_line).lower())
     if schema is None:
-        return spark.read.options(**CSV_OPTIONS, inferSchema="true").csv(path)
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
-    raw = raw.select(*[F.col(c).cast(StringType()) for c in raw.columns])
-    return bind_schema(raw, schema, name)
+        return spark.read.options(**options, inferSchema="true").csv(path)
+    raw = spark.read.options(**options).csv(path)
+    return bind_schema(text_columns(raw, schema), schema, name)
+
+
+def text_columns(raw: DataFrame, schema: StructType) -> DataFrame:
+    """CSV columns as text; empty text is kept only in columns that will stay text."""
+    kept = {f.name for f in schema.fields if f.dataType == StringType()}
+    return raw.select(*[F.col(c) if c in kept else F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
 
 
 @dataclass(frozen=True)
@@ -72,6 +81,7 @@ class FeedSource:
 
     root: str
     fmt: str = "parquet"
+    multi_line: bool = True  # CSV values may span lines
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.{self.fmt}")
@@ -79,7 +89,7 @@ class FeedSource:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         schema = FEEDS.get(name)
         if self.fmt == "csv":
-            return read_csv(spark, self.path(name), schema, name)
+            return read_csv(spark, self.path(name), schema, name, self.multi_line)
         return read_parquet(spark, self.path(name), schema, name)
 
 

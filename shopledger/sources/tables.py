@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
+_written: set[str] = set()  # names of the snapshots this process wrote
 
 
 class TableNotBuiltError(FileNotFoundError):
@@ -30,7 +31,24 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _snapshot_name() -> str:
-    return f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    name = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    _written.add(name)
+    return name
+
+
+def remove_own_snapshot(spark: SparkSession, path: str) -> bool:
+    """Remove a snapshot if this process wrote it; says whether it did."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if name not in _written:
+        return False
+    fs, jpath = _fs(spark, path)
+    return bool(fs.delete(jpath, True))
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below a path."""
+    fs, jpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
 def list_snapshots(spark: SparkSession, root: str) -> list[str]:
@@ -130,6 +148,8 @@ def read_mart(spark: SparkSession, root: str) -> DataFrame:
 # may span lines, and spaces are not trimmed.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
+# No data holds this value for NULL. With Spark's own, quoted empty texts would be NULL as well.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def write_csv(df: DataFrame, root: str) -> str:

@@ -13,11 +13,16 @@ import pytest
 from compare import assert_same, duck
 from shopledger import jobs
 from shopledger.operators import (
-    audits_sql, constraints_sql, insights_sql, monitor_sql, rules_sql, staging_sql,
+    audits_sql, constraints_sql, insights_sql, monitor_sql, order_history_sql, rules_sql, staging_sql,
 )
 from shopledger.plans import incremental_sql
 
 CASES = {
+    "build_marts_from_csv": (jobs.build_marts_from_csv, staging_sql.REVENUE_DAILY_SQL),
+    "snapshot_orders": (jobs.snapshot_orders, order_history_sql.ORDER_HISTORY_SQL),
+    "order_status_transitions": (jobs.order_status_transitions, order_history_sql.ORDER_STATUS_TRANSITIONS_SQL),
+    "tax_filing_amendments": (jobs.tax_filing_amendments, order_history_sql.TAX_FILING_AMENDMENTS_SQL),
+    "monitor_freshness": (jobs.monitor_freshness, order_history_sql.FEED_FRESHNESS_SQL),
     "order_tax_rollup": (jobs.order_tax_rollup, staging_sql.ORDER_TAX_ROLLUP_SQL),
     "enrich_orders": (jobs.enrich_orders, staging_sql.ENRICHED_ORDERS_SQL),
     "order_revenue": (jobs.order_revenue, staging_sql.ORDER_REVENUE_SQL),
