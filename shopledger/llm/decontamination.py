@@ -63,7 +63,7 @@ def candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
     start = F.col("place") - F.col("offset")
     return (each.join(windows, "word")
             .where((start >= 0) & (start + F.size("window") <= F.col("n_words")))
-            .groupBy("_key").agg(F.collect_set(F.struct(start.alias("start"), "window", "item_ids")).alias("found")))
+            .groupBy("_key").agg(F.collect_set(F.struct(start.alias("start"), "window", "item_ids")).alias("_found")))
 
 
 def covered(spans: Column) -> Column:
@@ -81,7 +81,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n_words: int = WIN
     small = windows.count() <= MAX_BROADCAST_WINDOWS
     found = candidates(docs, F.broadcast(windows) if small else windows)
     checked = docs.withColumn("_key", document_key()).join(found, "_key", "left").withColumn("_words", words(F.col("text")))
-    exact = F.filter("found", lambda c: F.slice("_words", c.start + 1, F.size(c.window)) == c.window)
+    exact = F.filter("_found", lambda c: F.slice("_words", c.start + 1, F.size(c.window)) == c.window)
     checked = checked.withColumn("n_words", F.size("_words").cast("long")).withColumn("_hits", exact)
     spans = F.transform("_hits", lambda c: F.struct(c.start.alias("start"), (c.start + F.size(c.window)).alias("end")))
     ids = F.sort_array(F.array_distinct(F.flatten(F.transform("_hits", lambda c: c.item_ids))))
@@ -90,4 +90,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n_words: int = WIN
             .withColumn("item_ids", F.coalesce(ids, F.array().cast(windows.schema["item_ids"].dataType)))
             .withColumn("contaminated", (F.col("n_hit") > 0)
                         & (F.col("n_hit") * 100 >= F.col("n_words") * MIN_SHARE_PERCENT))
-            .drop("_key", "found", "_words", "_hits"))
+            .drop("_key", "_found", "_words", "_hits"))

@@ -14,6 +14,7 @@ document whose texts are read side by side; lines at the same place never remove
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -105,7 +106,10 @@ class Lines:
 
 def locate(batches):
     """``set_hash``, ``doc_id`` and ``line`` of every line with words; at the end, in rows of
-    their own, the packed counts of the lines' words."""
+    their own, the packed counts of the lines' words.
+
+    ``line`` is the line's number and, above its 32 bits, half of the text's CRC-32: it tells
+    documents with the same id, or without one, apart."""
     names = ["set_hash", "doc_id", "line", "part", "cells"]
     cells, ids = np.zeros(CELLS, np.uint32), None
     for batch in batches:
@@ -114,14 +118,15 @@ def locate(batches):
             lines = Lines(block.column("text"))
             cells += cell_counts(lines.words)
             n = len(lines)
+            texts = np.array([zlib.crc32(t.as_buffer()) >> 1 if t.is_valid else 0 for t in block.column("text")], np.int64)
             yield pa.RecordBatch.from_arrays([
                 pa.array(lines.set.view(np.int64)), block.column("doc_id").take(pa.array(lines.doc)),
-                pa.array(lines.number.astype(np.int32)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], names)
+                pa.array((texts[lines.doc] << 32) + lines.number), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], names)
     if ids is not None:
         part, packed = pack_cells(cells)
         n = len(part)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(n, pa.int64()), pa.nulls(n, ids), pa.nulls(n, pa.int32()), part, packed], names)
+            [pa.nulls(n, pa.int64()), pa.nulls(n, ids), pa.nulls(n, pa.int64()), part, packed], names)
 
 
 def prefix_postings(lines: Lines, n_buckets: int) -> dict[int, tuple[bytes, bytes]]:
@@ -289,7 +294,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_lines", "n_removed")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = docs.select("doc_id", "text").mapInArrow(
-        locate, f"set_hash long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, part long, cells binary"
+        locate, f"set_hash long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, line long, part long, cells binary"
     ).checkpoint()
     word_counts = add_up_cells(found.where("part IS NOT NULL").select("part", "cells"))
     lines = found.where("part IS NULL").select("set_hash", "doc_id", "line")
@@ -299,11 +304,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = firsts.join(later, "set_hash", "left").where("later OR n > 1").drop("n").checkpoint()
     judged = lines.join(repeated, "set_hash", "left").withColumn("removed", F.col("first").isNotNull() & (
         F.col("later").isNotNull() | ~F.struct("doc_id", "line").eqNullSafe(F.col("first"))))
-    by_doc = judged.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.collect_set(F.when(F.col("removed"), F.col("line"))).alias("_removed")) \
-        .withColumnRenamed("doc_id", "_id")
+    number = F.col("line").bitwiseAND(0xFFFFFFFF).cast("int")
+    by_doc = judged.groupBy(F.col("doc_id").alias("_id"), F.shiftright("line", 32).alias("_crc")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.collect_set(F.when(F.col("removed"), number)).alias("_removed"))
+    same = docs.doc_id.eqNullSafe(F.col("_id")) & (F.shiftright(F.crc32(F.col("text").cast("binary")), 1) == F.col("_crc"))
     rest = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_removed", i))
-    return docs.join(by_doc, docs.doc_id.eqNullSafe(F.col("_id")), "left").select(
+    return docs.join(by_doc, same, "left").select(
         *[F.when(F.size("_removed") > 0, F.array_join(rest, "\n")).otherwise(F.col("text")).alias("text")
           if c == "text" else F.col(c) for c in docs.columns],
         F.coalesce("n_lines", F.lit(0)).alias("n_lines"),

@@ -154,35 +154,35 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.nd
     return counted.get(-1, 0), np.array([counted.get(i, 0) for i in range(len(terms))])
 
 
-def build_index(docs: DataFrame, labelled: DataFrame, label: str, max_examples: int = MAX_EXAMPLES,
+def build_index(docs: DataFrame, labels: DataFrame, label: str, max_examples: int = MAX_EXAMPLES,
                 n_terms: int = TERMS) -> Index | None:
-    """An index of at most ``max_examples`` labelled documents of each label.
+    """An index of at most ``max_examples`` documents with each label in ``labels``.
 
     They are drawn by a hash of their id; rarity (IDF) counts all ``docs``. None without
     labelled documents.
     """
-    rows = labelled.where(F.col(label).isNotNull()).select("doc_id", "text", F.col(label).cast("int").alias("y"))
+    rows = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("y"))
     counts = Counter({r.y: r.n for r in rows.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()})
-    drawn = [draw(rows.where(F.col("y") == y), max_examples) for y in (0, 1)]
+    drawn = [draw(docs, rows.where(F.col("y") == y), max_examples) for y in (0, 1)]
     sample = pa.concat_tables(drawn)
     if sample.num_rows == 0:
         return None
-    texts, labels = sample.column("text").combine_chunks(), sample.column("y").to_numpy()
-    terms = telling_terms(texts, labels, n_terms)
+    texts, marks = sample.column("text").combine_chunks(), sample.column("y").to_numpy()
+    terms = telling_terms(texts, marks, n_terms)
     if len(terms) == 0:
         terms = np.zeros(1, np.uint64)
     n_docs, df = document_frequencies(docs, terms)
     index = Index(terms, np.log((1 + n_docs) / (1 + df)).astype(np.float32) + 0.01, *[np.zeros(0)] * 5, 0.0)
     weights = index.vectors(texts)
-    order = np.lexsort((weights.argmax(1), labels))  # alike examples share a block, for tight bounds
-    votes = np.array([counts[y] / max(1, drawn[y].num_rows) for y in (0, 1)])[labels]
+    order = np.lexsort((weights.argmax(1), marks))  # alike examples share a block, for tight bounds
+    votes = np.array([counts[y] / max(1, drawn[y].num_rows) for y in (0, 1)])[marks]
     silent = ~weights.any(1)
-    base = silent if silent.any() else np.ones(len(labels), bool)
+    base = silent if silent.any() else np.ones(len(marks), bool)
     ids = sample.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy()
     return Index(terms, index.idf, weights[order],
                  np.stack([weights[order][i:i + BLOCK].max(0) for i in range(0, len(order), BLOCK)]),
-                 labels[order], ids[order], votes[order],
-                 float((labels * votes)[base].sum() / votes[base].sum()))
+                 marks[order], ids[order], votes[order],
+                 float((marks * votes)[base].sum() / votes[base].sum()))
 
 
 def score_by_neighbours(docs: DataFrame, index: Index | None, name: str = "score",

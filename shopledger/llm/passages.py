@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.arrays import WHITE_SPACE, add_columns, span_hashes, spans_of, text_blocks, text_bytes
+from shopledger.llm.arrays import WHITE_SPACE, span_hashes, spans_of, text_blocks, text_bytes
 
 PASSAGE_WORDS = 64
 MAX_TRAINING_DOCS = 4_000
@@ -129,17 +129,17 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, seed: int = 7
     return model
 
 
-def draw(labelled: DataFrame, n: int) -> pa.Table:
-    """At most ``n`` labelled rows, drawn by a hash of their id. Texts are read for these only."""
-    ids = labelled.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(n).distinct()
-    drawn = labelled.join(F.broadcast(ids), "doc_id").limit(n).toArrow()
+def draw(docs: DataFrame, labels: DataFrame, n: int) -> pa.Table:
+    """At most ``n`` labelled documents, drawn by a hash of their id before any text is read."""
+    chosen = labels.orderBy(F.xxhash64("doc_id")).limit(n)
+    drawn = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(n).toArrow()
     return drawn.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def train(labelled: DataFrame, label: str, max_docs: int = MAX_TRAINING_DOCS) -> Model | None:
-    """A model from at most ``max_docs`` labelled documents; None if there are none."""
-    sample = draw(labelled.where(F.col(label).isNotNull()).select(
-        "doc_id", "text", F.col(label).cast("double").alias("y")), max_docs)
+def train(docs: DataFrame, labels: DataFrame, label: str, max_docs: int = MAX_TRAINING_DOCS) -> Model | None:
+    """A model from at most ``max_docs`` documents with a label in ``labels``; None if there are none."""
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("double").alias("y"))
+    sample = draw(docs, known, max_docs)
     if sample.num_rows == 0:
         return None
     return fit(sample.column("text").combine_chunks(), sample.column("y").to_numpy())
@@ -147,7 +147,11 @@ def train(labelled: DataFrame, label: str, max_docs: int = MAX_TRAINING_DOCS) ->
 
 def score_documents(docs: DataFrame, model: Model | None, name: str = "score",
                     keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with the chance that the label is 1 (0.5 without a model)."""
-    def make():
-        return (lambda texts: [model.score(texts)]) if model else (lambda texts: [np.full(len(texts), 0.5)])
-    return add_columns(docs, f"{name} double", make, keep)
+    """``docs`` with the chance that the label is 1 (0.5 without a model). Only texts leave the JVM."""
+    @F.arrow_udf("double")
+    def chance(texts: pa.Array) -> pa.Array:
+        scores = [model.score(part) if model else np.full(len(part), 0.5) for _, part in text_blocks(texts)]
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
+
+    rest = docs.drop(name)
+    return rest.select(*[c for c in rest.columns if keep is None or c in keep], chance("text").alias(name))

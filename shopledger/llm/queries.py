@@ -62,16 +62,15 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def training_rows(docs: DataFrame, spark: SparkSession, source_dir: str, label: str) -> DataFrame:
-    """Texts with a label that may be learned."""
-    labels = table(spark, source_dir, "labels").where(~held_out()).select("doc_id", F.col(label).alias("_label"))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def learnable_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels that may be learned."""
+    return table(spark, source_dir, "labels").where(~held_out())
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's chance of being marked good, by its passages."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
-    model = passages.train(training_rows(docs, spark, source_dir, "quality"), "_label")
+    model = passages.train(docs, learnable_labels(spark, source_dir), "quality")
     return passages.score_documents(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
@@ -79,7 +78,7 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's chance of being toxic, with the labelled documents nearest to it."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
-    index = neighbours.build_index(docs, training_rows(docs, spark, source_dir, "toxic"), "_label")
+    index = neighbours.build_index(docs, learnable_labels(spark, source_dir), "toxic")
     return neighbours.score_by_neighbours(docs, index, keep=["doc_id"]).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         F.col("score_examples").alias("nearest_examples"))

@@ -23,9 +23,9 @@ OPERATORS = {
     "near": near_duplicates.find_near_duplicates,
     "lines": line_dedup.remove_repeated_lines,
     "shards": sharding.shard_documents,
-    "quality": lambda d: passages.score_documents(d, passages.train(d.withColumn("y", F.lit(1)), "y")),
+    "quality": lambda d: passages.score_documents(d, passages.train(d, d.select("doc_id", F.lit(1).alias("y")), "y")),
     "toxicity": lambda d: neighbours.score_by_neighbours(
-        d, neighbours.build_index(d, d.withColumn("y", (F.col("doc_id") % 2).cast("int")), "y")),
+        d, neighbours.build_index(d, d.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("y")), "y")),
     "benchmark": lambda d: decontamination.find_contamination(
         d, d.select(F.col("doc_id").alias("item_id"), "text").where("doc_id = 1")),
 }
@@ -48,6 +48,19 @@ def test_clashing_columns_are_replaced(docs):
     assert line_dedup.remove_repeated_lines(clash).columns.count("n_lines") == 1
 
 
+def test_documents_without_an_id_lose_only_their_own_repeats(spark, docs):
+    rows = [(None, "only this row says seven unique things"), (None, "another text begins here\nonly here it goes on"),
+            (3, "another text begins here\nand ends")]
+    odd = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted(r.text for r in line_dedup.remove_repeated_lines(odd).collect())
+    assert left == ["and ends", "another text begins here\nonly here it goes on", "only this row says seven unique things"]
+
+
+def test_benchmark_search_takes_any_column_name(docs):
+    found = OPERATORS["benchmark"](docs.withColumn("found", F.lit(7)))
+    assert {r.found for r in found.collect()} == {7}
+
+
 def test_passages_of_earlier_documents_are_cut(docs):
     got = {r.doc_id: bytes(r.kept) for r in suffixes.remove_repeated_passages(docs.where("doc_id < 7")).collect()}
     seen: set[bytes] = set()
