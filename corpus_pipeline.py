@@ -10,31 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm import decontamination, encoding, line_dedup, near_duplicates, passages
-from shopledger.llm.queries import table, training_rows
-from shopledger.session import work_folder
+from shopledger.llm.queries import learnable_labels, table
+from shopledger.session import checkpoint_dir, work_folder
 
 MIN_QUALITY = 0.3
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Ids and texts, and all other columns in ``_row``, where no operator's own columns clash with them."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("_row"))
+
+
+def put_back(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return found.select(*[F.col(c) if c in ("doc_id", "text") else F.col("_row")[c].alias(c) for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops documents that the passage classifier, learned from ``labels``, rejects."""
-    model = passages.train(training_rows(docs, spark, source_dir, "quality"), "_label")
+    model = passages.train(docs, learnable_labels(spark, source_dir), "quality")
     scored = passages.score_documents(docs, model, "_score")
     return scored.where(F.col("_score") >= MIN_QUALITY).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Takes out lines like an earlier one. Documents that lose all their words go."""
-    table(spark, source_dir, "documents")
-    left = line_dedup.remove_repeated_lines(docs)
-    left = left.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
+    checkpoint_dir(spark)
+    left = line_dedup.remove_repeated_lines(set_aside(docs))
+    left = put_back(left.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines"))), docs)
     return left.select([F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c
                         for c in docs.columns])
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the first document of each class of near duplicates."""
-    table(spark, source_dir, "documents")
+    checkpoint_dir(spark)
     first = near_duplicates.find_near_duplicates(docs).where("is_representative") \
         .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     hashed = docs.withColumn("_text_hash", near_duplicates.text_hash())
@@ -44,8 +54,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops documents with passages of the benchmark."""
-    found = decontamination.find_contamination(docs, table(spark, source_dir, "benchmark"))
-    return found.where(~F.col("contaminated")).select(docs.columns)
+    found = decontamination.find_contamination(set_aside(docs), table(spark, source_dir, "benchmark"))
+    return put_back(found.where(~F.col("contaminated")), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
