@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 2_000_000
-UNPACKED_BYTES = 500_000  # numpy needs some fifty times a block's bytes
+# numpy needs some fifty times a block's bytes
+BLOCK_BYTES = 1_000_000
+UNPACKED_BYTES = 500_000
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -36,10 +37,10 @@ def blocks(batch: pa.RecordBatch, column: str = "text", max_bytes: int = BLOCK_B
         first = last
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """``blocks`` of texts alone, each with the number of its first text."""
     first = 0
-    for part in blocks(pa.record_batch([texts], ["text"])):
+    for part in blocks(pa.record_batch([texts], ["text"]), max_bytes=max_bytes):
         yield first, part.column("text")
         first += len(part)
 

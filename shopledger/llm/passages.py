@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.arrays import WHITE_SPACE, span_hashes, spans_of, text_blocks, text_bytes
+from shopledger.llm.arrays import UNPACKED_BYTES, WHITE_SPACE, span_hashes, spans_of, text_blocks, text_bytes
 
 PASSAGE_WORDS = 64
 MAX_TRAINING_DOCS = 4_000
@@ -150,7 +150,7 @@ def score_documents(docs: DataFrame, model: Model | None, name: str = "score",
     """``docs`` with the chance that the label is 1 (0.5 without a model). Only texts leave the JVM."""
     @F.arrow_udf("double")
     def chance(texts: pa.Array) -> pa.Array:
-        scores = [model.score(part) if model else np.full(len(part), 0.5) for _, part in text_blocks(texts)]
+        scores = [model.score(part) if model else np.full(len(part), 0.5) for _, part in text_blocks(texts, UNPACKED_BYTES)]
         return pa.array(np.concatenate([np.zeros(0), *scores]))
 
     rest = docs.drop(name)
