@@ -1,11 +1,14 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-The examples form an inverted index in blocks. Each block keeps the largest weight of every
-term, which bounds the cosine that any of its examples can reach; a block is read only while
-that bound beats a document's k-th best so far, so the neighbours are exact.
+The examples form an inverted index: per term, the examples that hold it and their weights, in
+blocks of examples. Each block keeps the largest weight of every term, which bounds the cosine
+that any of its examples can reach; its postings are read only while that bound beats a
+document's k-th best so far, so the neighbours are exact.
+The index holds every term whose presence depends on the label beyond chance. Other words say
+nothing about it, and with them the nearest examples are those on the same subject.
 NULL and empty texts, and texts without a term of the index, score as the examples without
 terms do. Rows with a NULL label are not examples. Ties between equally near examples go to
-the earlier block.
+the earlier block. Repeated rows get equal scores.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from shopledger.llm.arrays import add_columns, mix, shingle_hashes, span_hashes,
 from shopledger.llm.passages import draw
 
 MAX_EXAMPLES = 3_000  # of each label
-TERMS = 128
+MIN_CHI_SQUARED = 20.0  # one term in 130,000 gets there by chance
 NEIGHBOURS = 15
 BLOCK = 64
 
@@ -76,8 +79,8 @@ def without_copies(texts: pa.Array) -> np.ndarray:
     return first
 
 
-def telling_terms(texts: pa.Array, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """The terms whose presence depends most on the label (chi-squared), sorted by hash."""
+def telling_terms(texts: pa.Array, labels: np.ndarray, min_chi: float) -> np.ndarray:
+    """The terms whose presence depends on the label (chi-squared), sorted by hash."""
     once = without_copies(texts)
     texts, labels = texts.filter(pa.array(once)), labels[once]
     doc, words, _ = term_counts(texts)
@@ -87,58 +90,85 @@ def telling_terms(texts: pa.Array, labels: np.ndarray, n_terms: int) -> np.ndarr
     df1 = np.bincount(place, labels[doc], len(terms))
     chance = df * n1 / n
     chi = (df1 - chance) ** 2 / np.maximum(chance * (1 - n1 / n) * (1 - df / (n + 1)), 1e-9)
-    return np.sort(terms[np.lexsort((terms, -chi))[:n_terms]])
+    return terms[chi >= min_chi]
+
+
+def weigh(texts: pa.Array, terms: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts, places of terms and TF-IDF weights; each text's weights have length one."""
+    text, term, counts = term_counts(texts, terms)
+    weight = (1 + np.log(counts)) * idf[term]
+    length = np.sqrt(np.bincount(text, weight ** 2, len(texts)))
+    return text, term, weight / length[text]
+
+
+class Postings:
+    """Examples by block and term, with each block's largest weight per term."""
+
+    def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, n_examples: int, n_terms: int):
+        list_of = example // BLOCK * n_terms + term
+        order = np.lexsort((example, list_of))
+        self.n_examples, self.n_blocks = n_examples, -(-n_examples // BLOCK)
+        self.example, self.weight = example[order], weight[order]
+        self.starts = np.searchsorted(list_of[order], np.arange(self.n_blocks * n_terms + 1))
+        self.largest = np.zeros((self.n_blocks, n_terms))
+        np.maximum.at(self.largest, (example // BLOCK, term), weight)
+
+    def cosines(self, block: int, text: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+        """Cosines of ``n`` texts with the block's examples, from the postings of the texts' terms."""
+        first = block * BLOCK
+        size = min(BLOCK, self.n_examples - first)
+        at = block * self.largest.shape[1] + term
+        found = self.starts[at + 1] - self.starts[at]
+        ends = np.cumsum(found)
+        posting = np.arange(found.sum()) + np.repeat(self.starts[at] - ends + found, found)
+        cell = np.repeat(text, found) * size + self.example[posting] - first
+        return np.bincount(cell, np.repeat(weight, found) * self.weight[posting], n * size).reshape(n, size)
+
+    def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int,
+                k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines and places of the k examples nearest to each of ``n`` texts, nearest first."""
+        bounds = np.stack([np.bincount(text, weight * most[term], n) for most in self.largest], 1)
+        best = np.full((n, k), -1.0)
+        which = np.zeros((n, k), np.int64)
+        # Blocks that promise most to most texts first, so that the others can be skipped.
+        for block in np.argsort(-bounds.sum(0), kind="stable"):
+            open_ = bounds[:, block] > best[:, -1]
+            if not open_.any():
+                continue
+            mine = open_[text]
+            row = np.cumsum(open_) - 1
+            cosines = self.cosines(block, row[text[mine]], term[mine], weight[mine], row[-1] + 1)
+            found = np.concatenate([best[open_], cosines], 1)
+            places = np.concatenate([which[open_], np.broadcast_to(
+                block * BLOCK + np.arange(cosines.shape[1]), cosines.shape)], 1)
+            top = np.argsort(-found, axis=1, kind="stable")[:, :k]
+            best[open_] = np.take_along_axis(found, top, 1)
+            which[open_] = np.take_along_axis(places, top, 1)
+        return best, which
 
 
 @dataclass
 class Index:
-    """Examples in blocks, with each block's largest weight per term."""
+    """Labelled examples and their postings."""
 
     terms: np.ndarray
     idf: np.ndarray
-    weights: np.ndarray  # examples x terms, of unit length
-    largest: np.ndarray  # blocks x terms
+    postings: Postings
     labels: np.ndarray
     ids: np.ndarray
     votes: np.ndarray  # labelled rows that an example stands for
     without_terms: float  # score of a text without terms
 
-    def vectors(self, texts: pa.Array) -> np.ndarray:
-        """TF-IDF rows of unit length; a text without terms is all zeros."""
-        doc, term, counts = term_counts(texts, self.terms)
-        rows = np.zeros((len(texts), len(self.terms)), np.float32)
-        rows[doc, term] = (1 + np.log(counts)) * self.idf[term]
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-
-    def nearest(self, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Cosines and places of each row's k nearest examples, nearest first."""
-        bounds = rows @ self.largest.T
-        best = np.full((len(rows), k), -1.0, np.float32)
-        which = np.zeros((len(rows), k), np.int64)
-        # Blocks that promise most to most rows first, so that the others can be skipped.
-        for b in np.argsort(-bounds.sum(0), kind="stable"):
-            open_ = np.flatnonzero(bounds[:, b] > best[:, -1])
-            if len(open_) == 0:
-                continue
-            block = self.weights[b * BLOCK:(b + 1) * BLOCK]
-            found = np.concatenate([best[open_], rows[open_] @ block.T], 1)
-            places = np.concatenate([which[open_], np.broadcast_to(
-                np.arange(b * BLOCK, b * BLOCK + len(block)), (len(open_), len(block)))], 1)
-            top = np.argsort(-found, axis=1, kind="stable")[:, :k]
-            best[open_] = np.take_along_axis(found, top, 1)
-            which[open_] = np.take_along_axis(places, top, 1)
-        return best, which
-
     def score(self, texts: pa.Array, k: int = NEIGHBOURS) -> list:
         """Votes of the k nearest examples, by cosine, and these examples' ids."""
-        rows = self.vectors(texts)
-        cosines, which = self.nearest(rows, min(k, len(self.labels)))
+        text, term, weight = weigh(texts, self.terms, self.idf)
+        cosines, which = self.postings.nearest(text, term, weight, len(texts), min(k, len(self.labels)))
         # The square of the distance between unit vectors is 2 - 2 cosine.
-        weight = np.where(cosines >= 0, 1 / (2.05 - 2 * cosines), 0) * self.votes[which]
-        score = (weight * self.labels[which]).sum(1) / np.maximum(weight.sum(1), 1e-12)
-        known = rows.any(1)
+        vote = np.where(cosines >= 0, 1 / (2.05 - 2 * cosines), 0) * self.votes[which]
+        score = (vote * self.labels[which]).sum(1) / np.maximum(vote.sum(1), 1e-12)
+        known = np.bincount(text, minlength=len(texts)) > 0
         evidence = [self.ids[w].tolist() if ok else [] for w, ok in zip(which, known)]
-        return [np.where(known, score, self.without_terms).astype(float), pa.array(evidence, pa.list_(pa.int64()))]
+        return [np.where(known, score, self.without_terms), pa.array(evidence, pa.list_(pa.int64()))]
 
 
 def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:
@@ -155,7 +185,7 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.nd
 
 
 def build_index(docs: DataFrame, labels: DataFrame, label: str, max_examples: int = MAX_EXAMPLES,
-                n_terms: int = TERMS) -> Index | None:
+                min_chi: float = MIN_CHI_SQUARED) -> Index | None:
     """An index of at most ``max_examples`` documents with each label in ``labels``.
 
     They are drawn by a hash of their id; rarity (IDF) counts all ``docs``. None without
@@ -168,21 +198,22 @@ def build_index(docs: DataFrame, labels: DataFrame, label: str, max_examples: in
     if sample.num_rows == 0:
         return None
     texts, marks = sample.column("text").combine_chunks(), sample.column("y").to_numpy()
-    terms = telling_terms(texts, marks, n_terms)
+    terms = telling_terms(texts, marks, min_chi)
     if len(terms) == 0:
         terms = np.zeros(1, np.uint64)
     n_docs, df = document_frequencies(docs, terms)
-    index = Index(terms, np.log((1 + n_docs) / (1 + df)).astype(np.float32) + 0.01, *[np.zeros(0)] * 5, 0.0)
-    weights = index.vectors(texts)
-    order = np.lexsort((weights.argmax(1), marks))  # alike examples share a block, for tight bounds
+    idf = np.log((1 + n_docs) / (1 + df)) + 0.01
     votes = np.array([counts[y] / max(1, drawn[y].num_rows) for y in (0, 1)])[marks]
-    silent = ~weights.any(1)
-    base = silent if silent.any() else np.ones(len(marks), bool)
     ids = sample.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy()
-    return Index(terms, index.idf, weights[order],
-                 np.stack([weights[order][i:i + BLOCK].max(0) for i in range(0, len(order), BLOCK)]),
-                 marks[order], ids[order], votes[order],
-                 float((marks * votes)[base].sum() / votes[base].sum()))
+    example, term, weight = weigh(texts, terms, idf)
+    heaviest = np.full(len(marks), -1)
+    by_weight = np.argsort(weight, kind="stable")
+    heaviest[example[by_weight]] = term[by_weight]
+    base = heaviest < 0 if (heaviest < 0).any() else np.ones(len(marks), bool)
+    order = np.lexsort((heaviest, marks))  # alike examples share a block, for tight bounds
+    place = np.argsort(order)
+    return Index(terms, idf, Postings(place[example], term, weight, len(marks), len(terms)),
+                 marks[order], ids[order], votes[order], float((marks * votes)[base].sum() / votes[base].sum()))
 
 
 def score_by_neighbours(docs: DataFrame, index: Index | None, name: str = "score",
