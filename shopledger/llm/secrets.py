@@ -3,6 +3,7 @@
 Three fixed patterns find secrets in each text. Long random-looking strings that they miss
 are reported too, but only while few owners hold them: a key in many owners' repositories
 is a copied example, one held by a single owner is likely live.
+A text's spans are found in a few passes over its matches, however many there are.
 NULL and empty texts have no spans. Repeated rows each get the same result. A NULL
 repository or owner is not counted.
 """
@@ -20,9 +21,27 @@ PATTERNS = {
 }
 LONG_STRING = r"[A-Za-z0-9+/_=-]{20,}"
 MAX_OWNERS = 2
+RUN = 200
+FAR = 2**31 - 1
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value_hash:bigint>>"
 
 
+def running(values: Column, start: int, combine) -> Column:
+    """``combine`` of each value and all before it, as numbers.
+
+    Results collect in short runs, since adding to one long array copies it each time.
+    """
+    def step(state: Column, value: Column) -> Column:
+        now, full = combine(state.now, value), F.size(state.run) >= RUN
+        return F.struct(now.alias("now"),
+                        F.when(full, F.array(now)).otherwise(F.concat(state.run, F.array(now))).alias("run"),
+                        F.when(full, F.concat(state.runs, F.array(state.run))).otherwise(state.runs).alias("runs"))
+
+    empty = F.struct(F.lit(start).alias("now"), F.array().cast("array<int>").alias("run"),
+                     F.array().cast("array<array<int>>").alias("runs"))
+    return F.aggregate(values, empty, step, lambda s: F.flatten(F.concat(s.runs, F.array(s.run))))
+
+
 def find_spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int,
                wanted=lambda value: F.lit(True)) -> Column:
     """Spans of a pattern's leftmost matches: code point offsets, end exclusive.
@@ -32,22 +51,28 @@ def find_spans(text: Column, kind: str, rank: int, pattern: str, group: int, lea
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    pieces = F.zip_with(F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
-                                   lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m).alias("len"))),
-                        values, lambda p, v: F.struct(p.gap.alias("gap"), p.len.alias("len"), v.alias("value")))
-
-    def step(state: Column, p: Column) -> Column:
-        start = state.at + p.gap
-        end = start + p.len
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                        end.alias("end"), F.xxhash64(p.value).alias("value_hash"))
-        keep = (F.length(p.value) >= least) & wanted(p.value)
-        return F.struct(end.alias("at"),
-                        F.when(keep, F.concat(state.spans, F.array(span))).otherwise(state.spans).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(pieces, start, step, lambda s: s.spans)) \
-        .otherwise(F.array().cast(SPAN))
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    ends = running(F.zip_with(gaps, found, lambda gap, m: F.length(gap) + F.length(m)), 0, lambda at, n: at + n)
+    matches = F.zip_with(F.zip_with(found, ends, lambda m, end: F.struct((end - F.length(m)).alias("start"), end.alias("end"))),
+                         values, lambda m, v: F.struct(m.start.alias("start"), m.end.alias("end"), v.alias("value")))
+    kept = F.filter(matches, lambda m: (F.length(m.value) >= least) & wanted(m.value))
+    spans = F.transform(kept, lambda m: F.struct(
+        m.start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), m.end.alias("end"),
+        F.xxhash64(m.value).alias("value_hash")))
+    return F.when(F.size(found) > 0, spans.cast(SPAN)).otherwise(F.array().cast(SPAN))
+
+
+def apart_from_base(spans: str) -> Column:
+    """The other spans among ``spans``, sorted, that overlap none of the fixed patterns' spans."""
+    def edge(side: str, otherwise: int) -> Column:
+        return F.transform(spans, lambda s: F.when(s.rank < len(PATTERNS), s[side]).otherwise(otherwise))
+
+    before = running(edge("end", 0), 0, F.greatest)
+    after = F.reverse(running(F.reverse(edge("start", FAR)), FAR, F.least))
+    free = F.zip_with(before, after, lambda b, a: F.struct(b.alias("before"), a.alias("after")))
+    placed = F.zip_with(spans, free, lambda s, f: F.struct(s.alias("span"), (
+        (s.rank == len(PATTERNS)) & (f.before <= s.start) & (f.after >= s.end)).alias("apart")))
+    return F.transform(F.filter(placed, lambda p: p.apart), lambda p: p.span)
 
 
 def looks_random(value: Column) -> Column:
@@ -63,9 +88,11 @@ def scan(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     base = F.concat(*(find_spans(text, kind, rank, *spec) for rank, (kind, spec) in enumerate(PATTERNS.items())))
     other = find_spans(text, "owned", len(PATTERNS), LONG_STRING, 0, 20, looks_random)
     found = docs.select("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"),
-                        F.xxhash64(text).alias("text_hash"), base.alias("base"), other.alias("other"))
-    outside = F.filter("other", lambda o: ~F.exists("base", lambda b: (b.start < o.end) & (o.start < b.end)))
-    return found.withColumn("base", F.array_sort("base")).withColumn("other", outside)
+                        F.xxhash64(text).alias("text_hash"), F.array_sort(base).alias("base"), other.alias("other"))
+    both = F.when((F.size("base") > 0) & (F.size("other") > 0), F.array_sort(F.concat("base", "other")))
+    return (found.withColumn("both", both)
+            .withColumn("other", F.when(F.col("both").isNull(), F.col("other")).otherwise(apart_from_base("both")))
+            .drop("both"))
 
 
 def ownership(found: DataFrame) -> DataFrame:
