@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 BLOCK_BYTES = 1_000_000
 UNPACKED_BYTES = 500_000
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+LONG_SPAN = 256
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -109,9 +111,16 @@ def running_sums(data: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of spans of the data, alike in every process."""
+    """64-bit hashes of spans of the data, alike in every process.
+
+    Some long regular spans have equal sums, so long ones are hashed as a whole.
+    """
     sums = running_sums(data)
-    return mix((sums[ends] - sums[starts]) * _powers[1][starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * _powers[1][starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN):
+        digest = hashlib.blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
 
 
 def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:

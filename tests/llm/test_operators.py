@@ -183,6 +183,26 @@ def test_secrets_keep_base_spans_and_add_owned_ones(spark):
     assert found[9] == [("assign", 0, 24), ("owned", 25, 45)]
 
 
+def test_secret_spans_equal_those_of_plain_patterns(spark):
+    # Made-up secrets of every kind, many in one text, some inside others.
+    import random
+    random.seed(6)
+    parts = ["token=", "Secret: '", "AKIA", "ABCD1234EFGH5678", "0123456789abcdef" * 2, "Zx9Kq2Lm8Np4Rt6Vw1Yb", " ", "\n",
+             "é😀", "short", "="]
+    texts = ["".join(random.choices(parts, k=n)) for n in (0, 1, *range(2, 60), 5000)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in secrets.scan_secrets(docs).collect()}
+    for i, text in enumerate(texts):
+        base = sorted((m.start(), rank, kind, m.end()) for rank, (kind, (pattern, group, least)) in enumerate(secrets.PATTERNS.items())
+                      for m in re.finditer(pattern, text) if len(m[group]) >= least)
+        taken = {at for start, _, _, end in base for at in range(start, end)}
+        other = [(m.start(), 3, "owned", m.end()) for m in re.finditer(secrets.LONG_STRING, text)
+                 if re.search("[0-9].*[0-9]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[a-z]", m[0])
+                 and len(set(m[0])) >= 10 and not taken & set(range(m.start(), m.end()))]
+        assert [(s.start, s.rank, s.kind, s.end) for s in found[i].base] == base
+        assert [(s.start, s.rank, s.kind, s.end) for s in found[i].spans] == sorted(base + other)
+
+
 def test_shards_are_even_and_rebalancing_moves_little(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("text"))
     before = sharding.shard_documents(docs, 4).cache()
@@ -207,15 +227,31 @@ def test_held_out_labels_are_predicted(spark, data_dir, docs):
     assert toxic.where("predicted = toxic").count() >= 0.85 * toxic.count()
 
 
-def test_nearest_examples_are_exact(docs):
-    texts = pa.array([f"{a} {b} filler" for a in ("one", "two", "three", "four") for b in ("x", "y", "z", "w")] * 20)
+def test_nearest_examples_are_exact():
+    random = np.random.default_rng(5)
+    words = np.array([f"w{i}" for i in range(300)])
+    texts = pa.array([" ".join(random.choice(words[i % 7 * 40:], 20)) for i in range(500)] + ["", None, "w1"])
     terms = np.unique(neighbours.term_counts(texts)[1])
-    index = neighbours.Index(terms, np.ones(len(terms), np.float32), *[np.zeros(0)] * 5, 0.0)
-    index.weights = index.vectors(texts)
-    index.largest = np.stack([index.weights[i:i + 64].max(0) for i in range(0, len(texts), 64)])
-    best, _ = index.nearest(index.weights[:16], 5)
-    brute = -np.sort(-(index.weights[:16] @ index.weights.T), axis=1)[:, :5]
-    assert np.allclose(best, brute, atol=1e-6)
+    idf = random.random(len(terms)) + 0.1
+    text, term, weight = neighbours.weigh(texts, terms, idf)
+    rows = np.zeros((len(texts), len(terms)))
+    rows[text, term] = weight
+    assert np.allclose(np.linalg.norm(rows, axis=1)[:500], 1)
+    best, which = neighbours.Postings(text, term, weight, len(texts), len(terms)).nearest(text, term, weight, len(texts), 9)
+    cosines = rows @ rows.T
+    assert np.allclose(best, -np.sort(-cosines, axis=1)[:, :9])
+    assert np.allclose(best, np.take_along_axis(cosines, which, 1))
+
+
+def test_long_regular_words_have_hashes_of_their_own(spark):
+    # Two different words whose letters alternate so that their polynomial hashes are equal.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    _, _, hashes, _ = encoding.split_words(pa.array([word, other]))
+    assert len(set(hashes.tolist())) == 2
+    encode = encoding.encoder(encoding.ranks_path(None)).encode_ordinary
+    docs = spark.createDataFrame([(1, f"{word}\n{other}")], "doc_id long, text string")
+    assert encoding.encode_documents(docs).first().token_ids == encode(f"{word}\n{other}")
 
 
 def test_word_pattern_of_benchmark_items():
