@@ -646,7 +646,7 @@ def streaming_order_updates(spark: SparkSession, source_dir: str, out_root: str
     """The current-state order table kept current from the order stream."""
     out = out_root or work_folder(spark, "stream_orders")
     streaming.streaming_order_updates(spark, source_dir, out, max_files_per_trigger=1)
-    return read_snapshot(spark, f"{out}/current_orders")
+    return order_store.current_orders(spark, out)
 
 
 def hourly_feed_arrivals(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.money import money
 
 ROW_COUNT = "row_count"
+FAILED_TEST = "failed_test"
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -173,6 +174,14 @@ class DataTest:
             return revenue_reconciliation(df, **self.kwargs)
         raise ValueError(f"unknown test {self.test}")
 
+    def breaks(self) -> Column | None:
+        """Whether a row violates the test, if that shows in the row alone."""
+        if self.test == "not_null":
+            return F.col(self.column_name).isNull()
+        if self.test == "accepted_range":
+            return F.col(self.column_name).isNotNull() & ~in_range(self.column_name, **self.kwargs)
+        return None
+
     @property
     def name(self) -> str:
         col = self.column_name.replace(",", "__")
@@ -223,6 +232,23 @@ DEFAULT_TESTS = (
 NOT_NULL_TESTS = tuple(t for t in DEFAULT_TESTS if t.test == "not_null")
 
 
+def violations(models: dict, tests) -> DataFrame:
+    """The violating rows of several tests on one model, each with its test in ``failed_test``.
+
+    One pass over the model answers all tests that look at single rows. A column that a test
+    doesn't return is NULL in its rows.
+    """
+    by_row = [t for t in tests if t.breaks() is not None]
+    parts = [t.run(models).select(F.lit(t.name).alias(FAILED_TEST), "*") for t in tests if t.breaks() is None]
+    if by_row:
+        names = F.array_compact(F.array(*[F.when(t.breaks(), t.name) for t in by_row]))
+        parts.insert(0, models[by_row[0].model].select(F.explode(names).alias(FAILED_TEST), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
 def run_constraints(models: dict, tests=DEFAULT_TESTS) -> DataFrame:
     """One row per test: model, test, column, violation count and status (``pass`` or its severity).
 

@@ -3,7 +3,7 @@
 Layout under ``warehouse``: one stored table per model (``stg_orders``,
 ``stg_tax_transactions``, ``stg_fulfillment_costs``, ``stg_refunds``,
 ``int_order_revenue``, ``fct_revenue_daily``, ``fct_tax_filing_summary``), one audit
-table per data test under ``audit/``, the monitor report under ``reports/`` and run
+table per tested model under ``audit/``, the monitor report under ``reports/`` and run
 records under ``_runs/``. Every model is written whole as a new version, and one release shows
 all new versions to readers at once (see :mod:`shopledger.sources.releases`), so a build that
 stops, or fails its tests, leaves them on the release before.
@@ -27,7 +27,7 @@ from shopledger.operators import constraints, marts, monitor, revenue, staging
 from shopledger.sources import releases
 from shopledger.sources.feeds import FeedSource, read_feed
 from shopledger.sources.tables import (
-    exists, list_snapshots, read_snapshot, read_text, resolve_snapshot, write_snapshot, write_text,
+    TableNotBuiltError, exists, list_snapshots, read_text, resolve_snapshot, write_snapshot, write_text,
     write_text_atomically,
 )
 
@@ -241,37 +241,51 @@ def run_data_tests(spark: SparkSession, warehouse: str, tests=constraints.DEFAUL
                    release: releases.Release | None = None) -> DataFrame:
     """Run every data test over the built models, storing each test's violating rows.
 
-    A violation never stops the run; the status of a violated test is its severity, ``warn``
-    or ``error``. The tests are independent jobs and are submitted from a few threads at
-    once. Returns one row per test with the count of rows it returned, read back from its
-    stored audit table. ``release``: the versions to test, by default those readers see.
+    The tests on a model run as one job, which writes one audit table with a part per test
+    (see :func:`read_violations`). A violation never stops the run; the status of a violated
+    test is its severity, ``warn`` or ``error``. Returns one row per test, in their order, with
+    the count of its stored rows. ``release``: the versions to test, by default those readers see.
     """
     models = built_models(spark, warehouse, release)
     run = start_run(spark, warehouse, run_id) if run_id else None
+    by_model: dict[str, list] = {}
+    for t in tests:
+        by_model.setdefault(t.model, []).append(t)
 
-    def store(t) -> str:
-        root = table_root(warehouse, f"audit/{t.name}")
-        if not (run and _done_in_run(spark, root, run)):
-            violations = t.run(models)
-            if run:
-                _write_output(spark, violations, root, run)
-            else:
-                write_snapshot(violations, root)
-        return root
+    def store(model: str) -> str:
+        root = table_root(warehouse, f"audit/{model}")
+        path = _done_in_run(spark, root, run) if run else None
+        if path is None:
+            # The rows of a test meet, so that its part gets few files.
+            found = constraints.violations(models, by_model[model]).hint("rebalance", constraints.FAILED_TEST)
+            path = (_write_output(spark, found, root, run, constraints.FAILED_TEST) if run
+                    else write_snapshot(found, root, partition_by=constraints.FAILED_TEST))
+        return path
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        roots = list(pool.map(store, tests))
-    parts = []
-    for t, root in zip(tests, roots):
-        stored = read_snapshot(spark, root)
-        parts.append(stored.agg(F.count(F.lit(1)).alias("violation_count")).select(
-            F.lit(t.model).alias("model"), F.lit(t.test).alias("test"),
-            F.lit(t.column_name).alias("column_name"), "violation_count",
-            F.when(F.col("violation_count") == 0, "pass").otherwise(t.severity).alias("status")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        paths = list(pool.map(store, by_model))
+    counts = None
+    for path in paths:
+        stored = spark.read.schema(f"{constraints.FAILED_TEST} string").parquet(path)
+        part = stored.groupBy(constraints.FAILED_TEST).agg(F.count(F.lit(1)).alias("violations"))
+        counts = part if counts is None else counts.unionByName(part)
+    declared = spark.createDataFrame(
+        [(i, t.name, t.model, t.test, t.column_name, t.severity) for i, t in enumerate(tests)],
+        f"number int, {constraints.FAILED_TEST} string, model string, test string, column_name string, severity string")
+    count = F.coalesce("violations", F.lit(0)).cast("long")
+    return declared.join(counts, constraints.FAILED_TEST, "left").orderBy("number").select(
+        "model", "test", "column_name", count.alias("violation_count"),
+        F.when(count == 0, "pass").otherwise(F.col("severity")).alias("status"))
+
+
+def read_violations(spark: SparkSession, warehouse: str, test: constraints.DataTest) -> DataFrame:
+    """The rows that violated a test in the newest run of the data tests."""
+    own = test.run(built_models(spark, warehouse)).limit(0)
+    path = resolve_snapshot(spark, table_root(warehouse, f"audit/{test.model}"))
+    if path is None:
+        raise TableNotBuiltError(f"No data tests have run on '{test.model}' in '{warehouse}'.")
+    part = f"{path}/{constraints.FAILED_TEST}={test.name}"
+    return spark.read.parquet(part).select(own.columns) if exists(spark, part) else own
 
 
 def store_failures(failures: dict, root: str, parallel: int = 8) -> dict:

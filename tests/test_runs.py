@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck, normalize, spark_rows
 from shopledger import jobs
-from shopledger.operators import marts, staging_sql
-from shopledger.plans import build, incremental
+from shopledger.operators import constraints, marts, staging_sql
+from shopledger.plans import build, incremental, order_store
 from shopledger.sources.feeds import FeedSource, read_feed
 from shopledger.sources.tables import TableNotBuiltError, list_snapshots, read_snapshot
 from shopledger.streaming import marts as streaming
@@ -90,8 +90,14 @@ def test_data_tests_store_violations_and_only_warn(spark, odd):
     for r in results:
         assert r["status"] == ("pass" if r["violation_count"] == 0 else "warn")
     dup = [r for r in results if r["model"] == "stg_orders" and r["test"] == "unique"][0]
-    stored = read_snapshot(spark, f"{wh}/audit/unique__stg_orders__order_id")
-    assert stored.count() == dup["violation_count"] > 0
+    assert dup["violation_count"] > 0
+    models = build.built_models(spark, wh)
+    for test, r in zip(constraints.DEFAULT_TESTS, results):
+        assert (test.model, test.test, test.column_name) == (r["model"], r["test"], r["column_name"])
+        want, stored = test.run(models), build.read_violations(spark, wh, test)
+        assert stored.columns == want.columns
+        assert normalize(spark_rows(stored, want.columns)) == normalize(spark_rows(want, want.columns))
+        assert stored.count() == r["violation_count"]
 
 
 def test_build_exposes_views_and_restart_matches_one_run(spark, odd):
@@ -244,5 +250,5 @@ def test_stateful_streams_resume_from_saved_progress(spark, odd):
     streaming.streaming_order_updates(spark, FeedSource(live), out_orders, max_files_per_trigger=1)
     assert_same(read_snapshot(spark, f"{out_arrivals}/hourly_feed_arrivals"), con,
                 incremental_sql.HOURLY_FEED_ARRIVALS_SQL, None, "arrivals after restart")
-    assert_same(read_snapshot(spark, f"{out_orders}/current_orders"), con,
+    assert_same(order_store.current_orders(spark, out_orders), con,
                 incremental_sql.CURRENT_ORDERS_SQL, None, "order state after restart")
