@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from shopledger.operators import audits, constraints, filing_amendments, insights, monitor, order_history, rules
+from shopledger.operators import (
+    audits, constraints, current_records, filing_amendments, insights, monitor, order_history, rules,
+)
 from shopledger.operators.marts import DAILY_COLUMNS
 from shopledger.plans import build, incremental, order_store
 from shopledger.plans.models import Models
@@ -433,6 +435,47 @@ def derive_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     return rules.derive_refunds(m.stg_orders, m.raw("order_terms"))
 
 
+# reports on the latest version of each record --------------------------------------------
+def _current_orders(m: Models, before=None) -> DataFrame:
+    raw = order_store.arrived(m.raw("shop_orders"), None, before)
+    return incremental.latest_versions(incremental.typed_order_versions(raw))
+
+
+def _latest(m: Models, feed: str, before=None) -> DataFrame:
+    return current_records.latest_records(order_store.arrived(m.raw(feed), None, before), FEED_ID[feed])
+
+
+def refund_status_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose status and refunds disagree."""
+    m = _models(spark, source_dir)
+    return current_records.refund_status_mismatch(_current_orders(m), _latest(m, "refunds"))
+
+
+def customs_cost_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customs cost per month and country against the order value shipped."""
+    m = _models(spark, source_dir)
+    return current_records.customs_cost_by_country(_current_orders(m), _latest(m, "fulfillment_costs"))
+
+
+def fulfillment_lag_distribution(spark: SparkSession, source_dir: str, late_after: int = 3) -> DataFrame:
+    """Days from order to shipment per month and country."""
+    m = _models(spark, source_dir)
+    return current_records.fulfillment_lag_distribution(_current_orders(m), _latest(m, "fulfillment_costs"), late_after)
+
+
+def monthly_income_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Income per month and currency, each amount in the month it happened."""
+    m = _models(spark, source_dir)
+    return current_records.monthly_income_statement(
+        _current_orders(m), _latest(m, "tax_transactions"), _latest(m, "fulfillment_costs"), _latest(m, "refunds"))
+
+
+def refund_reserve(spark: SparkSession, source_dir: str, closing: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Refunds still to come, by what was known at ``closing`` (UTC)."""
+    m = _models(spark, source_dir)
+    return current_records.refund_reserve(_current_orders(m, closing), _latest(m, "refunds", closing), closing)
+
+
 # builds and runs -----------------------------------------------------------------------
 def build_marts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Full model build into ``warehouse``; returns the stored daily revenue mart."""

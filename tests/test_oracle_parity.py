@@ -13,11 +13,17 @@ import pytest
 from compare import assert_same, duck
 from shopledger import jobs
 from shopledger.operators import (
-    audits_sql, constraints_sql, insights_sql, monitor_sql, order_history_sql, rules_sql, staging_sql,
+    audits_sql, constraints_sql, current_records_sql, insights_sql, monitor_sql, order_history_sql, rules_sql,
+    staging_sql,
 )
 from shopledger.plans import incremental_sql
 
 CASES = {
+    "refund_status_mismatch": (jobs.refund_status_mismatch, current_records_sql.REFUND_STATUS_MISMATCH_SQL),
+    "customs_cost_by_country": (jobs.customs_cost_by_country, current_records_sql.CUSTOMS_COST_BY_COUNTRY_SQL),
+    "fulfillment_lag_distribution": (jobs.fulfillment_lag_distribution, current_records_sql.FULFILLMENT_LAG_SQL),
+    "monthly_income_statement": (jobs.monthly_income_statement, current_records_sql.MONTHLY_INCOME_STATEMENT_SQL),
+    "refund_reserve": (jobs.refund_reserve, current_records_sql.REFUND_RESERVE_SQL),
     "build_marts_from_csv": (jobs.build_marts_from_csv, staging_sql.REVENUE_DAILY_SQL),
     "snapshot_orders": (jobs.snapshot_orders, order_history_sql.ORDER_HISTORY_SQL),
     "order_status_transitions": (jobs.order_status_transitions, order_history_sql.ORDER_STATUS_TRANSITIONS_SQL),
