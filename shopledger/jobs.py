@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators import (
-    audits, constraints, current_records, filing_amendments, insights, monitor, order_history, rules,
+    audits, catalog, constraints, current_records, filing_amendments, insights, monitor, order_history, rules,
 )
 from shopledger.operators.marts import DAILY_COLUMNS
-from shopledger.plans import build, incremental, order_store
+from shopledger.plans import build, incremental, order_store, quarantine, tax_audit
 from shopledger.plans.models import Models
 from shopledger.session import work_folder
 from shopledger.sources import releases
@@ -517,6 +517,25 @@ def run_data_tests(spark: SparkSession, source_dir: str, warehouse: str | None =
     return build.run_data_tests(spark, warehouse)
 
 
+def catalog_models(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build the models, then describe every column of each."""
+    warehouse = warehouse or work_folder(spark, "warehouse")
+    build.build_marts(spark, source_dir, warehouse)
+    return catalog.catalog_models(build.built_models(spark, warehouse))
+
+
+def quarantine_feed_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the feeds into accepted and rejected rows; lists the rejected ones with reasons."""
+    m = _models(spark, source_dir)
+    return quarantine.quarantine_feed_rows(spark, {f: m.raw(f) for f in FEED_ID}, output_dir or work_folder(spark, "quarantine"))
+
+
+def tax_audit_file(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the numbered tax lines behind each monthly tax return."""
+    m = _models(spark, source_dir)
+    return tax_audit.write_tax_audit_file(spark, m.stg_tax_transactions, m.stg_orders, output_dir or work_folder(spark, "tax_audit"))
+
+
 def run_quality_monitor(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the models, then run the five monitor checks and write the JSON report."""
     warehouse = warehouse or work_folder(spark, "warehouse")

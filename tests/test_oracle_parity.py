@@ -16,9 +16,11 @@ from shopledger.operators import (
     audits_sql, constraints_sql, current_records_sql, insights_sql, monitor_sql, order_history_sql, rules_sql,
     staging_sql,
 )
-from shopledger.plans import incremental_sql
+from shopledger.plans import feed_checks_sql, incremental_sql
 
 CASES = {
+    "quarantine_feed_rows": (jobs.quarantine_feed_rows, feed_checks_sql.QUARANTINED_ROWS_SQL),
+    "tax_audit_file": (jobs.tax_audit_file, feed_checks_sql.TAX_AUDIT_FILE_SQL),
     "refund_status_mismatch": (jobs.refund_status_mismatch, current_records_sql.REFUND_STATUS_MISMATCH_SQL),
     "customs_cost_by_country": (jobs.customs_cost_by_country, current_records_sql.CUSTOMS_COST_BY_COUNTRY_SQL),
     "fulfillment_lag_distribution": (jobs.fulfillment_lag_distribution, current_records_sql.FULFILLMENT_LAG_SQL),
