@@ -8,6 +8,8 @@ import subprocess
 import sys
 import tempfile
 
+from shopledger.operators.constraints import DEFAULT_TESTS
+
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -26,4 +28,4 @@ def test_nightly_exit_status_follows_the_report(data_dir):
     assert proc.returncode == (1 if report["status"] == "FAILED" else 0), proc.stderr[-2000:]
     for model in ("stg_orders", "int_order_revenue", "fct_revenue_daily", "fct_tax_filing_summary"):
         assert any(d.startswith("v-") for d in os.listdir(os.path.join(warehouse, model)))
-    assert len(os.listdir(os.path.join(warehouse, "audit"))) == 31
+    assert set(os.listdir(os.path.join(warehouse, "audit"))) == {t.model for t in DEFAULT_TESTS}
