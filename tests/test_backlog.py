@@ -33,6 +33,7 @@ def many_files(spark):
 
 STREAMS = {
     "streaming_revenue_daily": jobs.revenue_daily,
+    "streaming_tax_filing": jobs.tax_filing_summary,
 }
 
 
