@@ -34,6 +34,7 @@ def many_files(spark):
 STREAMS = {
     "streaming_revenue_daily": jobs.revenue_daily,
     "streaming_tax_filing": jobs.tax_filing_summary,
+    "streaming_volume_anomalies": jobs.volume_anomalies,
 }
 
 
