@@ -35,6 +35,7 @@ STREAMS = {
     "streaming_revenue_daily": jobs.revenue_daily,
     "streaming_tax_filing": jobs.tax_filing_summary,
     "streaming_volume_anomalies": jobs.volume_anomalies,
+    "hourly_feed_arrivals": None,
 }
 
 
