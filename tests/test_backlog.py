@@ -36,6 +36,7 @@ STREAMS = {
     "streaming_tax_filing": jobs.tax_filing_summary,
     "streaming_volume_anomalies": jobs.volume_anomalies,
     "hourly_feed_arrivals": None,
+    "streaming_order_updates": jobs.merge_order_updates,
 }
 
 
