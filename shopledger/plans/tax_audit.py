@@ -14,12 +14,14 @@ LINE_ORDER = ["transaction_date", "tax_transaction_id", "order_id", "channel", "
               "tax_rate", "tax_amount", "currency"]
 AUDIT_COLUMNS = [*RETURN, "line_number", *LINE_ORDER]
 COPIES_AT_ONCE = 100_000
+POSITION = "_position"
 
 
 def filed_lines(tax: DataFrame, orders: DataFrame) -> DataFrame:
-    """The different lines of every return, with how often each counts (``_copies``)."""
+    """The lines of every return, with how often each counts (``_copies``) and a position of its own."""
     lines = tax.where(F.col("order_id").isNotNull()).withColumn("tax_month", month_start("transaction_date"))
-    return lines.join(filing_orders(orders), "order_id").groupBy(*RETURN, *LINE_ORDER).agg(F.sum("n_rows").alias("_copies"))
+    return lines.join(filing_orders(orders), "order_id").select(
+        *RETURN, *LINE_ORDER, F.col("n_rows").alias("_copies"), F.monotonically_increasing_id().alias(POSITION))
 
 
 def number_lines(parts: DataFrame) -> DataFrame:
@@ -50,11 +52,17 @@ def write_tax_audit_file(spark: SparkSession, tax: DataFrame, orders: DataFrame,
 
     The folders are named by month and country. A missing value has a name that no value has.
     """
-    ranges = filed_lines(tax, orders).repartitionByRange(*RETURN, *LINE_ORDER).withColumn("_part", F.spark_partition_id())
-    sorted_lines = write_snapshot(ranges, f"{folder}/sorted")
+    # Stored, since sorting into ranges reads the lines twice. Their positions then stay the same, and
+    # spread a line that was delivered very often over several ranges.
+    lines = write_snapshot(filed_lines(tax, orders), f"{folder}/lines")
+    ranges = spark.read.parquet(lines).repartitionByRange(*RETURN, *LINE_ORDER, POSITION).drop(POSITION)
+    sorted_lines = write_snapshot(ranges.withColumn("_part", F.spark_partition_id()), f"{folder}/sorted")
+    remove_own_snapshot(spark, lines)
     country = F.when(F.col("destination_country").isNull(), "none").otherwise(F.concat(F.lit("country "), "destination_country"))
     named = number_lines(spark.read.parquet(sorted_lines)).withColumns({
         "return_month": F.coalesce(F.date_format("tax_month", "'month 'yyyy-MM"), F.lit("none")), "return_country": country})
-    returns = write_snapshot(named, f"{folder}/returns", partition_by=["return_month", "return_country"])
+    # The lines of a return meet in few tasks; Spark splits large returns.
+    by = ["return_month", "return_country"]
+    returns = write_snapshot(named.hint("rebalance", *by), f"{folder}/returns", partition_by=by)
     remove_own_snapshot(spark, sorted_lines)
     return spark.read.parquet(returns).select(*AUDIT_COLUMNS)

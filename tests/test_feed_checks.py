@@ -55,6 +55,18 @@ def test_audit_lines_are_numbered_across_ranges_and_copies(spark, monkeypatch):
         None: [(1, "t1"), (2, "t2")], "": [(1, "t1")]}
 
 
+def test_audited_lines_are_not_held_in_memory_to_fold_copies(spark):
+    lines = spark.createDataFrame([("t", "o", date(2024, 1, 5), "UK", "VAT", None, None, None, "GBP")] * 3,
+                                  "tax_transaction_id string, order_id string, transaction_date date, destination_country string, "
+                                  "tax_type string, taxable_amount decimal(18,2), tax_rate decimal(9,6), tax_amount decimal(18,2), "
+                                  "currency string")
+    orders = spark.createDataFrame([("o", "web", "completed")] * 2, "order_id string, channel string, order_status string")
+    filed = tax_audit.filed_lines(lines, orders)
+    above_join = filed._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "Aggregate" not in above_join
+    assert sum(r._copies for r in filed.collect()) == 6
+
+
 def test_catalog_states_every_column(spark, data_dir):
     source = os.path.join(data_dir, "odd")
     con = duck(source)
