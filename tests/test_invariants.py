@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import normalize, spark_rows
 from shopledger import jobs
+from shopledger.operators import insights
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +71,22 @@ def test_results_do_not_depend_on_partitioning(spark, odd, name):
             spark.conf.set("spark.sql.shuffle.partitions", "4")
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert results[0] == results[1]
+
+
+def test_rollup_counts_an_order_once_per_level_without_repeating_it(spark):
+    rows = [("a", "2024-01-05", "web", "UK"), ("a", "2024-01-06", "web", "UK"), ("a", "2024-01-07", "web", None),
+            ("a", "2024-01-07", None, "UK"), ("a", "2024-02-01", "web", "UK"), ("b", "2024-01-05", "web", "UK"),
+            (None, "2024-03-01", "web", "UK")]
+    revenue = spark.createDataFrame(rows, "order_id string, order_date string, channel string, destination_country string") \
+        .selectExpr("order_id", "CAST(order_date AS date) AS order_date", "channel", "destination_country",
+                    "CAST(1 AS decimal(18,2)) AS gross_revenue", "CAST(1 AS decimal(18,2)) AS net_revenue")
+    rolled = insights.revenue_rollup(revenue)
+    found = {(r.grouping_level, r.order_month and r.order_month.month, r.channel, r.destination_country):
+             (r.orders, int(r.gross_revenue)) for r in rolled.collect()}
+    assert found == {
+        (3, 1, "web", "UK"): (2, 3), (3, 1, "web", None): (1, 1), (3, 1, None, "UK"): (1, 1), (3, 2, "web", "UK"): (1, 1),
+        (3, 3, "web", "UK"): (0, 1), (2, 1, "web", None): (2, 4), (2, 1, None, None): (1, 1), (2, 2, "web", None): (1, 1),
+        (2, 3, "web", None): (0, 1), (1, 1, None, None): (2, 5), (1, 2, None, None): (1, 1), (1, 3, None, None): (0, 1),
+        (0, None, None, None): (2, 7)}
+    plan = rolled._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Expand" in line and "order_id" in line]
