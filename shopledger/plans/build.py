@@ -125,9 +125,10 @@ def write_models(spark: SparkSession, source, warehouse: str, run_id: str | None
     """Stage the four feeds, compute order revenue and both marts, and store every model.
 
     Readers don't see the new versions until the returned release is published.
-    ``source``: a folder, a :class:`FeedSource`, or raw feeds by name. Outputs are written in
-    :data:`MODEL_ORDER`. With ``run_id`` of a stopped run, outputs that run already completed
-    are kept and the rest are written. ``stop_after`` stops after that many outputs.
+    ``source``: a folder, a :class:`FeedSource`, or raw feeds by name. Models that don't need each
+    other are written at the same time. With ``run_id`` of a stopped run, outputs that run already
+    completed are kept and the rest are written. ``stop_after`` stops after that many outputs,
+    written one by one in :data:`MODEL_ORDER`.
     """
     run = start_run(spark, warehouse, run_id)
     written = 0
@@ -149,14 +150,23 @@ def write_models(spark: SparkSession, source, warehouse: str, run_id: str | None
     def raw(feed: str) -> DataFrame:
         return source[feed] if isinstance(source, dict) else read_feed(spark, source, feed)
 
-    for name, feed in FEED_OF.items():
-        produce(name, lambda feed=feed: staging.STAGERS[feed](raw(feed), run.started_at))
-    produce("int_order_revenue", lambda: revenue.build_order_revenue(stored))
-    produce("fct_revenue_daily", lambda: marts.revenue_daily(stored["int_order_revenue"]))
-    produce("fct_tax_filing_summary",
-            lambda: marts.tax_filing_summary(stored["stg_tax_transactions"], stored["stg_orders"],
-                                             run.started_at),
-            partition_by="tax_month")
+    def stage(name: str) -> None:
+        produce(name, lambda: staging.STAGERS[FEED_OF[name]](raw(FEED_OF[name]), run.started_at))
+
+    def revenue_models() -> None:
+        produce("int_order_revenue", lambda: revenue.build_order_revenue(stored))
+        produce("fct_revenue_daily", lambda: marts.revenue_daily(stored["int_order_revenue"]))
+
+    def filing_mart() -> None:
+        produce("fct_tax_filing_summary",
+                lambda: marts.tax_filing_summary(stored["stg_tax_transactions"], stored["stg_orders"],
+                                                 run.started_at),
+                partition_by="tax_month")
+
+    # One at a time where the build stops after a number of outputs.
+    with ThreadPoolExecutor(max_workers=len(FEED_OF) if stop_after is None else 1) as pool:
+        list(pool.map(stage, FEED_OF))
+        list(pool.map(lambda build: build(), [revenue_models, filing_mart]))
     return new
 
 

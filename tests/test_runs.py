@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from shopledger import jobs
 from shopledger.operators import constraints, marts, staging_sql
 from shopledger.plans import build, incremental, order_store
 from shopledger.sources.feeds import FeedSource, read_feed
+from shopledger.sources.schemas import FEEDS
 from shopledger.sources.tables import TableNotBuiltError, list_snapshots, read_snapshot
 from shopledger.streaming import marts as streaming
 
@@ -252,3 +254,18 @@ def test_stateful_streams_resume_from_saved_progress(spark, odd):
                 incremental_sql.HOURLY_FEED_ARRIVALS_SQL, None, "arrivals after restart")
     assert_same(order_store.current_orders(spark, out_orders), con,
                 incremental_sql.CURRENT_ORDERS_SQL, None, "order state after restart")
+
+
+def test_models_that_need_no_other_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    write, all_four = build._write_output, threading.Barrier(4, timeout=60)
+
+    def meet(spark, df, root, *rest):
+        if "/stg_" in root:
+            all_four.wait()
+        return write(spark, df, root, *rest)
+
+    monkeypatch.setattr(build, "_write_output", meet)
+    row = {"order_id": "o", "tax_transaction_id": "t", "order_status": "completed", "transaction_date": dt.date(2024, 1, 5)}
+    feeds = {feed: spark.createDataFrame([tuple(row.get(f.name) for f in FEEDS[feed])], FEEDS[feed])
+             for feed in build.FEED_OF.values()}
+    assert set(build.write_models(spark, feeds, str(tmp_path)).tables) == set(build.MODEL_ORDER)
