@@ -43,25 +43,36 @@ def check_rows(raw: DataFrame, feed: str, accepted_orders: DataFrame | None) ->
                        F.monotonically_increasing_id().alias(POSITION))
 
 
-def split_repeats(checked: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+def repeated_ids(checked: DataFrame, feed: str) -> DataFrame:
+    """Hashes of the ids that more than one passing row has."""
+    passing = checked.where(F.size(REASONS) == 0)
+    return passing.groupBy(F.xxhash64(FEED_ID[feed]).alias("_repeated")).agg(F.count(F.lit(1)).alias("_n")) \
+        .where("_n > 1").select("_repeated")
+
+
+def split_repeats(checked: DataFrame, feed: str, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The accepted rows, one per id, and all others with their reasons.
 
     The row received last is accepted; of orders received together, the one with the greatest
     status, then gross sale; then the greatest by the columns in table order. ``checked`` must be a
-    stored table, since identical rows are told apart by their position. Only ids that repeat are
-    joined back, so an id with very many rows is never in one task.
+    stored table, since identical rows are told apart by their position. ``repeated`` are its
+    :func:`repeated_ids`, best stored as well: while they are few, Spark sends them to the rows, and
+    only rows with such an id are shuffled. An id with very many rows is never in one task.
     """
     own_id = FEED_ID[feed]
+    repeated = repeated_ids(checked, feed) if repeated is None else repeated
     columns = [c for c in checked.columns if c not in (REASONS, POSITION)]
     first = ["received_at"]
     if feed == "shop_orders":
         first += ["order_status", money("gross_sale_amount").alias("_gross")]
-    passing = checked.where(F.size(REASONS) == 0)
-    best = passing.groupBy(F.col(own_id).alias("_id")).agg(
-        F.max(F.struct(F.struct(*first).alias("_first"), *columns, POSITION)).alias("_best"), F.count(F.lit(1)).alias("_n"))
-    accepted = best.select(*[F.col(f"_best.{c}").alias(c) for c in columns])
-    repeated = best.where(F.col("_n") > 1).select("_id", F.col(f"_best.{POSITION}").alias("_kept"))
-    repeats = passing.join(repeated, F.col(own_id) == F.col("_id")).where(F.col(POSITION) != F.col("_kept")).select(
+    passing, listed = checked.where(F.size(REASONS) == 0), F.xxhash64(own_id) == F.col("_repeated")
+    several = passing.join(repeated, listed, "left_semi")
+    best = several.groupBy(F.col(own_id).alias("_id")).agg(
+        F.max(F.struct(F.struct(*first).alias("_first"), *columns, POSITION)).alias("_best"))
+    accepted = passing.join(repeated, listed, "left_anti").select(*columns).unionByName(
+        best.select(*[F.col(f"_best.{c}").alias(c) for c in columns]))
+    kept = best.select("_id", F.col(f"_best.{POSITION}").alias("_kept"))
+    repeats = several.join(kept, F.col(own_id) == F.col("_id")).where(F.col(POSITION) != F.col("_kept")).select(
         *columns, F.array(F.lit(f"unique {own_id}")).alias(REASONS))
     return accepted, checked.where(F.size(REASONS) > 0).select(*columns, REASONS).unionByName(repeats)
 
@@ -74,10 +85,13 @@ def quarantine_feed_rows(spark: SparkSession, raw: dict, folder: str) -> DataFra
     listed, orders = None, None
     for feed, own_id in FEED_ID.items():
         checked = write_snapshot(check_rows(raw[feed], feed, orders), f"{folder}/checked/{feed}")
-        accepted, rejected = split_repeats(spark.read.parquet(checked), feed)
+        rows = spark.read.parquet(checked)
+        repeated = write_snapshot(repeated_ids(rows, feed), f"{folder}/repeated/{feed}")
+        accepted, rejected = split_repeats(rows, feed, spark.read.parquet(repeated))
         accepted.write.parquet(f"{folder}/accepted/{feed}.parquet")
         rejected.write.parquet(f"{folder}/rejected/{feed}.parquet")
         remove_own_snapshot(spark, checked)
+        remove_own_snapshot(spark, repeated)
         if feed == "shop_orders":
             orders = spark.read.parquet(f"{folder}/accepted/{feed}.parquet")
         part = spark.read.parquet(f"{folder}/rejected/{feed}.parquet").select(

@@ -38,6 +38,18 @@ def test_identical_rows_leave_one(spark, tmp_path):
         ("a", ["unique refund_id"])] * 3 + [("c", ["not_null order_id", "not_null refund_id"])]
 
 
+def test_only_rows_with_repeated_ids_are_folded(spark, tmp_path):
+    rows = spark.createDataFrame([("r", "o", 1), ("r", "o", 2), ("s", "o", 3)], "refund_id string, order_id string, note int") \
+        .selectExpr("*", "CAST(NULL AS timestamp) AS received_at")
+    quarantine.check_rows(rows, "refunds", None).write.parquet(str(tmp_path / "checked"))
+    checked = spark.read.parquet(str(tmp_path / "checked"))
+    quarantine.repeated_ids(checked, "refunds").write.parquet(str(tmp_path / "repeated"))
+    accepted, rejected = quarantine.split_repeats(checked, "refunds", spark.read.parquet(str(tmp_path / "repeated")))
+    folded = accepted._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 1)[1]
+    assert "Join LeftSemi" in folded
+    assert sorted(r.note for r in accepted.collect()) == [2, 3] and [r.note for r in rejected.collect()] == [1]
+
+
 def test_audit_lines_are_numbered_across_ranges_and_copies(spark, monkeypatch):
     monkeypatch.setattr(tax_audit, "COPIES_AT_ONCE", 2)
     rows = [(part, date(2024, 1, 1), country, date(2024, 1, day), f"t{day}", copies)
