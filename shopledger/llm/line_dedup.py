@@ -30,6 +30,7 @@ CELLS = 2**21
 CELL_BLOCK = 2**16
 BUCKET_BYTES = 16_000_000
 PAIRS = 500_000  # at a time, to bound memory
+TURNS = 4  # in which a bucket's postings are joined
 BLOCK = 1_000
 NEW_LINE = np.arange(256) == 0x0A
 NAMES = {"token": np.uint32, "set": np.uint64}
@@ -170,13 +171,32 @@ def read_fields(packed: list[bytes], kinds: dict) -> dict[str, np.ndarray]:
     return {f: np.concatenate(parts) for f, parts in fields.items()}
 
 
+def read_postings(table: pa.Table, turn: int) -> dict[str, np.ndarray]:
+    """The bucket's postings whose tokens have this turn."""
+    fields = {f: [] for f in NAMES | MARKS}
+    for names, marks in zip(table["names"], table["marks"]):
+        names = names.as_py()
+        marks = pa.decompress(marks.as_buffer(), len(names) // width(NAMES) * width(MARKS), "zstd", asbytes=True)
+        part = read_fields([names], NAMES) | read_fields([marks], MARKS)
+        own = part["token"] % TURNS == turn
+        for f, values in part.items():
+            fields[f].append(values[own])
+    return {f: np.concatenate(parts) for f, parts in fields.items()}
+
+
 def join_prefixes(table: pa.Table) -> pa.Table:
-    """Links lines of a bucket that pass the filters; each to one line of its cluster."""
-    names = table["names"].to_pylist()
-    marks = [pa.decompress(m, len(n) // width(NAMES) * width(MARKS), "zstd", asbytes=True)
-             for n, m in zip(names, table["marks"].to_pylist())]
-    p = read_fields(names, NAMES) | read_fields(marks, MARKS)
-    del names, marks
+    """Links lines of a bucket that pass the filters; each to one line of its cluster.
+
+    Only lines with a common token meet, so the tokens take turns, to bound memory."""
+    pairs = np.concatenate([link_postings(read_postings(table, turn)) for turn in range(TURNS)])
+    pairs = np.unique(pairs, axis=0)
+    return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
+
+
+def link_postings(p: dict[str, np.ndarray]) -> np.ndarray:
+    """Pairs of sets that pass the filters, from postings of whole tokens."""
+    if not len(p["token"]):
+        return np.zeros((0, 2), np.int64)
     order = np.lexsort((p["set"], p["size"], p["token"]))
     sets, tokens = p["set"][order], p["token"][order]
     order = order[np.r_[True, (sets[1:] != sets[:-1]) | (tokens[1:] != tokens[:-1])]]
@@ -206,8 +226,7 @@ def join_prefixes(table: pa.Table) -> pa.Table:
                 root = root[root]
         low = high
     linked = np.flatnonzero(root != i)
-    pairs = np.unique(np.stack([p["set"][linked], p["set"][root[linked]]], 1).view(np.int64), axis=0)
-    return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
+    return np.unique(np.stack([p["set"][linked], p["set"][root[linked]]], 1).view(np.int64), axis=0)
 
 
 def has_earlier(sets: list[np.ndarray], position: np.ndarray, apart: np.ndarray | None) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -256,3 +257,24 @@ def test_long_regular_words_have_hashes_of_their_own(spark):
 
 def test_word_pattern_of_benchmark_items():
     assert re.fullmatch(decontamination.BETWEEN_WORDS, " -_!\n")
+
+
+def test_postings_are_not_unpacked_all_at_once():
+    n = 500_000
+    token, sets = np.arange(n, dtype=np.uint32), np.arange(1, n + 1, dtype=np.uint64)
+    token[-1] = token[0]
+    marks = {f: np.full(n, 10 if f == "size" else 0, t) for f, t in line_dedup.MARKS.items()}
+    names, packed = [], []
+    for a in range(0, n, n // 20):
+        part = slice(a, a + n // 20)
+        names.append(token[part].tobytes() + sets[part].tobytes())
+        packed.append(pa.compress(b"".join(m[part].tobytes() for m in marks.values()), "zstd", asbytes=True))
+    table = pa.table({"names": pa.array(names, pa.binary()), "marks": pa.array(packed, pa.binary())})
+    tracemalloc.start()
+    try:
+        links = line_dedup.join_prefixes(table)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert links.to_pylist() == [{"a": n, "b": 1}]
+    assert most < n * (line_dedup.width(line_dedup.NAMES) + line_dedup.width(line_dedup.MARKS))
