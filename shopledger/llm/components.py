@@ -12,7 +12,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node takes the smallest root among its neighbours and then that root's own root,
     until nothing changes; the second step halves long chains. Each pass is checkpointed.
     """
-    both = edges.union(edges.select("b", "a")).distinct().checkpoint()
+    # Not a union, which would compute the edges twice.
+    both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))) \
+        .distinct().checkpoint()
     roots = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("root")).withColumnRenamed("a", "node").checkpoint()
     while True:
         near = (both.join(roots.withColumnRenamed("node", "b"), "b")

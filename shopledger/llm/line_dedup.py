@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,18 +29,18 @@ from shopledger.llm.components import connected_components
 THRESHOLD = 0.8
 CELLS = 2**21
 CELL_BLOCK = 2**16
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 4_000_000
+PART_BYTES = 250_000  # of text split into words at a time
 PAIRS = 500_000  # at a time, to bound memory
-TURNS = 4  # in which a bucket's postings are joined
+POSTINGS = 150_000  # packed or joined at a time, likewise
 BLOCK = 1_000
-NEW_LINE = np.arange(256) == 0x0A
 NAMES = {"token": np.uint32, "set": np.uint64}
 MARKS = {"size": np.uint32, "place": np.uint32, **{f"parity_{i}": np.uint64 for i in range(4)}}  # mostly zero bytes
 
 
-def cell_counts(hashes: np.ndarray) -> np.ndarray:
-    """How many hashes fall into each of a fixed number of cells."""
-    return np.bincount(hashes % np.uint64(CELLS), minlength=CELLS).astype(np.uint32)
+def count_cells(cells: np.ndarray, hashes: np.ndarray) -> None:
+    """Adds to ``cells`` how many of the hashes fall into each."""
+    np.add.at(cells, (hashes % np.uint64(CELLS)).view(np.int64), np.uint32(1))
 
 
 def pack_cells(cells: np.ndarray) -> tuple[pa.Array, pa.Array]:
@@ -69,12 +70,27 @@ def add_up_cells(packed: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
+def packed_batch(cells: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*pack_cells(cells)], ["part", "cells"])
+
+
 def count_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packed counts of ``set_hash``."""
     cells = np.zeros(CELLS, np.uint32)
     for batch in batches:
-        cells += cell_counts(batch.column("set_hash").to_numpy().view(np.uint64))
-    yield pa.RecordBatch.from_arrays([*pack_cells(cells)], ["part", "cells"])
+        count_cells(cells, batch.column("set_hash").to_numpy().view(np.uint64))
+    yield packed_batch(cells)
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed counts of the words of ``text``."""
+    cells = np.zeros(CELLS, np.uint32)
+    for batch in batches:
+        for part in blocks(batch, max_bytes=PART_BYTES):
+            data, offsets = text_bytes(part.column("text"))
+            starts, ends, _ = spans_of(data, offsets, WHITE_SPACE)
+            count_cells(cells, span_hashes(data, starts, ends))
+    yield packed_batch(cells)
 
 
 class Lines:
@@ -82,57 +98,34 @@ class Lines:
 
     def __init__(self, texts: pa.Array, counts: np.ndarray | None = None):
         data, offsets = text_bytes(texts)
-        starts, _, doc = spans_of(data, offsets, NEW_LINE)
-        word_starts, word_ends, _ = spans_of(data, offsets, WHITE_SPACE)
-        words = span_hashes(data, word_starts, word_ends)
-        line = np.searchsorted(starts, word_starts, "right") - 1
-        once = first_places(mix(words + line.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-        words, line = words[once], line[once]
+        starts, ends, doc = spans_of(data, offsets, WHITE_SPACE)
+        words = span_hashes(data, starts, ends)
+        breaks = np.flatnonzero(data == 0x0A)
+        edges = np.sort(np.r_[breaks, offsets[:-1]])
+        line = np.repeat(np.arange(len(edges)), np.diff(np.searchsorted(starts, edges), append=len(starts)))
+        keys = mix(words + line.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        order = np.argsort(keys)
+        keys = keys[order]
+        once = np.ones(len(keys), bool)
+        once[order[1:][keys[1:] == keys[:-1]]] = False
+        words, line, starts, doc = words[once], line[once], starts[once], doc[once]
+        self.first = np.flatnonzero(np.diff(line, prepend=-1))
+        self.size = np.diff(self.first, append=len(line))
+        self.doc = doc[self.first]
+        self.number = np.searchsorted(breaks, starts[self.first]) - np.searchsorted(breaks, offsets[self.doc])
         if counts is not None:
             rarity = counts[words % np.uint64(CELLS)]
             order = order_by((line.astype(np.uint64) << np.uint64(32)) | rarity, words)
-            words, line, self.rarity = words[order], line[order], rarity[order]
+            words, self.rarity = words[order], rarity[order]
         self.words = words
-        self.first = np.flatnonzero(np.diff(line, prepend=-1))
-        used = line[self.first]
-        self.size = np.diff(np.r_[self.first, len(line)])
-        self.doc = doc[used]
-        breaks = np.flatnonzero(data == 0x0A)
-        self.number = np.searchsorted(breaks, starts[used]) - np.searchsorted(breaks, offsets[self.doc])
-        self.set = np.add.reduceat(mix(self.words + np.uint64(1)), self.first) if len(used) else self.words
+        self.set = np.add.reduceat(mix(words + np.uint64(1)), self.first) if len(words) else words
 
     def __len__(self) -> int:
         return len(self.first)
 
 
-def locate(batches):
-    """``set_hash``, ``doc_id`` and ``line`` of every line with words; at the end, in rows of
-    their own, the packed counts of the lines' words.
-
-    ``line`` is the line's number and, above its 32 bits, half of the text's CRC-32: it tells
-    documents with the same id, or without one, apart."""
-    names = ["set_hash", "doc_id", "line", "part", "cells"]
-    cells, ids = np.zeros(CELLS, np.uint32), None
-    for batch in batches:
-        ids = batch.column("doc_id").type
-        for block in blocks(batch):
-            lines = Lines(block.column("text"))
-            cells += cell_counts(lines.words)
-            n = len(lines)
-            texts = np.array([zlib.crc32(t.as_buffer()) >> 1 if t.is_valid else 0 for t in block.column("text")], np.int64)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(lines.set.view(np.int64)), block.column("doc_id").take(pa.array(lines.doc)),
-                pa.array((texts[lines.doc] << 32) + lines.number), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], names)
-    if ids is not None:
-        part, packed = pack_cells(cells)
-        n = len(part)
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(n, pa.int64()), pa.nulls(n, ids), pa.nulls(n, pa.int64()), part, packed], names)
-
-
-def prefix_postings(lines: Lines, n_buckets: int) -> dict[int, tuple[bytes, bytes]]:
-    """Each line's rarest words, enough to meet every similar line, by bucket of the word:
-    their NAMES, and their MARKS compressed."""
+def prefix_postings(lines: Lines) -> dict[str, np.ndarray]:
+    """Each line's rarest words, enough to meet every similar line: NAMES, MARKS and the whole ``word``."""
     once = first_places(lines.set)
     line = np.repeat(np.arange(len(lines)), lines.size)
     bit = np.uint64(1) << ((lines.words >> np.uint64(56)) & np.uint64(63))
@@ -140,21 +133,31 @@ def prefix_postings(lines: Lines, n_buckets: int) -> dict[int, tuple[bytes, byte
               for i in range(4)]
     prefix = lines.size - np.ceil(THRESHOLD * lines.size - 1e-9).astype(np.int64) + 1
     place = np.arange(len(line)) - lines.first[line]
-    chosen = np.zeros(len(lines), bool)
-    chosen[once] = True
-    keep = np.flatnonzero(chosen[line] & (place < prefix[line]) & (lines.rarity > 1))
-    bucket = lines.words[keep] % np.uint64(n_buckets)
-    order = np.argsort(bucket, kind="stable")
-    keep, bucket = keep[order], bucket[order]
+    chosen = np.zeros(len(lines), np.int64)
+    chosen[once] = prefix[once]
+    keep = np.flatnonzero((place < chosen[line]) & (lines.rarity > 1))
     of = line[keep]
     fields = {"token": lines.words[keep] >> np.uint64(32), "size": lines.size[of], "place": place[keep],
               "set": lines.set[of], **{f"parity_{i}": parity[i][of] for i in range(4)}}
-    edges = np.flatnonzero(np.diff(bucket, prepend=np.uint64(n_buckets)))
+    return {f: fields[f].astype(t) for f, t in (NAMES | MARKS).items()} | {"word": lines.words[keep]}
+
+
+def pack_postings(found: list[dict[str, np.ndarray]], n_buckets: int) -> pa.RecordBatch:
+    """The postings by ``bucket`` of their word: their NAMES, and their MARKS compressed."""
+    fields = {f: np.concatenate([p[f] for p in found]) for f in found[0]}
+    bucket = (fields.pop("word") % np.uint64(n_buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    bucket, fields = bucket[order], {f: values[order] for f, values in fields.items()}
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1))
+
     def together(kinds: dict, a: int, b: int) -> bytes:
-        return b"".join(fields[f][a:b].astype(t).tobytes() for f, t in kinds.items())
+        return b"".join(fields[f][a:b].tobytes() for f in kinds)
 
-    return {int(bucket[a]): (together(NAMES, a, b), pa.compress(together(MARKS, a, b), "zstd", asbytes=True))
-            for a, b in zip(edges, np.r_[edges[1:], len(bucket)])}
+    parts = list(zip(edges, np.r_[edges[1:], len(bucket)]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[edges]), pa.array([together(NAMES, a, b) for a, b in parts], pa.binary()),
+         pa.array([pa.compress(together(MARKS, a, b), "zstd", asbytes=True) for a, b in parts], pa.binary())],
+        ["bucket", "names", "marks"])
 
 
 def width(kinds: dict) -> int:
@@ -171,14 +174,14 @@ def read_fields(packed: list[bytes], kinds: dict) -> dict[str, np.ndarray]:
     return {f: np.concatenate(parts) for f, parts in fields.items()}
 
 
-def read_postings(table: pa.Table, turn: int) -> dict[str, np.ndarray]:
+def read_postings(table: pa.Table, turn: int, turns: int) -> dict[str, np.ndarray]:
     """The bucket's postings whose tokens have this turn."""
     fields = {f: [] for f in NAMES | MARKS}
     for names, marks in zip(table["names"], table["marks"]):
         names = names.as_py()
         marks = pa.decompress(marks.as_buffer(), len(names) // width(NAMES) * width(MARKS), "zstd", asbytes=True)
         part = read_fields([names], NAMES) | read_fields([marks], MARKS)
-        own = part["token"] % TURNS == turn
+        own = part["token"] % turns == turn if turns > 1 else slice(None)
         for f, values in part.items():
             fields[f].append(values[own])
     return {f: np.concatenate(parts) for f, parts in fields.items()}
@@ -187,8 +190,9 @@ def read_postings(table: pa.Table, turn: int) -> dict[str, np.ndarray]:
 def join_prefixes(table: pa.Table) -> pa.Table:
     """Links lines of a bucket that pass the filters; each to one line of its cluster.
 
-    Only lines with a common token meet, so the tokens take turns, to bound memory."""
-    pairs = np.concatenate([link_postings(read_postings(table, turn)) for turn in range(TURNS)])
+    Only lines with a common token meet, so the tokens of a large bucket take turns, to bound memory."""
+    turns = pc.sum(pc.binary_length(table["names"])).as_py() // width(NAMES) // POSTINGS + 1
+    pairs = np.concatenate([link_postings(read_postings(table, turn, turns)) for turn in range(turns)])
     pairs = np.unique(pairs, axis=0)
     return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
 
@@ -266,38 +270,57 @@ def compare_clusters(table: pa.Table) -> pa.Table:
     return pa.table({"set_hash": names[later]})
 
 
-def similar_to_earlier(docs: DataFrame, firsts: DataFrame, word_counts: np.ndarray, n_buckets: int) -> DataFrame:
-    """``set_hash`` of the lines whose first place comes after a similar line."""
-    spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(word_counts)  # CELLS numbers
+def cluster_lines(docs: DataFrame, word_counts: np.ndarray, n_buckets: int) -> DataFrame:
+    """``set_hash`` and ``root`` of the lines that may be similar to another."""
+    counts = docs.sparkSession.sparkContext.broadcast(word_counts)  # CELLS numbers
 
     def post(batches):
+        found, n = [], 0
         for batch in batches:
-            for part in blocks(batch):
+            for part in blocks(batch, max_bytes=PART_BYTES):
                 lines = Lines(part.column("text"), counts.value)
-                found = prefix_postings(lines, n_buckets) if len(lines) else {}
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, pa.int64()), *(pa.array([f[i] for f in found.values()], pa.binary()) for i in (0, 1))],
-                    ["bucket", "names", "marks"])
+                if len(lines):
+                    found.append(prefix_postings(lines))
+                    n += len(found[-1]["word"])
+                if n > POSTINGS:
+                    yield pack_postings(found, n_buckets)
+                    found, n = [], 0
+        if n:
+            yield pack_postings(found, n_buckets)
 
     links = docs.select("text").mapInArrow(post, "bucket long, names binary, marks binary") \
         .groupBy("bucket").applyInArrow(join_prefixes, "a long, b long")
-    clusters = connected_components(links).withColumnRenamed("node", "set_hash")
-    # The words of linked lines only; the cells let through few others, which the join drops.
-    linked = spark.sparkContext.broadcast(
+    return connected_components(links).withColumnRenamed("node", "set_hash")
+
+
+def locate_lines(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``set_hash``, ``doc_id`` and ``line`` of every line with words, and the ``words`` of the clusters' lines.
+
+    ``line`` is the line's number and, above its 32 bits, half of the text's CRC-32: it tells
+    documents with the same id, or without one, apart. The cells let through the words of few other lines."""
+    linked = docs.sparkSession.sparkContext.broadcast(
         add_up_cells(clusters.select("set_hash").mapInArrow(count_sets, "part long, cells binary")) > 0)
 
-    def read(batches):
+    def locate(batches):
         for batch in batches:
-            for part in blocks(batch):
+            for part in blocks(batch, max_bytes=PART_BYTES):
                 lines = Lines(part.column("text"))
+                texts = np.array([zlib.crc32(t.as_buffer()) >> 1 if t.is_valid else 0 for t in part.column("text")], np.int64)
+                words = np.full(len(lines), None, object)
                 once = first_places(lines.set)
-                once = once[linked.value[lines.set[once] % np.uint64(CELLS)]]
-                words = [lines.words[a:a + n].tobytes() for a, n in zip(lines.first[once], lines.size[once])]
-                yield pa.RecordBatch.from_arrays([pa.array(lines.set[once].view(np.int64)), pa.array(words, pa.binary())],
-                                                 ["set_hash", "words"])
+                for i in once[linked.value[lines.set[once] % np.uint64(CELLS)]]:
+                    words[i] = lines.words[lines.first[i]:lines.first[i] + lines.size[i]].tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lines.set.view(np.int64)), part.column("doc_id").take(pa.array(lines.doc)),
+                     pa.array((texts[lines.doc] << 32) + lines.number), pa.array(words, pa.binary())],
+                    ["set_hash", "doc_id", "line", "words"])
 
-    words = docs.select("text").mapInArrow(read, "set_hash long, words binary").dropDuplicates(["set_hash"])
+    return docs.select("doc_id", "text").mapInArrow(
+        locate, f"set_hash long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, line long, words binary")
+
+
+def similar_to_earlier(clusters: DataFrame, firsts: DataFrame, words: DataFrame, n_buckets: int) -> DataFrame:
+    """``set_hash`` of the lines whose first place comes after a similar line."""
     sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
     members = (clusters.join(sizes, "root").join(firsts.select("set_hash", "first.*"), "set_hash").join(words, "set_hash")
                .withColumn("side", F.pmod(F.xxhash64("set_hash"), "n_blocks").cast("int"))
@@ -311,14 +334,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; ``n_lines`` and ``n_removed``
     count its lines with words and those removed."""
     docs = docs.drop("n_lines", "n_removed")
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = docs.select("doc_id", "text").mapInArrow(
-        locate, f"set_hash long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, line long, part long, cells binary"
-    ).checkpoint()
-    word_counts = add_up_cells(found.where("part IS NOT NULL").select("part", "cells"))
-    lines = found.where("part IS NULL").select("set_hash", "doc_id", "line")
+    n_buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
+    word_counts = add_up_cells(docs.select("text").mapInArrow(count_words, "part long, cells binary"))
+    clusters = cluster_lines(docs, word_counts, n_buckets)
+    found = locate_lines(docs, clusters).checkpoint()
+    lines = found.drop("words")
+    words = found.where("words IS NOT NULL").select("set_hash", "words").dropDuplicates(["set_hash"])
     firsts = lines.groupBy("set_hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = similar_to_earlier(docs, firsts, word_counts, total // BUCKET_BYTES + 1).withColumn("later", F.lit(True))
+    later = similar_to_earlier(clusters, firsts, words, n_buckets).withColumn("later", F.lit(True))
     # Written out, so that the join below can split the places of a very common line.
     repeated = firsts.join(later, "set_hash", "left").where("later OR n > 1").drop("n").checkpoint()
     judged = lines.join(repeated, "set_hash", "left").withColumn("removed", F.col("first").isNotNull() & (

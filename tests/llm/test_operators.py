@@ -15,6 +15,7 @@ from shopledger.llm import (
     decontamination, encoding, fertility, line_dedup, near_duplicates, neighbours, passages, secrets, sharding,
     suffixes,
 )
+from shopledger.llm.components import connected_components
 
 OPERATORS = {
     "passages": suffixes.remove_repeated_passages,
@@ -278,3 +279,17 @@ def test_postings_are_not_unpacked_all_at_once():
         tracemalloc.stop()
     assert links.to_pylist() == [{"a": n, "b": 1}]
     assert most < n * (line_dedup.width(line_dedup.NAMES) + line_dedup.width(line_dedup.MARKS))
+
+
+def test_components_compute_their_edges_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def edges(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    numbers = spark.range(1, 6).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    roots = connected_components(numbers.mapInArrow(edges, "a long, b long"))
+    assert sorted(r.node for r in roots.where("root = 1").collect()) == [1, 2, 3, 4, 5, 6]
+    assert made.value == 5
